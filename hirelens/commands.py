@@ -7,9 +7,14 @@ checkpoint folder, loaded from the given folder, and return what they wrote.
 Run one from the command line with ``python -m hirelens NAME TABLES_DIR``.
 """
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import analytics, gold, quality, silver, views
+from hirelens.operators import analytics, gold, quality, repair, silver, views
+from hirelens.plans import daily, evolution, gold_job, ingest, repairs, silver_job
+from hirelens.schemas import DEMAND_SNAPSHOTS, SILVER_POSTINGS, SNAPSHOT_TABLES
+from hirelens.store import TableStore
 from hirelens.sources import pages as P
 from hirelens.sources.tables import FolderTables
 
@@ -229,3 +234,76 @@ def dedupe_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_skills_from_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: today's skill frequency from silver, ranked into the top 15 per segment."""
     return views.top_skills(skill_frequency_snapshot(spark, tables_dir), "category")
+
+
+# --- jobs that write -------------------------------------------------------------------------------
+# Each works on a fresh store loaded from the given folder, so the stored input stays untouched.
+
+def _store(spark: SparkSession, tables_dir: str, names) -> TableStore:
+    return TableStore.scratch(spark).load(tables_dir, names)
+
+
+DEFAULT_RUN_DATE = _dt.date(2026, 5, 1)
+DEFAULT_TRANSFORMED_AT = _dt.datetime(2026, 5, 1, 6, 30, tzinfo=_dt.timezone.utc)
+
+
+def ingest_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir, ["job_pages", "bronze_postings"])
+    return ingest.ingest_pages(store, store.read("job_pages"))
+
+
+def transform_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir, ["bronze_postings", "silver_postings"])
+    return silver_job.transform_to_silver(store, DEFAULT_TRANSFORMED_AT)
+
+
+def transform_to_silver_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir, ["bronze_postings", "silver_postings", "model_replies"])
+    return silver_job.transform_to_silver(store, DEFAULT_TRANSFORMED_AT, use_model_replies=True)
+
+
+def build_gold_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir, ["silver_postings", "bronze_postings", *SNAPSHOT_TABLES])
+    return gold_job.build_gold_snapshot(store, gold.DEFAULT_SNAPSHOT_DATE, gold.DEFAULT_AGGREGATED_AT)
+
+
+def gold_history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.skill_frequency_history(_tables(spark, tables_dir).silver_postings)
+
+
+def backfill_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.backfill_skills(_store(spark, tables_dir, ["silver_postings", "model_replies"]))
+
+
+def backfill_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.backfill_roles(_store(spark, tables_dir, ["silver_postings", "model_replies"]))
+
+
+def reclean_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.reclean_skills(_store(spark, tables_dir, ["silver_postings"]))
+
+
+def reclean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.reclean_report(_tables(spark, tables_dir).silver_postings)
+
+
+def backfill_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.backfill_in_batches(_store(spark, tables_dir, ["silver_postings", "model_replies"]))
+
+
+def reclean_until_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.reclean_until_stable(_store(spark, tables_dir, ["silver_postings"]))
+
+
+def backfill_new_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.backfill_new_postings(_store(spark, tables_dir, ["demand_snapshots", "bronze_postings"]))
+
+
+def evolve_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir, ["silver_postings", "demand_snapshots"])
+    return evolution.evolve_tables(store, {"silver_postings": SILVER_POSTINGS, "demand_snapshots": DEMAND_SNAPSHOTS})
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir, ["job_pages", "bronze_postings", "silver_postings", *SNAPSHOT_TABLES])
+    return daily.daily_refresh(store, DEFAULT_RUN_DATE)

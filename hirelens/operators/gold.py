@@ -8,10 +8,10 @@ segment never lands in one task as raw rows.
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.dates import as_date, as_utc_timestamp, utc_date, utc_day_range
+from hirelens.functions.dates import as_date, as_utc_timestamp, at_utc_time, utc_date, utc_day_range
 from hirelens.vocabulary import TECH_ROLES
 
 DEFAULT_SNAPSHOT_DATE = _dt.date(2026, 4, 30)
@@ -114,3 +114,51 @@ def role_skill_frequency(silver: DataFrame, snapshot_date=DEFAULT_SNAPSHOT_DATE,
                              ["role_type", "country"])
     return freq.select(d.alias("snapshot_date"), "skill", "country", "role_type", "skill_posting_count",
                        "total_postings", "pct_of_postings", at.alias("aggregated_at"))
+
+
+DEFAULT_HISTORY_START = _dt.date(2026, 1, 5)
+DEFAULT_HISTORY_END = _dt.date(2026, 4, 30)
+
+
+def _carry_forward(changes: DataFrame, keys, value_cols, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Running totals per key, repeated on every day until the key's next change.
+
+    ``changes`` holds per-key daily increments on column ``day``. The running
+    sum is taken in day order; each value is then expanded over the days
+    from its change to the day before the next one, clipped to [start, end].
+    Output size equals the number of (key, day) rows reported.
+    """
+    w = Window.partitionBy(*keys).orderBy("day")
+    running = changes.select(
+        *keys, "day", *[F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in value_cols],
+        F.lead("day").over(w).alias("next_day"))
+    first = F.greatest(F.col("day"), F.lit(start))
+    last = F.least(F.coalesce(F.date_sub("next_day", 1), F.lit(end)), F.lit(end))
+    return (running.filter(first <= last)
+            .select(*keys, *value_cols, F.explode(F.sequence(first, last)).alias("snapshot_date")))
+
+
+def skill_frequency_history(silver: DataFrame, start=DEFAULT_HISTORY_START, end=DEFAULT_HISTORY_END) -> DataFrame:
+    """Daily skill-frequency snapshots as they would have been built on each day.
+
+    Day D counts the silver rows transformed on or before D. Instead of one
+    job per day, per-day increments are aggregated once and carried forward
+    with running sums, so the work is one pass over silver.
+    """
+    start, end = as_date(start), as_date(end)
+    rows = silver.filter(F.col("category").isNotNull()).withColumn("day", utc_date("transformed_at"))
+    rows = rows.filter(F.col("day") <= F.lit(end))
+    skill_changes = (rows.select("day", "category", "country", F.explode("skills").alias("skill"))
+                     .filter(F.col("skill").isNotNull())
+                     .groupBy("skill", "country", "category", "day")
+                     .agg(F.count(F.lit(1)).alias("skill_posting_count")))
+    total_changes = rows.groupBy("category", "country", "day").agg(F.count(F.lit(1)).alias("total_postings"))
+    skills = _carry_forward(skill_changes, ["skill", "country", "category"], ["skill_posting_count"], start, end)
+    totals = _carry_forward(total_changes, ["category", "country"], ["total_postings"], start, end)
+    joined = skills.join(totals, ["snapshot_date", "category", "country"])
+    return joined.select(
+        "snapshot_date", "skill", "country", "category",
+        F.col("skill_posting_count").cast("long").alias("skill_posting_count"),
+        F.col("total_postings").cast("long").alias("total_postings"),
+        (F.col("skill_posting_count") / F.col("total_postings") * F.lit(100.0)).alias("pct_of_postings"),
+        at_utc_time("snapshot_date", 7).alias("aggregated_at"))

@@ -136,3 +136,32 @@ TABLES = {
 }
 
 SNAPSHOT_TABLES = ["demand_snapshots", "salary_snapshots", "skill_snapshots", "role_skill_snapshots"]
+
+# Rejected pages and results of an ingestion run, kept with the rule they broke.
+INGEST_QUARANTINE = _struct(
+    ("page_id", _L),
+    ("position", _I),
+    ("job_id", _S),
+    ("rule", _S),
+    ("severity", _S),
+    ("fetched_at", _TS),
+)
+
+# Silver rows a bounded backfill run has already tried, so a stopped sequence resumes.
+BACKFILL_PROGRESS = _struct(
+    ("job_id", _S),
+    ("run", _I),
+    ("updated", _B),
+)
+
+# Rows changed by each re-cleaning pass.
+RECLEAN_PASSES = _struct(
+    ("job_id", _S),
+    ("pass_number", _I),
+)
+
+TABLES.update({
+    "ingest_quarantine": INGEST_QUARANTINE,
+    "backfill_progress": BACKFILL_PROGRESS,
+    "reclean_passes": RECLEAN_PASSES,
+})
