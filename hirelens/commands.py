@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelens.operators import analytics, gold, quality, repair, silver, views
 from hirelens.plans import daily, evolution, gold_job, ingest, repairs, silver_job
 from hirelens.schemas import DEMAND_SNAPSHOTS, SILVER_POSTINGS, SNAPSHOT_TABLES
-from hirelens.store import TableStore
+from hirelens.session import work_path
+from hirelens.store import TableStore, materialize
+from hirelens.streaming import streams
 from hirelens.sources import pages as P
 from hirelens.sources.tables import FolderTables
 
@@ -307,3 +309,36 @@ def evolve_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir, ["job_pages", "bronze_postings", "silver_postings", *SNAPSHOT_TABLES])
     return daily.daily_refresh(store, DEFAULT_RUN_DATE)
+
+
+# --- streams -----------------------------------------------------------------------------------------
+# The stored table file is the stream's source; checkpoints and sinks go to a fresh work folder.
+
+def _stream_of(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    return streams.read_stream(spark, tables_dir, table, file_glob=f"{table}.parquet")
+
+
+def stream_daily_new_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_path(spark, "stream-daily")
+    streams.run_daily_new_postings(_stream_of(spark, tables_dir, "bronze_postings"), f"{out}/result", f"{out}/checkpoint")
+    return spark.read.schema(streams.DAILY_COUNTS).parquet(f"{out}/result")
+
+
+def stream_skill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_path(spark, "stream-skills")
+    streams.run_skill_counts(_stream_of(spark, tables_dir, "silver_postings"), f"{out}/result", f"{out}/checkpoint")
+    return spark.read.schema(streams.SKILL_COUNTS).parquet(f"{out}/result")
+
+
+def stream_enrich_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir, ["silver_postings"])
+    before = materialize(store.read("silver_postings").select("job_id"))
+    streams.run_enrich_silver(_stream_of(spark, tables_dir, "bronze_postings"), store, f"{store.root}/_checkpoint")
+    return store.read("silver_postings").join(before, "job_id", "left_anti")
+
+
+def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir, ["bronze_postings"])
+    before = materialize(store.read("bronze_postings").select("job_id"))
+    streams.run_ingest_pages(_stream_of(spark, tables_dir, "job_pages"), store, f"{store.root}/_checkpoint")
+    return store.read("bronze_postings").join(before, "job_id", "left_anti")
