@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import analytics, gold, quality, repair, silver, views
+from hirelens.operators import analytics, gold, learn, quality, repair, silver, similarity, views
 from hirelens.plans import daily, evolution, gold_job, ingest, repairs, silver_job
 from hirelens.schemas import DEMAND_SNAPSHOTS, SILVER_POSTINGS, SNAPSHOT_TABLES
 from hirelens.session import work_path
@@ -342,3 +342,18 @@ def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = materialize(store.read("bronze_postings").select("job_id"))
     streams.run_ingest_pages(_stream_of(spark, tables_dir, "job_pages"), store, f"{store.root}/_checkpoint")
     return store.read("bronze_postings").join(before, "job_id", "left_anti")
+
+
+# --- similarity and learned models ------------------------------------------------------------
+
+def near_duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.near_duplicate_postings(_tables(spark, tables_dir).bronze_postings)
+
+
+def role_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return learn.role_type_classifier(t.silver_postings, t.bronze_postings)
+
+
+def salary_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.salary_estimate(_tables(spark, tables_dir).silver_postings)
