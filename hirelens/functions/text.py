@@ -182,3 +182,24 @@ def clean_skills(skills, text: Column) -> Column:
 def distinct_present(skills) -> Column:
     """Distinct non-blank elements, compared exactly."""
     return F.array_distinct(F.filter(col(skills), lambda x: x.isNotNull() & (strip_space(x) != F.lit(""))))
+
+
+# The same white-space class in RE2 syntax, for reference SQL run by DuckDB.
+SQL_SPACE = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
+
+
+def sql_blank(column: str) -> str:
+    """DuckDB predicate: ``column`` is not NULL and holds only white space."""
+    return f"({column} IS NOT NULL AND regexp_full_match({column}, '{SQL_SPACE}*'))"
+
+
+def sql_strip(column: str) -> str:
+    return f"regexp_replace({column}, '^{SQL_SPACE}+|{SQL_SPACE}+$', '', 'g')"
+
+
+def sql_created_date(column: str) -> str:
+    """DuckDB form of :func:`created_date`."""
+    iso = (r"^\d{4}-\d{2}-\d{2}([T ]([01]\d|2[0-3])(:[0-5]\d(:[0-5]\d([.,]\d+)?)?)?"
+           r"(Z|[+-]([01]\d|2[0-3])(:?[0-5]\d)?)?)?$")
+    return (f"CASE WHEN regexp_matches({column}, '{iso}') "
+            f"THEN CAST(try_strptime(substr({column}, 1, 10), '%Y-%m-%d') AS DATE) END")

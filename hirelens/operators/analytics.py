@@ -193,3 +193,118 @@ def skill_source_agreement(silver: DataFrame) -> DataFrame:
     jaccard = F.when(union_size == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect("m", "k")) / union_size)
     return rows.select("job_id", both.alias("both"), F.array_sort(F.array_except("m", "k")).alias("model_only"),
                        F.array_sort(F.array_except("k", "m")).alias("keyword_only"), jaccard.alias("jaccard"))
+
+
+# Reference SQL (DuckDB dialect) stating the same results, used by the tests.
+_SKILL_SET = f"list_distinct(list_filter(skills, lambda x: x IS NOT NULL AND NOT {X.sql_blank('x')}))"
+
+WORK_TYPE_SHARE_SQL = """
+SELECT country, category, work_type, CAST(count(*) AS BIGINT) AS postings,
+       count(*) / sum(count(*)) OVER (PARTITION BY country, category) * 100 AS pct
+FROM silver_postings WHERE category IS NOT NULL GROUP BY country, category, work_type
+"""
+
+ROLE_TYPE_DISTRIBUTION_SQL = """
+SELECT country, role_type, CAST(count(*) AS BIGINT) AS postings,
+       count(*) / sum(count(*)) OVER (PARTITION BY country) * 100 AS pct,
+       CAST(count(*) FILTER (WHERE skills_source = 'llm') AS BIGINT) AS llm_postings
+FROM silver_postings GROUP BY country, role_type
+"""
+
+SKILLS_SOURCE_MIX_SQL = """
+SELECT CAST(timezone('UTC', transformed_at) AS DATE) AS transform_date, skills_source,
+       CAST(count(*) AS BIGINT) AS postings, avg(len(skills)) AS avg_skills,
+       CAST(count(*) FILTER (WHERE len(skills) = 0) AS BIGINT) AS empty_skills
+FROM silver_postings GROUP BY ALL
+"""
+
+TOP_HIRING_COMPANIES_SQL = """
+WITH rows AS (SELECT * FROM bronze_postings WHERE category IS NOT NULL),
+totals AS (SELECT country, category, count(*) AS n FROM rows GROUP BY ALL),
+counts AS (SELECT country, category, company, count(*) AS postings FROM rows
+           WHERE company IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY country, category ORDER BY postings DESC, company) AS rank
+           FROM counts)
+SELECT country, category, CAST(rank AS INTEGER) AS rank, company, CAST(postings AS BIGINT) AS postings,
+       postings / n * 100 AS share_pct
+FROM ranked JOIN totals USING (country, category) WHERE rank <= 10
+"""
+
+LOCATION_DEMAND_SQL = """
+SELECT country, location, CAST(count(*) AS BIGINT) AS postings, CAST(count(DISTINCT company) AS BIGINT) AS companies,
+       min(ingested_at) AS first_seen, max(ingested_at) AS last_seen
+FROM bronze_postings GROUP BY ALL
+"""
+
+INGEST_LAG_HISTOGRAM_SQL = f"""
+SELECT country, category,
+       CAST(CAST(timezone('UTC', ingested_at) AS DATE) - {X.sql_created_date('created')} AS INTEGER) AS lag_days,
+       CAST(count(*) AS BIGINT) AS postings
+FROM bronze_postings GROUP BY ALL
+"""
+
+_NORM = "regexp_replace(regexp_replace(lower({c}), '{s}+', ' ', 'g'), '^ +| +$', '', 'g')"
+
+REPOST_DETECTION_SQL = f"""
+WITH n AS (SELECT job_id, ingested_at,
+                  {_NORM.format(c='title', s=X.SQL_SPACE)} AS title_norm,
+                  {_NORM.format(c='company', s=X.SQL_SPACE)} AS company_norm,
+                  {_NORM.format(c='location', s=X.SQL_SPACE)} AS location_norm
+           FROM bronze_postings)
+SELECT title_norm, company_norm, location_norm, CAST(count(*) AS BIGINT) AS postings,
+       list_sort(list(job_id)) AS job_ids, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM n WHERE title_norm <> '' AND company_norm <> '' AND location_norm <> ''
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+SALARY_ANOMALIES_SQL = """
+SELECT job_id, rule, salary_min, salary_max, country FROM (
+  SELECT *, unnest(list_filter([
+    CASE WHEN salary_min IS NOT NULL AND salary_max IS NULL THEN 'only_min' END,
+    CASE WHEN salary_min IS NULL AND salary_max IS NOT NULL THEN 'only_max' END,
+    CASE WHEN salary_min > salary_max THEN 'inverted' END,
+    CASE WHEN salary_min = 0 OR salary_max = 0 THEN 'zero' END,
+    CASE WHEN salary_min > 0 AND salary_min < 500 AND salary_max > 0 AND salary_max < 500 THEN 'hourly_like' END
+  ], lambda r: r IS NOT NULL)) AS rule FROM bronze_postings)
+"""
+
+WEEKLY_SKILL_TREND_SQL = f"""
+WITH rows AS (SELECT country, CAST(date_trunc('week', created) AS DATE) AS week_start, {_SKILL_SET} AS s
+              FROM silver_postings WHERE created IS NOT NULL),
+totals AS (SELECT week_start, country, count(*) AS week_postings FROM rows GROUP BY ALL),
+counts AS (SELECT week_start, country, u.skill, count(*) AS postings FROM rows, unnest(s) AS u(skill) GROUP BY ALL)
+SELECT week_start, country, skill, CAST(postings AS BIGINT) AS postings, CAST(week_postings AS BIGINT) AS week_postings
+FROM counts JOIN totals USING (week_start, country)
+"""
+
+SALARY_BY_SKILL_SQL = f"""
+WITH rows AS (SELECT country, category, salary_is_predicted, (salary_min + salary_max) / 2 AS midpoint,
+                     {_SKILL_SET} AS s
+              FROM silver_postings
+              WHERE salary_min IS NOT NULL AND salary_max IS NOT NULL AND category IS NOT NULL)
+SELECT u.skill, country, category, CAST(count(*) AS BIGINT) AS postings,
+       CAST(count(*) FILTER (WHERE salary_is_predicted) AS BIGINT) AS predicted, avg(midpoint) AS avg_midpoint
+FROM rows, unnest(s) AS u(skill) GROUP BY ALL
+"""
+
+SKILL_COOCCURRENCE_SQL = f"""
+WITH sets AS (SELECT country, {_SKILL_SET} AS s FROM silver_postings),
+singles AS (SELECT country, u.skill, count(*) AS n FROM sets, unnest(s) AS u(skill) GROUP BY ALL),
+pairs AS (SELECT country, a.skill AS skill_a, b.skill AS skill_b, count(*) AS postings
+          FROM sets, unnest(s) AS a(skill), unnest(s) AS b(skill) WHERE a.skill < b.skill GROUP BY ALL)
+SELECT p.country, p.skill_a, p.skill_b, CAST(p.postings AS BIGINT) AS postings,
+       CAST(x.n AS BIGINT) AS postings_a, CAST(y.n AS BIGINT) AS postings_b
+FROM pairs p JOIN singles x ON x.country = p.country AND x.skill = p.skill_a
+JOIN singles y ON y.country = p.country AND y.skill = p.skill_b
+"""
+
+UNSEEN_SKILLS_SQL = (
+    f"""
+WITH rows AS (SELECT country, transformed_at, {_SKILL_SET} AS s FROM silver_postings WHERE skills_source = 'llm')
+SELECT u.skill, country, CAST(count(*) AS BIGINT) AS postings, min(transformed_at) AS first_seen
+FROM rows, unnest(s) AS u(skill)
+WHERE lower(u.skill) NOT IN ("""
+    + ", ".join("'" + n.replace("'", "''") + "'" for n in known_skill_names())
+    + """)
+GROUP BY ALL
+""")

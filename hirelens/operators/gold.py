@@ -162,3 +162,79 @@ def skill_frequency_history(silver: DataFrame, start=DEFAULT_HISTORY_START, end=
         F.col("total_postings").cast("long").alias("total_postings"),
         (F.col("skill_posting_count") / F.col("total_postings") * F.lit(100.0)).alias("pct_of_postings"),
         at_utc_time("snapshot_date", 7).alias("aggregated_at"))
+
+
+# Reference SQL (DuckDB dialect) stating the same results, used by the tests.
+_UTC_DAY = "CAST(timezone('UTC', {c}) AS DATE)"
+
+DAILY_NEW_POSTINGS_SQL = f"""
+SELECT {_UTC_DAY.format(c='ingested_at')} AS ingest_date, category, country, CAST(count(*) AS BIGINT) AS new_postings
+FROM bronze_postings GROUP BY ALL
+"""
+
+ROLE_DEMAND_SQL = f"""
+WITH totals AS (
+  SELECT category, country, count(*) AS total_postings FROM silver_postings
+  WHERE category IS NOT NULL GROUP BY ALL),
+today AS (
+  SELECT category, country, count(*) AS n FROM bronze_postings
+  WHERE category IS NOT NULL AND {_UTC_DAY.format(c='ingested_at')} = DATE '2026-04-30' GROUP BY ALL)
+SELECT DATE '2026-04-30' AS snapshot_date, t.category, t.country, CAST(t.total_postings AS BIGINT) AS total_postings,
+       TIMESTAMPTZ '2026-04-30 07:00:00+00' AS aggregated_at, CAST(coalesce(d.n, 0) AS BIGINT) AS new_postings_today
+FROM totals t LEFT JOIN today d USING (category, country)
+"""
+
+SALARY_TREND_SQL = """
+SELECT DATE '2026-04-30' AS snapshot_date, category, country,
+       CAST(count(*) AS BIGINT) AS total_salary_postings,
+       CAST(count(*) FILTER (WHERE salary_is_predicted) AS BIGINT) AS posting_count_predicted,
+       avg((salary_min + salary_max) / 2) AS avg_midpoint, avg(salary_min) AS avg_salary_min,
+       avg(salary_max) AS avg_salary_max, TIMESTAMPTZ '2026-04-30 07:00:00+00' AS aggregated_at
+FROM silver_postings
+WHERE salary_min IS NOT NULL AND salary_max IS NOT NULL AND category IS NOT NULL
+GROUP BY ALL
+"""
+
+SKILL_FREQUENCY_SQL = """
+WITH rows AS (SELECT * FROM silver_postings WHERE category IS NOT NULL),
+totals AS (SELECT category, country, count(*) AS total_postings FROM rows GROUP BY ALL),
+counts AS (SELECT s.skill, country, category, count(*) AS n
+           FROM rows, unnest(skills) AS s(skill) WHERE s.skill IS NOT NULL GROUP BY ALL)
+SELECT DATE '2026-04-30' AS snapshot_date, c.skill, c.country, c.category,
+       CAST(c.n AS BIGINT) AS skill_posting_count, CAST(t.total_postings AS BIGINT) AS total_postings,
+       (c.n / t.total_postings) * 100 AS pct_of_postings, TIMESTAMPTZ '2026-04-30 07:00:00+00' AS aggregated_at
+FROM counts c JOIN totals t USING (category, country)
+"""
+
+ROLE_SKILL_FREQUENCY_SQL = """
+WITH rows AS (SELECT * FROM silver_postings WHERE role_type IN ('data_engineering', 'data_science',
+  'ml_engineering', 'data_analytics', 'software_engineering', 'devops', 'security_engineering',
+  'mobile_engineering')),
+totals AS (SELECT role_type, country, count(*) AS total_postings FROM rows GROUP BY ALL),
+counts AS (SELECT s.skill, country, role_type, count(*) AS n
+           FROM rows, unnest(skills) AS s(skill) WHERE s.skill IS NOT NULL GROUP BY ALL)
+SELECT DATE '2026-04-30' AS snapshot_date, c.skill, c.country, c.role_type,
+       CAST(c.n AS BIGINT) AS skill_posting_count, CAST(t.total_postings AS BIGINT) AS total_postings,
+       (c.n / t.total_postings) * 100 AS pct_of_postings, TIMESTAMPTZ '2026-04-30 07:00:00+00' AS aggregated_at
+FROM counts c JOIN totals t USING (role_type, country)
+"""
+
+SKILL_FREQUENCY_HISTORY_SQL = f"""
+WITH rows AS (SELECT *, {_UTC_DAY.format(c='transformed_at')} AS day FROM silver_postings WHERE category IS NOT NULL),
+days AS (SELECT CAST(d AS DATE) AS snapshot_date
+         FROM generate_series(DATE '2026-01-05', DATE '2026-04-30', INTERVAL 1 DAY) g(d)),
+totals AS (SELECT snapshot_date, category, country, count(*) AS total_postings
+           FROM days JOIN rows ON rows.day <= days.snapshot_date GROUP BY ALL),
+counts AS (SELECT snapshot_date, s.skill, country, category, count(*) AS n
+           FROM days JOIN rows ON rows.day <= days.snapshot_date, unnest(rows.skills) AS s(skill)
+           WHERE s.skill IS NOT NULL GROUP BY ALL)
+SELECT c.snapshot_date, c.skill, c.country, c.category, CAST(c.n AS BIGINT) AS skill_posting_count,
+       CAST(t.total_postings AS BIGINT) AS total_postings, (c.n / t.total_postings) * 100 AS pct_of_postings,
+       CAST(c.snapshot_date AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 7 HOUR AS aggregated_at
+FROM counts c JOIN totals t USING (snapshot_date, category, country)
+"""
+
+STREAMED_SKILL_COUNTS_SQL = """
+SELECT skill, country, category, skill_posting_count, total_postings, pct_of_postings
+FROM (""" + SKILL_FREQUENCY_SQL + """)
+"""

@@ -97,3 +97,68 @@ def snapshot_consistency(demand: DataFrame, salary: DataFrame, skills: DataFrame
                     F.col("total_postings") < F.col("prev_total"), False),
     ]
     return reduce(DataFrame.unionByName, parts).distinct()
+
+
+# Reference SQL (DuckDB dialect) stating the same results, used by the tests.
+_BRONZE_STRING_COLUMNS = ["title", "description", "location", "company", "salary_is_predicted", "created",
+                          "category", "country", "redirect_url", "contract_type"]
+_BRONZE_OTHER_COLUMNS = ["salary_min", "salary_max", "ingested_at"]
+_BRONZE_ORDER = ["title", "description", "location", "company", "salary_min", "salary_max",
+                 "salary_is_predicted", "created", "category", "ingested_at", "country", "redirect_url",
+                 "contract_type"]
+
+
+def _null_rate_part(c: str) -> str:
+    blank = (f"count(*) FILTER (WHERE {X.sql_blank(c)})" if c in _BRONZE_STRING_COLUMNS else "0")
+    return (f"SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date, '{c}' AS column_name, "
+            f"CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows, "
+            f"CAST({blank} AS BIGINT) AS blank_rows FROM bronze_postings GROUP BY 1")
+
+
+NULL_RATE_REPORT_SQL = "\nUNION ALL\n".join(_null_rate_part(c) for c in _BRONZE_ORDER)
+
+MODEL_CALL_AUDIT_SQL = f"""
+SELECT CAST(timezone('UTC', called_at) AS DATE) AS call_date, task, model, status, CAST(count(*) AS BIGINT) AS calls,
+       CAST(count(DISTINCT job_id) AS BIGINT) AS postings,
+       CAST(count(*) FILTER (WHERE reply IS NULL OR {X.sql_blank('reply')}) AS BIGINT) AS empty_replies
+FROM model_replies GROUP BY ALL
+"""
+
+PENDING_ROWS_SQL = """
+SELECT job_id, 'skills' AS task FROM silver_postings WHERE skills_source IS NULL
+UNION ALL SELECT job_id, 'role' FROM silver_postings WHERE role_type IS NULL
+UNION ALL SELECT job_id, 'reclean' FROM silver_postings WHERE len(skills) >= 1
+"""
+
+SNAPSHOT_CONSISTENCY_SQL = """
+WITH sk AS (SELECT s.*, d.total_postings AS demand_total FROM skill_snapshots s
+            LEFT JOIN demand_snapshots d USING (snapshot_date, category, country)),
+sa AS (SELECT s.*, d.total_postings AS demand_total FROM salary_snapshots s
+       LEFT JOIN demand_snapshots d USING (snapshot_date, category, country)),
+dp AS (SELECT *, lag(total_postings) OVER (PARTITION BY category, country ORDER BY snapshot_date) AS prev_total
+       FROM demand_snapshots)
+SELECT DISTINCT * FROM (
+  SELECT 'skill_snapshots' AS table_name, snapshot_date, category AS segment, country, skill, 'pct_mismatch' AS rule
+  FROM skill_snapshots WHERE abs(pct_of_postings - skill_posting_count / total_postings * 100)
+                             > 1e-9 * abs(skill_posting_count / total_postings * 100)
+  UNION ALL
+  SELECT 'role_skill_snapshots', snapshot_date, role_type, country, skill, 'pct_mismatch'
+  FROM role_skill_snapshots WHERE abs(pct_of_postings - skill_posting_count / total_postings * 100)
+                                  > 1e-9 * abs(skill_posting_count / total_postings * 100)
+  UNION ALL
+  SELECT 'skill_snapshots', snapshot_date, category, country, skill, 'count_over_total'
+  FROM skill_snapshots WHERE skill_posting_count > total_postings
+  UNION ALL
+  SELECT 'role_skill_snapshots', snapshot_date, role_type, country, skill, 'count_over_total'
+  FROM role_skill_snapshots WHERE skill_posting_count > total_postings
+  UNION ALL
+  SELECT 'skill_snapshots', snapshot_date, category, country, skill, 'total_mismatch'
+  FROM sk WHERE demand_total IS NULL OR demand_total <> total_postings
+  UNION ALL
+  SELECT 'salary_snapshots', snapshot_date, category, country, NULL, 'salary_over_total'
+  FROM sa WHERE coalesce(total_salary_postings > demand_total, false)
+             OR total_salary_postings < posting_count_predicted
+  UNION ALL
+  SELECT 'demand_snapshots', snapshot_date, category, country, NULL, 'total_decrease'
+  FROM dp WHERE total_postings < prev_total)
+"""

@@ -76,3 +76,14 @@ def new_postings_backfill(demand: DataFrame, bronze: DataFrame) -> DataFrame:
     return demand.join(arrivals, keys, "left").select(
         *keys, "total_postings", "aggregated_at",
         F.coalesce(F.col("arrivals"), F.col("new_postings_today")).alias("new_postings_today"))
+
+
+# Reference SQL (DuckDB dialect) stating the same results, used by the tests.
+BACKFILL_NEW_POSTINGS_SQL = """
+WITH arrivals AS (SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS snapshot_date, category, country,
+                         count(*) AS n
+                  FROM bronze_postings WHERE category IS NOT NULL GROUP BY ALL)
+SELECT d.snapshot_date, d.category, d.country, d.total_postings, d.aggregated_at,
+       CAST(coalesce(a.n, d.new_postings_today) AS BIGINT) AS new_postings_today
+FROM demand_snapshots d LEFT JOIN arrivals a USING (snapshot_date, category, country)
+"""

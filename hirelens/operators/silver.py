@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions import replies as R
 from hirelens.functions import text as X
-from hirelens.vocabulary import SOURCE_KEYWORDS, SOURCE_MODEL
+from hirelens.vocabulary import ROLE_TYPES, SOURCE_KEYWORDS, SOURCE_MODEL
 
 SILVER_COLUMNS = [
     "job_id", "title", "description", "location", "company", "salary_min", "salary_max",
@@ -111,3 +111,27 @@ def silver_rows_with_model(postings: DataFrame, replies: DataFrame, transformed_
         role.alias("role_type"),
         F.lit(transformed_at).cast("timestamp").alias("transformed_at"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating the same results, used by the tests.
+TYPED_POSTINGS_SQL = f"""
+SELECT job_id, salary_is_predicted = '1' AS salary_is_predicted, {X.sql_created_date('created')} AS created
+FROM bronze_postings
+"""
+
+UNPROCESSED_POSTINGS_SQL = """
+SELECT job_id, ingested_at, category, country FROM bronze_postings
+WHERE job_id NOT IN (SELECT job_id FROM silver_postings)
+"""
+
+_ROLE_LIST = ", ".join(f"'{r}'" for r in ROLE_TYPES)
+
+ROLES_FROM_REPLIES_SQL = f"""
+WITH latest AS (SELECT job_id, arg_max({{'status': status, 'reply': reply}}, (called_at, reply_id)) AS c
+                FROM model_replies WHERE task = 'role' GROUP BY job_id),
+chosen AS (SELECT job_id, c.status AS status, c.reply AS reply FROM latest),
+n AS (SELECT job_id, status, reply, trim(lower({X.sql_strip('reply')}), '"''`') AS norm FROM chosen)
+SELECT job_id, CASE WHEN status <> 'ok' OR reply IS NULL THEN NULL
+                    WHEN norm IN ({_ROLE_LIST}) THEN norm ELSE 'other' END AS role_type
+FROM n
+"""

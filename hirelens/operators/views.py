@@ -139,3 +139,101 @@ def cross_industry_skills(skills: DataFrame) -> DataFrame:
         F.min("pct_of_postings").alias("min_pct"),
         F.max("pct_of_postings").alias("max_pct"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating the same results, used by the tests.
+
+def _top_skills_sql(table: str, segment: str) -> str:
+    return f"""
+WITH newest AS (SELECT country, {segment}, max(snapshot_date) AS snapshot_date FROM {table} GROUP BY ALL),
+ranked AS (SELECT t.*, row_number() OVER (PARTITION BY t.country, t.{segment}
+                 ORDER BY t.pct_of_postings DESC, t.skill ASC) AS rank
+           FROM {table} t JOIN newest USING (country, {segment}, snapshot_date))
+SELECT country, {segment}, snapshot_date, CAST(rank AS INTEGER) AS rank, skill, pct_of_postings,
+       skill_posting_count, total_postings
+FROM ranked WHERE rank <= 15
+"""
+
+
+TOP_SKILLS_BY_CATEGORY_SQL = _top_skills_sql("skill_snapshots", "category")
+TOP_SKILLS_BY_ROLE_SQL = _top_skills_sql("role_skill_snapshots", "role_type")
+
+SAMPLE_QUALITY_SQL = f"""
+WITH top AS ({TOP_SKILLS_BY_ROLE_SQL})
+SELECT country, role_type, max(snapshot_date) AS snapshot_date, arg_min(total_postings, rank) AS total_postings,
+       max(pct_of_postings) AS top_pct, arg_min(total_postings, rank) < 10 AS small_sample,
+       max(pct_of_postings) < 5 AS low_coverage
+FROM top GROUP BY ALL
+"""
+
+DIMENSION_VALUES_SQL = """
+WITH v AS (
+  SELECT DISTINCT 'country' AS dimension, country AS value FROM demand_snapshots
+  UNION SELECT DISTINCT 'category', category FROM demand_snapshots
+  UNION SELECT DISTINCT 'role_type', role_type FROM role_skill_snapshots),
+r AS (SELECT dimension, value, CAST(row_number() OVER (PARTITION BY dimension ORDER BY value) AS INTEGER) AS position,
+             bool_or(value = 'data_engineering') OVER (PARTITION BY dimension) AS has_de
+      FROM v WHERE value IS NOT NULL)
+SELECT dimension, value, position,
+       CASE WHEN dimension = 'role_type' AND has_de THEN value = 'data_engineering' ELSE position = 1 END AS is_default
+FROM r
+"""
+
+NEW_POSTINGS_SERIES_SQL = """
+SELECT country, category, snapshot_date, new_postings_today,
+       CAST(row_number() OVER (PARTITION BY country, category ORDER BY snapshot_date) AS INTEGER) AS seq
+FROM demand_snapshots
+"""
+
+SALARY_SERIES_SQL = """
+SELECT country, category, snapshot_date, avg_midpoint, total_salary_postings,
+       CAST(row_number() OVER (PARTITION BY country, category ORDER BY snapshot_date) AS INTEGER) AS seq
+FROM salary_snapshots
+"""
+
+LATEST_SEGMENT_SNAPSHOT_SQL = """
+WITH d AS (SELECT * FROM demand_snapshots
+           QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY category, country)),
+s AS (SELECT * FROM salary_snapshots
+      QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY category, country))
+SELECT d.category, d.country, d.snapshot_date AS latest_date, d.total_postings, d.new_postings_today,
+       s.snapshot_date AS salary_date, s.avg_midpoint, s.total_salary_postings
+FROM d LEFT JOIN s USING (category, country)
+"""
+
+SKILL_GROWTH_SQL = """
+SELECT snapshot_date, skill, country, category, pct_of_postings,
+       lag(snapshot_date) OVER w AS prev_date, lag(pct_of_postings) OVER w AS prev_pct,
+       pct_of_postings - lag(pct_of_postings) OVER w AS delta_pct,
+       CAST(snapshot_date - lag(snapshot_date) OVER w AS INTEGER) AS days
+FROM skill_snapshots
+WINDOW w AS (PARTITION BY skill, country, category ORDER BY snapshot_date)
+"""
+
+DEMAND_GROWTH_SQL = """
+SELECT d.snapshot_date, d.category, d.country, d.total_postings,
+       lag(d.snapshot_date) OVER w AS prev_date, lag(d.total_postings) OVER w AS prev_total,
+       d.total_postings - lag(d.total_postings) OVER w AS growth,
+       CAST(d.snapshot_date - lag(d.snapshot_date) OVER w AS INTEGER) AS days,
+       (SELECT arg_max(e.total_postings, e.snapshot_date) FROM demand_snapshots e
+        WHERE e.category = d.category AND e.country = d.country
+          AND e.snapshot_date <= d.snapshot_date - INTERVAL 7 DAY) AS week_ago_total
+FROM demand_snapshots d
+WINDOW w AS (PARTITION BY d.category, d.country ORDER BY d.snapshot_date)
+"""
+
+SALARY_COUNTRY_COMPARISON_SQL = """
+SELECT u.snapshot_date, u.category, u.avg_midpoint AS us_avg_midpoint, c.avg_midpoint AS ca_avg_midpoint,
+       u.total_salary_postings AS us_postings, c.total_salary_postings AS ca_postings,
+       CASE WHEN c.avg_midpoint <> 0 THEN u.avg_midpoint / c.avg_midpoint END AS ratio
+FROM salary_snapshots u JOIN salary_snapshots c USING (snapshot_date, category)
+WHERE u.country = 'us' AND c.country = 'ca'
+"""
+
+CROSS_INDUSTRY_SKILLS_SQL = """
+SELECT skill, country, CAST(count(DISTINCT category) AS BIGINT) AS category_count,
+       list_sort(list_distinct(list(category))) AS categories, min(pct_of_postings) AS min_pct,
+       max(pct_of_postings) AS max_pct
+FROM skill_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM skill_snapshots)
+GROUP BY ALL
+"""

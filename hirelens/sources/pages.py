@@ -77,3 +77,44 @@ def first_arrivals(flat: DataFrame) -> DataFrame:
 def dedupe_first_wins(pages: DataFrame) -> DataFrame:
     picked = first_arrivals(valid_results(pages))
     return picked.select("page_id", "position", *BRONZE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) stating the same results, used by the tests.
+FLATTEN_POSTINGS_SQL = """
+SELECT page_id, CAST(i - 1 AS INTEGER) AS position, results[i].id AS job_id, results[i].title AS title,
+       results[i].description AS description, results[i].location.display_name AS location,
+       results[i].company.display_name AS company, results[i].salary_min AS salary_min,
+       results[i].salary_max AS salary_max, results[i].salary_is_predicted AS salary_is_predicted,
+       results[i].created AS created, results[i].category.tag AS category, fetched_at AS ingested_at, country,
+       results[i].redirect_url AS redirect_url, results[i].contract_type AS contract_type
+FROM job_pages, range(1, len(results) + 1) AS g(i)
+WHERE http_status = 200 AND results IS NOT NULL
+"""
+
+_FLAT_WITH_CATEGORY = FLATTEN_POSTINGS_SQL.replace(
+    "results[i].contract_type AS contract_type",
+    "results[i].contract_type AS contract_type, results[i].category IS NOT NULL AS has_category, fetched_at")
+
+CHECK_CONSTRAINTS_SQL = f"""
+WITH f AS ({_FLAT_WITH_CATEGORY})
+SELECT page_id, CAST(NULL AS INTEGER) AS position, CAST(NULL AS VARCHAR) AS job_id,
+       CASE WHEN http_status <> 200 THEN 'bad_status' ELSE 'null_results' END AS rule, 'reject' AS severity
+FROM job_pages WHERE http_status <> 200 OR results IS NULL
+UNION ALL SELECT page_id, position, job_id, 'missing_id', 'reject' FROM f WHERE job_id IS NULL OR job_id = ''
+UNION ALL SELECT page_id, position, job_id, 'missing_category', 'reject' FROM f WHERE NOT has_category
+UNION ALL SELECT page_id, position, job_id, 'null_category_tag', 'warn' FROM f WHERE has_category AND category IS NULL
+"""
+
+DEDUPE_FIRST_WINS_SQL = f"""
+WITH f AS ({_FLAT_WITH_CATEGORY})
+SELECT page_id, position, job_id, title, description, location, company, salary_min, salary_max,
+       salary_is_predicted, created, category, ingested_at, country, redirect_url, contract_type
+FROM f WHERE job_id IS NOT NULL AND job_id <> '' AND has_category
+QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY fetched_at, page_id, position) = 1
+"""
+
+INGEST_PAGES_TO_BRONZE_SQL = f"""
+SELECT job_id, title, description, location, company, salary_min, salary_max, salary_is_predicted, created,
+       category, ingested_at, country, redirect_url, contract_type
+FROM ({DEDUPE_FIRST_WINS_SQL}) WHERE job_id NOT IN (SELECT job_id FROM bronze_postings)
+"""
