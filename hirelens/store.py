@@ -124,8 +124,13 @@ class TableStore:
         present = set(df.columns)
         return df.select(*[F.col(c) if c in present else F.lit(None).alias(c) for c in columns])
 
+    def _refresh(self, name: str) -> None:
+        """Drop cached file listings so later reads in this session see the new files."""
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+
     def append(self, name: str, df: DataFrame) -> None:
         self._physical(name, df).write.insertInto(self.qualified(name))
+        self._refresh(name)
 
     def replace_partitions(self, name: str, df: DataFrame) -> None:
         """Rewrite exactly the partitions that occur in ``df`` (already materialized)."""
@@ -135,6 +140,7 @@ class TableStore:
             self._physical(name, df).write.insertInto(self.qualified(name), overwrite=True)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        self._refresh(name)
 
     def replace_snapshot_date(self, name: str, snapshot_date: _dt.date, df: DataFrame) -> None:
         """Replace one date's rows; an empty ``df`` still clears the date."""
@@ -148,6 +154,7 @@ class TableStore:
                 f"SELECT {', '.join('`' + c + '`' for c in columns)} FROM {view}")
         finally:
             self.spark.catalog.dropTempView(view)
+        self._refresh(name)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (already materialized)."""
@@ -157,7 +164,9 @@ class TableStore:
             self._physical(name, df).write.insertInto(self.qualified(name), overwrite=True)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        self._refresh(name)
 
     def add_columns(self, name: str, fields) -> None:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({cols})")
+        self._refresh(name)
