@@ -4,6 +4,8 @@ Regular expressions run in the JVM (``rlike``/``regexp_*``), so every rule
 stays inside Spark's own execution; no Python worker is involved.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,37 +83,85 @@ def created_date(c="created") -> Column:
 def work_type(description="description") -> Column:
     """First matching work arrangement class, or NULL; the title is never used."""
     d = col(description)
-    low = F.lower(d)
-    expr = None
-    for label, pattern in WORK_TYPE_PATTERNS:
-        cond = low.rlike(pattern)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return F.when(d.isNull() | (d == F.lit("")), F.lit(None).cast("string")).otherwise(expr)
+
+    def classify(row):
+        low = row["low"]
+        expr = None
+        for label, pattern in WORK_TYPE_PATTERNS:
+            cond = low.rlike(pattern)
+            expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+        return expr
+
+    return F.when(d.isNull() | (d == F.lit("")), F.lit(None).cast("string")).otherwise(
+        let({"low": F.lower(d)}, classify))
 
 
 def _keyword_pattern(term: str) -> str:
+    """Boundary regex for one keyword, applied to the folded lowercase text (or, for
+    case-sensitive keywords, to the original text)."""
     after = f"(?={WORD})" if term in SYMBOL_END_SKILLS else f"(?!{WORD})"
-    flags = "" if term in CASE_SENSITIVE_SKILLS else "(?iu)"
-    return rf"{flags}(?<!{WORD})\Q{term}\E{after}"
+    literal = term if term in CASE_SENSITIVE_SKILLS else term.lower()
+    return rf"(?<!{WORD})\Q{literal}\E{after}"
+
+
+def _is_word(term: str) -> bool:
+    return re.fullmatch(r"\w+", term) is not None
+
+
+def folded_lower(text: Column) -> Column:
+    """Lowercase text in which every character case-folding to an ASCII letter has become it."""
+    return F.lower(F.translate(text, _FOLD_FROM, _FOLD_TO))
+
+
+def let(values: dict, body) -> Column:
+    """Evaluate each expression in ``values`` once per row and pass them to ``body``.
+
+    Spark re-evaluates an expression at every place it is referenced inside
+    conditional branches; binding it to a lambda variable computes it once.
+    """
+    bound = F.array(F.struct(*[v.alias(k) for k, v in values.items()]))
+    return F.element_at(F.transform(bound, body), 1)
 
 
 def tag_skills(text: Column, vocabulary=None) -> Column:
     """Vocabulary terms found in ``text``, in vocabulary order, never NULL.
 
-    Each term is tested on its own so overlapping terms all count. A cheap
-    substring test on the folded lowercase text skips the regex for the
-    large majority of (posting, term) pairs.
+    A keyword made only of word characters is found exactly when it equals a
+    maximal run of word characters, so those keywords are looked up in the
+    set of the folded text's word runs: one linear scan of the text instead
+    of one regex per keyword. Keywords containing spaces or symbols, and the
+    case-sensitive ones, keep a boundary regex behind a cheap substring test.
+    Each term is tested on its own, so overlapping terms all count.
     """
-    vocabulary = SKILLS if vocabulary is None else vocabulary
-    folded = F.lower(F.translate(text, _FOLD_FROM, _FOLD_TO))
-    found = []
-    for term in vocabulary:
-        if term in CASE_SENSITIVE_SKILLS:
-            guard = text.contains(F.lit(term))
-        else:
-            guard = folded.contains(F.lit(term.lower()))
-        found.append(F.when(guard & text.rlike(_keyword_pattern(term)), F.lit(term)))
-    return F.array_compact(F.array(*found))
+    vocabulary = list(SKILLS if vocabulary is None else vocabulary)
+    singles = [t for t in vocabulary if _is_word(t) and t not in CASE_SENSITIVE_SKILLS]
+    others = [t for t in vocabulary if t not in singles]
+    position = {t: i for i, t in enumerate(vocabulary)}
+
+    def hit(i, term):
+        return F.struct(F.lit(i).cast("int").alias("i"), F.lit(term).alias("term"))
+
+    lookup = F.create_map(*[x for t in singles for x in (F.lit(t.lower()), hit(position[t], t))])
+
+    def build(row):
+        original, folded = row["t"], row["f"]
+        parts = []
+        if singles:
+            runs = F.regexp_extract_all(folded, F.lit(f"{WORD}+"), 0)
+            present = F.array_intersect(F.array(*[F.lit(t.lower()) for t in singles]), runs)
+            parts.append(F.transform(present, lambda w: F.element_at(lookup, w)))
+        if others:
+            found = []
+            for term in others:
+                source = original if term in CASE_SENSITIVE_SKILLS else folded
+                needle = term if term in CASE_SENSITIVE_SKILLS else term.lower()
+                cond = source.contains(F.lit(needle)) & source.rlike(_keyword_pattern(term))
+                found.append(F.when(cond, hit(position[term], term)))
+            parts.append(F.array_compact(F.array(*found)))
+        merged = F.array_sort(F.concat(*parts)) if len(parts) > 1 else parts[0]
+        return F.transform(merged, lambda e: e["term"])
+
+    return let({"t": text, "f": folded_lower(text)}, build)
 
 
 def _alias_map() -> Column:
@@ -176,7 +226,8 @@ def first_kept(candidates) -> Column:
 
 def clean_skills(skills, text: Column) -> Column:
     """Ground, canonicalize and deduplicate (ignoring case) a skill list against its posting text."""
-    return first_kept(skill_candidates(skills, text))
+    return let({"s": col(skills), "t": text},
+               lambda r: let({"c": skill_candidates(r["s"], r["t"])}, lambda k: first_kept(k["c"])))
 
 
 def distinct_present(skills) -> Column:

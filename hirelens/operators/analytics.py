@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions import text as X
 from hirelens.functions.dates import iso_week_start, utc_date
+from hirelens.operators.spread import spread_for_cpu
 from hirelens.vocabulary import SKILLS, SOURCE_MODEL, known_skill_names
 
 TOP_COMPANIES = 10
@@ -185,7 +186,7 @@ def _lower_set(arr) -> F.Column:
 
 def skill_source_agreement(silver: DataFrame) -> DataFrame:
     """What the model found versus keyword tagging of the same posting."""
-    rows = silver.filter(F.col("skills_source") == F.lit(SOURCE_MODEL)).select(
+    rows = spread_for_cpu(silver.filter(F.col("skills_source") == F.lit(SOURCE_MODEL))).select(
         "job_id", _lower_set(F.col("skills")).alias("m"),
         _lower_set(X.tag_skills(X.posting_text(), SKILLS)).alias("k"))
     both = F.array_sort(F.array_intersect("m", "k"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hirelens.functions import replies as R
 from hirelens.functions import text as X
 from hirelens.functions.dates import utc_date
+from hirelens.operators.spread import spread_for_cpu
 from hirelens.vocabulary import SOURCE_MODEL
 
 
@@ -23,7 +24,7 @@ def skills_backfill(silver: DataFrame, replies: DataFrame) -> DataFrame:
     pending = silver.filter(F.col("skills_source").isNull()).select(
         "job_id", "skills", "skills_source", X.posting_text().alias("text"))
     chosen = R.chosen_replies(replies, "skills")
-    joined = pending.join(chosen, "job_id", "left").withColumn(
+    joined = spread_for_cpu(pending.join(chosen, "job_id", "left")).withColumn(
         "strings", F.when(F.col("status") == F.lit("ok"), R.skills_reply_strings("reply")))
     updated = F.col("strings").isNotNull()
     return joined.select(
@@ -44,7 +45,7 @@ def roles_backfill(silver: DataFrame, replies: DataFrame) -> DataFrame:
 
 def reclean_changes(silver: DataFrame) -> DataFrame:
     """Rows whose stored skills differ, in order and case, from their re-cleaned list."""
-    rows = silver.filter(F.coalesce(F.size("skills"), F.lit(0)) >= 1).select(
+    rows = spread_for_cpu(silver.filter(F.coalesce(F.size("skills"), F.lit(0)) >= 1)).select(
         "job_id", F.col("skills").alias("skills_before"),
         X.clean_skills("skills", X.posting_text()).alias("skills_after"))
     return rows.filter(~F.col("skills_before").eqNullSafe(F.col("skills_after")))
@@ -52,7 +53,7 @@ def reclean_changes(silver: DataFrame) -> DataFrame:
 
 def reclean_report(silver: DataFrame) -> DataFrame:
     """One row summarising a re-cleaning pass over silver."""
-    rows = silver.filter(F.coalesce(F.size("skills"), F.lit(0)) >= 1).select(
+    rows = spread_for_cpu(silver.filter(F.coalesce(F.size("skills"), F.lit(0)) >= 1)).select(
         F.col("skills").alias("before"), X.clean_skills("skills", X.posting_text()).alias("after"))
     agg = rows.agg(
         F.count(F.lit(1)).alias("rows_scanned"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions import replies as R
 from hirelens.functions import text as X
+from hirelens.operators.spread import spread_for_cpu
 from hirelens.vocabulary import ROLE_TYPES, SOURCE_KEYWORDS, SOURCE_MODEL
 
 SILVER_COLUMNS = [
@@ -24,12 +25,12 @@ def typed_postings(bronze: DataFrame) -> DataFrame:
 
 
 def classify_work_type(bronze: DataFrame) -> DataFrame:
-    return bronze.select("job_id", X.work_type("description").alias("work_type"))
+    return spread_for_cpu(bronze).select("job_id", X.work_type("description").alias("work_type"))
 
 
 def tag_skills(bronze: DataFrame) -> DataFrame:
     """Keyword skills of each posting's title and description."""
-    return bronze.select("job_id", X.tag_skills(X.posting_text()).alias("skills"))
+    return spread_for_cpu(bronze).select("job_id", X.tag_skills(X.posting_text()).alias("skills"))
 
 
 def canonicalize_skills(silver: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def canonicalize_skills(silver: DataFrame) -> DataFrame:
 
 
 def clean_skills(silver: DataFrame) -> DataFrame:
-    return silver.select("job_id", X.clean_skills("skills", X.posting_text()).alias("skills"))
+    return spread_for_cpu(silver).select("job_id", X.clean_skills("skills", X.posting_text()).alias("skills"))
 
 
 def unprocessed_postings(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -49,6 +50,7 @@ def skills_from_replies(replies: DataFrame, bronze: DataFrame) -> DataFrame:
     """Chosen skills reply per posting, parsed and cleaned against the posting's bronze text."""
     chosen = R.chosen_replies(replies, "skills")
     texts = bronze.select("job_id", X.posting_text().alias("text"))
+    chosen = spread_for_cpu(chosen)
     parsed = F.when(F.col("status") == F.lit("ok"), R.skills_reply_strings("reply"))
     out = (
         chosen.join(texts, "job_id", "left")
@@ -76,7 +78,7 @@ def _typed_base(postings: DataFrame) -> DataFrame:
 
 def silver_rows(postings: DataFrame, transformed_at) -> DataFrame:
     """Silver rows without a model: keyword skills, source 'regex', no role."""
-    return _typed_base(postings).select(
+    return _typed_base(spread_for_cpu(postings)).select(
         *SILVER_COLUMNS[:12],
         X.tag_skills(X.posting_text()).alias("skills"),
         F.lit(SOURCE_KEYWORDS).alias("skills_source"),
@@ -95,7 +97,7 @@ def silver_rows_with_model(postings: DataFrame, replies: DataFrame, transformed_
         "job_id", F.col("status").alias("s_status"), F.col("reply").alias("s_reply"))
     roles = R.chosen_replies(replies, "role").select(
         "job_id", F.col("status").alias("r_status"), F.col("reply").alias("r_reply"))
-    base = (_typed_base(postings).withColumn("text", X.posting_text())
+    base = (_typed_base(spread_for_cpu(postings)).withColumn("text", X.posting_text())
             .join(skills, "job_id", "left").join(roles, "job_id", "left"))
     unavailable = (F.col("s_status").isNull() | (F.col("s_status") == F.lit("quota"))
                    | F.coalesce(F.col("r_status") == F.lit("quota"), F.lit(False)))

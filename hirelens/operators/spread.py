@@ -1,0 +1,16 @@
+"""Parallelism for CPU-heavy per-row text work."""
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    A small Parquet file can be read as one or two splits; regex-heavy work on
+    it would then run on one or two cores. Large inputs already have many
+    more splits than cores and pass through without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
