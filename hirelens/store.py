@@ -129,7 +129,11 @@ class TableStore:
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     def append(self, name: str, df: DataFrame) -> None:
-        self._physical(name, df).write.insertInto(self.qualified(name))
+        rows = self._physical(name, df)
+        if name in SNAPSHOT_TABLES:
+            # a date holds at most (skills x segments) rows: one file per date, no small files
+            rows = rows.repartition("snapshot_date")
+        rows.write.insertInto(self.qualified(name))
         self._refresh(name)
 
     def replace_partitions(self, name: str, df: DataFrame) -> None:
