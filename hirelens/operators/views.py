@@ -237,3 +237,8 @@ SELECT skill, country, CAST(count(DISTINCT category) AS BIGINT) AS category_coun
 FROM skill_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM skill_snapshots)
 GROUP BY ALL
 """
+
+
+def slice_segment(snapshots: DataFrame, country: str, segment: str, value: str) -> DataFrame:
+    """One market segment of a snapshot table (pushed down to the scan as equality filters)."""
+    return snapshots.filter((F.col("country") == F.lit(country)) & (F.col(segment) == F.lit(value)))
