@@ -162,3 +162,20 @@ SELECT DISTINCT * FROM (
   SELECT 'demand_snapshots', snapshot_date, category, country, NULL, 'total_decrease'
   FROM dp WHERE total_postings < prev_total)
 """
+
+REPLY_PARSE_RATES_SQL = f"""
+WITH ok AS (SELECT model, task, reply,
+                   regexp_extract(reply, '(?s)\\[.*?\\]', 0) AS span,
+                   trim(lower({X.sql_strip('reply')}), '"''`') AS norm
+            FROM model_replies WHERE status = 'ok')
+SELECT model, task, CAST(count(*) AS BIGINT) AS replies,
+       CAST(count(*) FILTER (WHERE CASE task
+            WHEN 'skills' THEN coalesce(json_valid(span), false)
+            WHEN 'role' THEN norm IN ({", ".join(f"'{r}'" for r in ROLE_TYPES)})
+            ELSE false END) AS BIGINT) AS usable,
+       count(*) FILTER (WHERE CASE task
+            WHEN 'skills' THEN coalesce(json_valid(span), false)
+            WHEN 'role' THEN norm IN ({", ".join(f"'{r}'" for r in ROLE_TYPES)})
+            ELSE false END) / count(*) * 100 AS usable_pct
+FROM ok GROUP BY model, task
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hirelens.functions import replies as R
 from hirelens.functions import text as X
 from hirelens.operators.spread import spread_for_cpu
-from hirelens.vocabulary import ROLE_TYPES, SOURCE_KEYWORDS, SOURCE_MODEL
+from hirelens.vocabulary import ROLE_TYPES, SKILL_ALIASES, SOURCE_KEYWORDS, SOURCE_MODEL
 
 SILVER_COLUMNS = [
     "job_id", "title", "description", "location", "company", "salary_min", "salary_max",
@@ -137,3 +137,40 @@ SELECT job_id, CASE WHEN status <> 'ok' OR reply IS NULL THEN NULL
                     WHEN norm IN ({_ROLE_LIST}) THEN norm ELSE 'other' END AS role_type
 FROM n
 """
+
+
+
+def _sql_word(word: str) -> str:
+    """RE2 has no lookaround: a boundary is written as a consumed non-word character or an end."""
+    return f"(^|[^\\pL\\pN_]){word}([^\\pL\\pN_]|$)"
+
+
+_SQL_HYBRID = _sql_word("hybrid")
+_SQL_REMOTE = "fully remote|100%" + X.SQL_SPACE + "*remote|work from home|" + _sql_word("wfh") + "|" + _sql_word("remote")
+_SQL_ONSITE = _sql_word("on[^\\n]?site") + "|in[^\\n]office|in the office"
+
+CLASSIFY_WORK_TYPE_SQL = f"""
+SELECT job_id, CASE
+  WHEN description IS NULL OR description = '' THEN NULL
+  WHEN regexp_matches(lower(description), '{_SQL_HYBRID}') THEN 'hybrid'
+  WHEN regexp_matches(lower(description), '{_SQL_REMOTE}') THEN 'remote'
+  WHEN regexp_matches(lower(description), '{_SQL_ONSITE}') THEN 'on-site'
+END AS work_type
+FROM bronze_postings
+"""
+
+_ALIAS_CASE = "CASE lower({x}) " + " ".join(
+    f"WHEN '{k}' THEN '{v}'" for k, v in SKILL_ALIASES.items()) + " ELSE {x} END"
+
+CANONICALIZE_SKILLS_SQL = f"""
+SELECT job_id, list_transform(skills, lambda s: CASE WHEN s IS NULL THEN NULL
+  ELSE {_ALIAS_CASE.format(x=X.sql_strip('s'))} END) AS skills
+FROM silver_postings
+"""
+
+BACKFILL_ROLES_SQL = f"""
+WITH labels AS ({ROLES_FROM_REPLIES_SQL})
+SELECT s.job_id, l.role_type IS NOT NULL AS updated, l.role_type
+FROM silver_postings s LEFT JOIN labels l USING (job_id)
+WHERE s.role_type IS NULL
+"""

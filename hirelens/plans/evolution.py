@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from hirelens.schemas import DEMAND_SNAPSHOTS, SILVER_POSTINGS
 from hirelens.store import TableStore
 
 REPORT_SCHEMA = T.StructType([
@@ -36,3 +37,16 @@ def evolve_tables(store: TableStore, targets: dict) -> DataFrame:
         for i, f in enumerate(store.logical_schema(name).fields, start=1):
             rows.append((name, f.name, f.dataType.simpleString(), i))
     return store.spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def _schema_rows_sql(table: str, schema: T.StructType) -> str:
+    rows = [f"('{table}', '{f.name}', '{f.dataType.simpleString()}', {i})" for i, f in enumerate(schema.fields, 1)]
+    return ", ".join(rows)
+
+
+# Reference SQL (DuckDB dialect): tables already holding every target column keep exactly the target list.
+EVOLVED_COLUMNS_SQL = (
+    "SELECT table_name, column_name, data_type, CAST(position AS INTEGER) AS position "
+    "FROM (VALUES " + _schema_rows_sql("silver_postings", SILVER_POSTINGS) + ", "
+    + _schema_rows_sql("demand_snapshots", DEMAND_SNAPSHOTS) + ") AS t(table_name, column_name, data_type, position)"
+)

@@ -4,6 +4,7 @@ import pytest
 
 from hirelens import commands
 from hirelens.operators import analytics, gold, quality, repair, silver, views
+from hirelens.plans import evolution
 from hirelens.sources import pages
 from tests.compare import rows_of_spark, rows_of_sql
 
@@ -51,6 +52,12 @@ REFERENCE_SQL = {
     "dedupe_first_wins": pages.DEDUPE_FIRST_WINS_SQL,
     "ingest_pages_to_bronze": pages.INGEST_PAGES_TO_BRONZE_SQL,
     "backfill_new_postings": repair.BACKFILL_NEW_POSTINGS_SQL,
+    "stream_ingest_pages": pages.INGEST_PAGES_TO_BRONZE_SQL,
+    "classify_work_type": silver.CLASSIFY_WORK_TYPE_SQL,
+    "canonicalize_skills": silver.CANONICALIZE_SKILLS_SQL,
+    "backfill_roles": silver.BACKFILL_ROLES_SQL,
+    "reply_parse_rates": quality.REPLY_PARSE_RATES_SQL,
+    "evolve_tables": evolution.EVOLVED_COLUMNS_SQL,
 }
 
 
