@@ -42,20 +42,28 @@ def build_gold_snapshot(store: TableStore, snapshot_date, aggregated_at) -> Data
     rows for the date has the date cleared.
     """
     day, at = as_date(snapshot_date), as_utc_timestamp(aggregated_at)
-    silver, bronze = store.read("silver_postings"), store.read("bronze_postings")
-    left_out = silver.filter(F.col("category").isNull()).count()
-    if left_out:
-        log.warning("%d silver rows have no category and are left out of the %s snapshots", left_out, day)
-    results = {name: materialize(df) for name, df in compute_snapshots(silver, bronze, day, at).items()}
+    # The four plans share one pruned silver scan, kept for the duration of the job.
+    silver = store.read("silver_postings").select(
+        "category", "country", "role_type", "skills", "salary_min", "salary_max", "salary_is_predicted").persist()
+    bronze = store.read("bronze_postings")
+    try:
+        left_out = silver.filter(F.col("category").isNull()).count()
+        if left_out:
+            log.warning("%d silver rows have no category and are left out of the %s snapshots", left_out, day)
+        results = {name: materialize(df) for name, df in compute_snapshots(silver, bronze, day, at).items()}
+    finally:
+        silver.unpersist()
+    written = {}
     for name, df in results.items():
-        if df.filter(F.col("country").isNull()).limit(1).count():
+        checked = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("country").isNull()).alias("bad")).first()
+        if checked.bad:
             raise SnapshotCheckError(f"{name}: NULL country in the key for {day}")
+        written[name] = checked.n
     report = []
     for name, df in results.items():
         store.create(name)
-        stored = store.read(name)
-        removed = stored.filter(F.col("snapshot_date") == F.lit(day)).count()
-        kept = stored.filter(F.col("snapshot_date") != F.lit(day)).count()
+        on_day = F.col("snapshot_date") == F.lit(day)
+        before = store.read(name).agg(F.count_if(on_day).alias("removed"), F.count_if(~on_day).alias("kept")).first()
         store.replace_snapshot_date(name, day, df)
-        report.append((name, day, df.count(), removed, kept))
+        report.append((name, day, written[name], before.removed, before.kept))
     return store.spark.createDataFrame(report, REPORT_SCHEMA)
