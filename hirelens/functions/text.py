@@ -56,7 +56,7 @@ def strip_space(c) -> Column:
 
 def is_blank(c) -> Column:
     """Not NULL and holding nothing but Unicode white space (the empty string included)."""
-    return col(c).isNotNull() & (strip_space(c) == F.lit(""))
+    return col(c).rlike(rf"^{SPACE}*\z")
 
 
 def normalize_spaces(c) -> Column:
