@@ -151,3 +151,19 @@ def test_evolution_adds_columns_and_is_repeatable(spark):
     assert [r.column_name for r in first if r.table_name == "demand_snapshots"] == DEMAND_SNAPSHOTS.fieldNames()
     assert store.read("demand_snapshots").first().new_postings_today is None
     assert store.read("silver_postings").count() == 0
+
+
+def test_daily_refresh_rerun_changes_nothing(spark, data_root):
+    from hirelens.plans import daily
+    store = store_with(spark, data_root, ["job_pages", "bronze_postings", "silver_postings", *SNAPSHOT_TABLES], "odd")
+    day = dt.date(2026, 5, 1)
+    first = {r.stage: r.row_count for r in daily.daily_refresh(store, day).collect()}
+    gold_rows = store.read("skill_snapshots").filter(F.col("snapshot_date") == day)
+    gold_rows = gold_rows.collect()
+    second = {r.stage: r.row_count for r in daily.daily_refresh(store, day).collect()}
+    assert first["bronze"] > 0 and first["silver"] >= first["bronze"]
+    assert second["bronze"] == 0 and second["silver"] == 0
+    assert {k: v for k, v in second.items() if k not in ("bronze", "silver")} == {
+        k: v for k, v in first.items() if k not in ("bronze", "silver")}
+    again = store.read("skill_snapshots").filter(F.col("snapshot_date") == day).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, gold_rows))
