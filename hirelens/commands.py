@@ -241,8 +241,9 @@ def top_skills_from_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- jobs that write -------------------------------------------------------------------------------
 # Each works on a fresh store loaded from the given folder, so the stored input stays untouched.
 
-def _store(spark: SparkSession, tables_dir: str, names) -> TableStore:
-    return TableStore.scratch(spark).load(tables_dir, names)
+def _store(spark: SparkSession, tables_dir: str, names, read_only=()) -> TableStore:
+    """A scratch store holding copies of the tables a job writes; tables it only reads are attached."""
+    return TableStore.scratch(spark).load(tables_dir, names).attach_folder(tables_dir, read_only)
 
 
 DEFAULT_RUN_DATE = _dt.date(2026, 5, 1)
@@ -250,22 +251,22 @@ DEFAULT_TRANSFORMED_AT = _dt.datetime(2026, 5, 1, 6, 30, tzinfo=_dt.timezone.utc
 
 
 def ingest_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir, ["job_pages", "bronze_postings"])
+    store = _store(spark, tables_dir, ["bronze_postings"], read_only=["job_pages"])
     return ingest.ingest_pages(store, store.read("job_pages"))
 
 
 def transform_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir, ["bronze_postings", "silver_postings"])
+    store = _store(spark, tables_dir, ["silver_postings"], read_only=["bronze_postings"])
     return silver_job.transform_to_silver(store, DEFAULT_TRANSFORMED_AT)
 
 
 def transform_to_silver_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir, ["bronze_postings", "silver_postings", "model_replies"])
+    store = _store(spark, tables_dir, ["silver_postings"], read_only=["bronze_postings", "model_replies"])
     return silver_job.transform_to_silver(store, DEFAULT_TRANSFORMED_AT, use_model_replies=True)
 
 
 def build_gold_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir, ["silver_postings", "bronze_postings", *SNAPSHOT_TABLES])
+    store = _store(spark, tables_dir, SNAPSHOT_TABLES, read_only=["silver_postings", "bronze_postings"])
     return gold_job.build_gold_snapshot(store, gold.DEFAULT_SNAPSHOT_DATE, gold.DEFAULT_AGGREGATED_AT)
 
 
@@ -274,11 +275,11 @@ def gold_history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repairs.backfill_skills(_store(spark, tables_dir, ["silver_postings", "model_replies"]))
+    return repairs.backfill_skills(_store(spark, tables_dir, ["silver_postings"], read_only=["model_replies"]))
 
 
 def backfill_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repairs.backfill_roles(_store(spark, tables_dir, ["silver_postings", "model_replies"]))
+    return repairs.backfill_roles(_store(spark, tables_dir, ["silver_postings"], read_only=["model_replies"]))
 
 
 def reclean_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,7 +291,7 @@ def reclean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repairs.backfill_in_batches(_store(spark, tables_dir, ["silver_postings", "model_replies"]))
+    return repairs.backfill_in_batches(_store(spark, tables_dir, ["silver_postings"], read_only=["model_replies"]))
 
 
 def reclean_until_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,7 +299,7 @@ def reclean_until_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_new_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repairs.backfill_new_postings(_store(spark, tables_dir, ["demand_snapshots", "bronze_postings"]))
+    return repairs.backfill_new_postings(_store(spark, tables_dir, ["demand_snapshots"], read_only=["bronze_postings"]))
 
 
 def evolve_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,7 +308,7 @@ def evolve_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir, ["job_pages", "bronze_postings", "silver_postings", *SNAPSHOT_TABLES])
+    store = _store(spark, tables_dir, ["bronze_postings", "silver_postings", *SNAPSHOT_TABLES], read_only=["job_pages"])
     return daily.daily_refresh(store, DEFAULT_RUN_DATE)
 
 

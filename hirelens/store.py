@@ -41,6 +41,7 @@ class TableStore:
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
         self._schemas = dict(TABLES)
+        self._attached = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str = "store") -> "TableStore":
@@ -63,10 +64,22 @@ class TableStore:
         return None
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        return name in self._attached or self.spark.catalog.tableExists(f"{self.database}.{name}")
+
+    def attach(self, name: str, df: DataFrame) -> "TableStore":
+        """Serve reads of ``name`` from ``df`` without copying it; the store never writes it."""
+        self._attached[name] = df
+        return self
+
+    def attach_folder(self, tables_dir: str, names) -> "TableStore":
+        for name in names:
+            self.attach(name, read_table(self.spark, tables_dir, name))
+        return self
 
     def logical_schema(self, name: str) -> T.StructType:
         """Columns of the stored table as users see them (derived partition column hidden)."""
+        if name in self._attached:
+            return self._attached[name].schema
         if not self.exists(name):
             return self._schemas[name]
         hidden = DERIVED_PARTITIONS.get(name, (None,))[0]
@@ -85,6 +98,8 @@ class TableStore:
 
     def create(self, name: str, schema: T.StructType = None) -> None:
         """Create the table if it does not exist (repeatable)."""
+        if name in self._attached:
+            return
         schema = schema or self._schemas[name]
         part = self.partition_column(name)
         fields = [f for f in schema.fields if f.name != part]
@@ -106,6 +121,8 @@ class TableStore:
     # -- reads -----------------------------------------------------------------------------------
 
     def read(self, name: str) -> DataFrame:
+        if name in self._attached:
+            return self._attached[name]
         return self.spark.table(self.qualified(name)).select(*self.logical_schema(name).fieldNames())
 
     def read_partitions(self, name: str, days) -> DataFrame:
@@ -117,6 +134,8 @@ class TableStore:
     # -- writes ----------------------------------------------------------------------------------
 
     def _physical(self, name: str, df: DataFrame) -> DataFrame:
+        if name in self._attached:
+            raise ValueError(f"{name} is attached read-only to this store")
         if name in DERIVED_PARTITIONS:
             part, source = DERIVED_PARTITIONS[name]
             df = df.withColumn(part, utc_date(source))
