@@ -358,3 +358,7 @@ def role_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salary_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.salary_estimate(_tables(spark, tables_dir).silver_postings)
+
+
+# Reference SQL (DuckDB dialect) for the flagship: top 15 over the day's skill frequency from silver.
+TOP_SKILLS_FROM_SILVER_SQL = views.top_skills_sql(f"({gold.SKILL_FREQUENCY_SQL})", "category")

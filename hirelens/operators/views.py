@@ -143,20 +143,20 @@ def cross_industry_skills(skills: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) stating the same results, used by the tests.
 
-def _top_skills_sql(table: str, segment: str) -> str:
+def top_skills_sql(table: str, segment: str) -> str:
     return f"""
-WITH newest AS (SELECT country, {segment}, max(snapshot_date) AS snapshot_date FROM {table} GROUP BY ALL),
+WITH newest AS (SELECT country, {segment}, max(snapshot_date) AS snapshot_date FROM {table} AS s GROUP BY ALL),
 ranked AS (SELECT t.*, row_number() OVER (PARTITION BY t.country, t.{segment}
                  ORDER BY t.pct_of_postings DESC, t.skill ASC) AS rank
-           FROM {table} t JOIN newest USING (country, {segment}, snapshot_date))
+           FROM {table} AS t JOIN newest USING (country, {segment}, snapshot_date))
 SELECT country, {segment}, snapshot_date, CAST(rank AS INTEGER) AS rank, skill, pct_of_postings,
        skill_posting_count, total_postings
 FROM ranked WHERE rank <= 15
 """
 
 
-TOP_SKILLS_BY_CATEGORY_SQL = _top_skills_sql("skill_snapshots", "category")
-TOP_SKILLS_BY_ROLE_SQL = _top_skills_sql("role_skill_snapshots", "role_type")
+TOP_SKILLS_BY_CATEGORY_SQL = top_skills_sql("skill_snapshots", "category")
+TOP_SKILLS_BY_ROLE_SQL = top_skills_sql("role_skill_snapshots", "role_type")
 
 SAMPLE_QUALITY_SQL = f"""
 WITH top AS ({TOP_SKILLS_BY_ROLE_SQL})

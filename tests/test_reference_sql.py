@@ -58,6 +58,7 @@ REFERENCE_SQL = {
     "backfill_roles": silver.BACKFILL_ROLES_SQL,
     "reply_parse_rates": quality.REPLY_PARSE_RATES_SQL,
     "evolve_tables": evolution.EVOLVED_COLUMNS_SQL,
+    "top_skills_from_silver": commands.TOP_SKILLS_FROM_SILVER_SQL,
 }
 
 
