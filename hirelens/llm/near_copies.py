@@ -4,7 +4,7 @@ Comparing all pairs is out of the question, and so is comparing all pairs within
 a group of copies. The join is organised by a matrix of tokens (shingles) and groups:
 
 1. Texts with the same shingles are one set from here on.
-2. Two similar sets share at least one of their rarest shingles. Sets that do so
+2. Two similar sets share several of their rarest shingles. Sets that share one
    form a group around the member that shares most; each is compared with it.
 3. A member that is not linked to the centre may still be linked to another one.
    The group's matrix column, the union of its members' shingles, bounds how many
@@ -31,6 +31,7 @@ from hirelens.session import checkpoint_root
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
 FREQUENCY_SLOTS = 1 << 16  # shingles are ordered by how often their slot occurs: rare ones first
+MIN_SHARED = 4  # rare shingles that two similar sets have in common; chance seldom gives so many
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -71,7 +72,11 @@ def slot_frequencies(documents: DataFrame, words: int) -> np.ndarray:
 
 
 def profile(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` shingles, ``set_id``, and the ``rare`` ones of which two similar sets share one."""
+    """``doc_id``, ``n`` shingles, ``set_id``, and the ``rare`` ones, of which similar sets share ``MIN_SHARED``.
+
+    Similar sets have at least ``percent`` of the larger one in common, and what
+    is left out of ``rare`` can hold all but ``MIN_SHARED`` of these at most.
+    """
     frequencies = documents.sparkSession.sparkContext.broadcast(slot_frequencies(documents, words))
 
     def column(texts: pa.Array) -> pa.Array:
@@ -79,9 +84,10 @@ def profile(documents: DataFrame, words: int, percent: int) -> DataFrame:
         for shingles in _sets(texts, words):
             order = np.lexsort((shingles, frequencies.value[shingles >> np.uint64(48)]))
             size = len(shingles)
+            common = -(-percent * size // 100)
             sizes.append(size)
             ids.append(_set_id(shingles))
-            rare.append(shingles[order[:size - -(-percent * size // 100) + 1]].view(np.int64))
+            rare.append(shingles[order[:size - common + MIN_SHARED]].view(np.int64))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
             ["n", "set_id", "rare"],
@@ -93,6 +99,20 @@ def profile(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return documents.select("doc_id", described(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
+def with_common_tokens(tokens: DataFrame) -> DataFrame:
+    """Rows ``id``, ``token`` whose token others hold too, of ids with at least ``MIN_SHARED`` such tokens.
+
+    Every id that goes takes holders away from its tokens, so this is done three
+    times; what chance has brought together is mostly gone by then.
+    """
+    for _ in range(3):
+        holders = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+        tokens = tokens.select("id", "token").join(holders, "token").checkpoint()
+        likely = tokens.groupBy("id").agg(F.count("*").alias("common")).where(F.col("common") >= MIN_SHARED)
+        tokens = tokens.join(likely.select("id"), "id", "left_semi")
+    return tokens
+
+
 def shingles_of(words: int) -> Callable[[Column], Column]:
     return _batched(
         lambda texts: pa.array([one.view(np.int64) for one in _sets(texts, words)], pa.list_(pa.int64())),
@@ -124,9 +144,10 @@ def open_groups(checked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     unsettled = checked.groupBy("b").agg(F.count_if(~F.col("linked")).alias("apart"), F.count("*").alias("members"))
     unsettled = unsettled.where("apart > 0 AND members > 1").select("b")
     members = checked.join(unsettled, "b")
-    tokens = members.join(sets.select(F.col("id").alias("a"), "shingles"), "a").select("a", "b", "n_a", "linked", F.explode("shingles").alias("token"))
-    union = tokens.groupBy("b", "token").agg(F.count("*").alias("holders")).where("holders > 1")
-    bounds = tokens.where(~F.col("linked")).join(union, ["b", "token"]).groupBy("a", "b", "n_a").agg(F.count("*").alias("most"))
+    held = members.join(sets.select(F.col("id").alias("a"), "shingles"), "a")
+    union = held.select("b", F.explode("shingles").alias("token")).groupBy("b", "token").agg(F.count("*").alias("holders"))
+    asked = held.where(~F.col("linked")).select("a", "b", "n_a", F.explode("shingles").alias("token"))
+    bounds = asked.join(union.where("holders > 1"), ["b", "token"]).groupBy("a", "b", "n_a").agg(F.count("*").alias("most"))
     # A set of n shingles that shares at most m with another can only be similar to one of up to (100 + p) * m / p - n.
     reach = bounds.withColumn("largest", F.expr(f"least((100 + {percent}) * most div {percent} - n_a, 100 * n_a div {percent})"))
     reach = reach.withColumn("smallest", F.expr(f"({percent} * n_a + 99) div 100")).where("largest >= smallest")
@@ -165,19 +186,23 @@ def components(links: DataFrame) -> DataFrame:
 def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """For every document ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-    Sets are linked when their Jaccard similarity reaches ``percent``. A text with
+    Sets are linked when their Jaccard similarity reaches ``percent``, 80 or more. A text with
     fewer than ``words`` words is one shingle; null and empty texts have none and
     stand alone. A document without an id is compared but never stands for others.
     Intermediate results go to the session's checkpoint folder.
     """
+    if percent < 80:
+        raise ValueError("near copies are at least 80 % similar")
     checkpoint_root(documents.sparkSession)
     profiles = profile(documents.select("doc_id", "text"), words, percent).checkpoint()
-    sets = profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare")
+    sets = profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("id"))
+    # Up to three shingles, and not the same ones: never 80 % similar. One document stands for its set.
+    stands = F.col("doc_id") == F.col("id")
+    tokens = (
+        profiles.where(F.col("n") >= MIN_SHARED).join(sets, "set_id").where(stands).dropDuplicates(["id"])
+        .select("id", F.explode("rare").alias("token"))
     )
-    tokens = sets.select("id", F.explode("rare").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    members = tokens.join(shared, "token").checkpoint()
+    members = with_common_tokens(tokens).checkpoint()
     weight = members.groupBy("id").agg(F.sum("holders").alias("weight"))
     centres = members.join(weight, "id").groupBy("token").agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
     groups = members.join(centres, "token").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct().checkpoint()
