@@ -303,7 +303,7 @@ def backfill_new_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evolve_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir, ["silver_postings", "demand_snapshots"])
+    store = TableStore.scratch(spark).load_as_stored(tables_dir, ["silver_postings", "demand_snapshots"])
     return evolution.evolve_tables(store, {"silver_postings": SILVER_POSTINGS, "demand_snapshots": DEMAND_SNAPSHOTS})
 
 
@@ -316,7 +316,11 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The stored table file is the stream's source; checkpoints and sinks go to a fresh work folder.
 
 def _stream_of(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return streams.read_stream(spark, tables_dir, table, file_glob=f"{table}.parquet")
+    """The table's folder as a stream; a table kept as one file is picked out of the folder around it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{table}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return streams.read_stream(spark, path.toString(), table)
+    return streams.read_stream(spark, tables_dir, table, file_glob=path.getName())
 
 
 def stream_daily_new_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

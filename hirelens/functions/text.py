@@ -14,7 +14,6 @@ from hirelens.vocabulary import (
     SKILL_ALIASES,
     SKILLS,
     SYMBOL_END_SKILLS,
-    skill_spellings,
 )
 
 # A word character: Unicode letter, digit or underscore.
@@ -168,11 +167,12 @@ def _alias_map() -> Column:
     return F.create_map(*[F.lit(x) for kv in SKILL_ALIASES.items() for x in kv])
 
 
-def _spellings_map() -> Column:
-    items = []
-    for canonical, spellings in skill_spellings().items():
-        items += [F.lit(canonical), F.array(*[F.lit(s) for s in spellings])]
-    return F.create_map(*items)
+def _variants_map() -> Column:
+    """Lower-case canonical name to the alias keys that also ground it: "AWS" by "amazon web services"."""
+    table = F.map_entries(_alias_map())
+    names = F.array_distinct(F.transform(table, lambda e: F.lower(e["value"])))
+    keys_of = lambda name: F.transform(F.filter(table, lambda e: F.lower(e["value"]) == name), lambda e: e["key"])
+    return F.map_from_arrays(names, F.transform(names, keys_of))
 
 
 def canonical_skill(x: Column) -> Column:
@@ -199,13 +199,13 @@ def grounded(spelling: Column, text: Column) -> Column:
 
 def skill_candidates(skills, text: Column) -> Column:
     """Per element: its canonical form and whether it is kept by grounding."""
-    spellings = _spellings_map()
+    variants = _variants_map()
 
     def one(x):
         canon = canonical_skill(x)
         forms = F.array_union(
             F.array(F.lower(x), F.lower(canon)),
-            F.coalesce(F.try_element_at(spellings, F.lower(canon)), F.array().cast("array<string>")),
+            F.coalesce(F.try_element_at(variants, F.lower(canon)), F.array().cast("array<string>")),
         )
         keep = x.isNotNull() & (strip_space(x) != F.lit("")) & F.exists(forms, lambda s: grounded(s, text))
         return F.struct(canon.alias("canon"), F.coalesce(keep, F.lit(False)).alias("keep"))

@@ -63,7 +63,7 @@ def role_classifier_pipeline() -> Pipeline:
         StringIndexer(inputCol="role_type", outputCol="label", stringOrderType="alphabetAsc",
                       handleInvalid="keep"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=0.002,
                            elasticNetParam=0.0, family="multinomial"),
     ])

@@ -67,7 +67,7 @@ def _call(client, prompt: str, policy: CallPolicy, sleep):
                 return "quota", None
             sleep(limit.retry_after + policy.pad)
         except Exception as error:  # any other failure is this posting's error, not the run's
-            return "error", str(error)[:500]
+            return "error", str(error)
     return "quota", None
 
 

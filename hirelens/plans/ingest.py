@@ -14,6 +14,13 @@ def quarantine_rows(pages: DataFrame) -> DataFrame:
     return rejected.join(fetched, "page_id", "left")
 
 
+def new_quarantine_rows(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rejects that the quarantine lacks; a rejected page has no position, which counts as equal."""
+    rejected, held = quarantine_rows(pages).alias("r"), stored.alias("s")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("page_id", "position", "rule")]
+    return rejected.join(held, same, "left_anti")
+
+
 def new_bronze_rows(pages: DataFrame, bronze: DataFrame) -> DataFrame:
     """First valid occurrence of each id in the pages, minus ids bronze already holds."""
     first = P.dedupe_first_wins(pages)
@@ -29,7 +36,7 @@ def ingest_pages(store: TableStore, pages: DataFrame) -> DataFrame:
     """
     for name in ("bronze_postings", "ingest_quarantine"):
         store.create(name)
-    store.append("ingest_quarantine", quarantine_rows(pages))
+    store.append("ingest_quarantine", materialize(new_quarantine_rows(pages, store.read("ingest_quarantine"))))
     rows = materialize(new_bronze_rows(pages, store.read("bronze_postings")))
     store.append("bronze_postings", rows)
     return rows

@@ -66,9 +66,10 @@ def reclean_skills(store: TableStore) -> DataFrame:
 def backfill_in_batches(store: TableStore, budget: int = 1000) -> DataFrame:
     """Run the skills backfill in bounded runs until a run finds nothing left to try.
 
-    Each run takes at most ``budget`` untried rows (lowest job_id first),
-    writes silver, then records the tried ids in ``backfill_progress``; a
-    stopped sequence resumes from that table. Returns the final values of
+    Each run takes at most ``budget`` untried rows (lowest job_id first). It
+    records them in ``backfill_progress``, writes silver, then records their
+    outcome; a stopped sequence resumes from that table and tries rows without
+    an outcome again. Returns the final values of
     every row that was pending when the sequence started (or resumed).
     """
     store.create("backfill_progress")
@@ -78,12 +79,14 @@ def backfill_in_batches(store: TableStore, budget: int = 1000) -> DataFrame:
     run = (progress.agg(F.max("run")).collect()[0][0] or 0) + 1
     while True:
         silver = store.read("silver_postings")
-        tried = store.read("backfill_progress").select("job_id")
+        tried = store.read("backfill_progress").filter(F.col("updated").isNotNull()).select("job_id")
         batch = (silver.filter(F.col("skills_source").isNull()).join(tried, "job_id", "left_anti")
                  .orderBy("job_id").limit(budget))
         batch = materialize(batch)
         if batch.count() == 0:
             break
+        planned = batch.select("job_id", F.lit(run).alias("run"), F.lit(None).cast("boolean").alias("updated"))
+        store.append("backfill_progress", planned)
         result = materialize(Rp.skills_backfill(batch, store.read("model_replies")))
         update_silver(store, result.filter("updated"), ["skills", "skills_source"])
         store.append("backfill_progress", result.select("job_id", F.lit(run).alias("run"), "updated"))
@@ -92,21 +95,15 @@ def backfill_in_batches(store: TableStore, budget: int = 1000) -> DataFrame:
     return final.select("job_id", "skills", "skills_source")
 
 
-def reclean_until_stable(store: TableStore, max_passes: int = 100) -> DataFrame:
-    """Repeat re-cleaning until a pass changes nothing; count the passes that changed each row.
+def reclean_until_stable(store: TableStore) -> DataFrame:
+    """Repeat re-cleaning until a pass changes nothing; count the passes of this run that changed each row.
 
-    Cleaning is idempotent, so the second pass normally changes nothing;
-    ``max_passes`` only guards against a rule change that would oscillate.
+    Cleaning a cleaned list changes nothing, so this ends with the second pass.
     """
-    store.create("reclean_passes")
-    for number in range(1, max_passes + 1):
-        changes = reclean_skills(store)
-        if changes.count() == 0:
-            break
-        store.append("reclean_passes", changes.select("job_id", F.lit(number).alias("pass_number")))
-    else:
-        raise RuntimeError(f"skills still changing after {max_passes} re-cleaning passes")
-    passes = store.read("reclean_passes").groupBy("job_id").agg(F.count(F.lit(1)).cast("int").alias("passes"))
+    changed = store.read("silver_postings").select("job_id").limit(0)
+    while not (changes := reclean_skills(store)).isEmpty():
+        changed = changed.union(changes.select("job_id"))
+    passes = changed.groupBy("job_id").agg(F.count(F.lit(1)).cast("int").alias("passes"))
     return (store.read("silver_postings").join(passes, "job_id", "left")
             .select("job_id", "skills", F.coalesce(F.col("passes"), F.lit(0)).alias("passes")))
 

@@ -155,13 +155,7 @@ BACKFILL_PROGRESS = _struct(
 )
 
 # Rows changed by each re-cleaning pass.
-RECLEAN_PASSES = _struct(
-    ("job_id", _S),
-    ("pass_number", _I),
-)
-
 TABLES.update({
     "ingest_quarantine": INGEST_QUARANTINE,
     "backfill_progress": BACKFILL_PROGRESS,
-    "reclean_passes": RECLEAN_PASSES,
 })

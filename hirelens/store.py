@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from hirelens.functions.dates import utc_date
 from hirelens.schemas import SNAPSHOT_TABLES, TABLES
 from hirelens.session import checkpoint_root, work_path
-from hirelens.sources.tables import read_table
+from hirelens.sources.tables import read_table, table_path
 
 # Derived partition column per table; snapshot tables use their own date column.
 DERIVED_PARTITIONS = {
@@ -111,6 +111,14 @@ class TableStore:
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({', '.join(cols)}) USING parquet "
             f"{partitioned} LOCATION '{self.location(name)}'")
 
+    def load_as_stored(self, tables_dir: str, names) -> "TableStore":
+        """As :meth:`load`, but with the columns that the files have, declared or not."""
+        for name in names:
+            rows = self.spark.read.parquet(table_path(tables_dir, name))
+            self.create(name, rows.schema)
+            self.append(name, rows)
+        return self
+
     def load(self, tables_dir: str, names) -> "TableStore":
         """Create tables and fill them from the stored tables of ``tables_dir``."""
         for name in names:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from hirelens.functions.dates import utc_date
 from hirelens.operators import silver as S
-from hirelens.plans.ingest import new_bronze_rows, quarantine_rows
+from hirelens.plans.ingest import new_bronze_rows, new_quarantine_rows
 from hirelens.schemas import TABLES
 from hirelens.store import TableStore, materialize
 
@@ -32,10 +32,12 @@ SKILL_COUNTS = T.StructType([
 ])
 
 
-def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 1,
+def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = None,
                 file_glob: str = None) -> DataFrame:
     """Stream the Parquet files of ``source_dir`` (optionally only those matching ``file_glob``)."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(TABLES[table])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source_dir)
@@ -113,9 +115,7 @@ def run_ingest_pages(stream: DataFrame, store: TableStore, checkpoint: str) -> N
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         pages = materialize(batch)
-        rejected = quarantine_rows(pages)
-        already = store.read("ingest_quarantine").select("page_id", "position", "rule")
-        store.append("ingest_quarantine", rejected.join(already, ["page_id", "position", "rule"], "left_anti"))
+        store.append("ingest_quarantine", materialize(new_quarantine_rows(pages, store.read("ingest_quarantine"))))
         store.append("bronze_postings", materialize(new_bronze_rows(pages, store.read("bronze_postings"))))
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)

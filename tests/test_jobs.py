@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +26,10 @@ def test_ingest_is_idempotent_and_keeps_first_segment(spark, data_root):
     assert bronze.count() == before + added
     assert bronze.select("job_id").distinct().count() == bronze.count()
     assert ingest.ingest_pages(store, store.read("job_pages")).count() == 0
-    assert store.read("ingest_quarantine").filter(F.col("severity") != "reject").count() == 0
+    quarantine = store.read("ingest_quarantine")
+    assert quarantine.filter(F.col("severity") != "reject").count() == 0
+    assert quarantine.filter(F.col("position").isNull()).count() > 0
+    assert quarantine.count() == quarantine.select("page_id", "position", "rule").distinct().count()
 
 
 def test_silver_job_appends_once(spark, data_root):
@@ -153,6 +157,37 @@ def test_evolution_adds_columns_and_is_repeatable(spark):
     assert store.read("silver_postings").count() == 0
 
 
+def test_evolution_keeps_unknown_columns_and_appends_missing_ones(spark, data_root, tmp_path):
+    stored = spark.read.parquet(f"{data_root}/sf0.001/silver_postings.parquet")
+    stored.drop("role_type").withColumn("note", F.lit("kept")).write.parquet(str(tmp_path / "silver_postings.parquet"))
+    store = TableStore.scratch(spark, "test").load_as_stored(str(tmp_path), ["silver_postings"])
+    columns = [r.column_name for r in evolution.evolve_tables(store, {"silver_postings": SILVER_POSTINGS}).collect()]
+    assert columns[-2:] == ["note", "role_type"]
+    assert store.read("silver_postings").filter("note = 'kept' AND role_type IS NULL").count() == stored.count()
+
+
+def test_second_recleaning_run_reports_no_passes(spark, data_root):
+    store = store_with(spark, data_root, ["silver_postings"], "sf0.001")
+    assert repairs.reclean_until_stable(store).filter("passes > 0").count() > 0
+    assert repairs.reclean_until_stable(store).filter("passes > 0").count() == 0
+
+
+def test_stopped_backfill_resumes_with_every_row(spark, data_root, monkeypatch):
+    store = store_with(spark, data_root, ["silver_postings", "model_replies"], "sf0.001")
+    pending = store.read("silver_postings").filter("skills_source IS NULL").count()
+    update = repairs.update_silver
+
+    def update_and_stop(*args):
+        update(*args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(repairs, "update_silver", update_and_stop)
+    with pytest.raises(KeyboardInterrupt):
+        repairs.backfill_in_batches(store, budget=20)
+    monkeypatch.setattr(repairs, "update_silver", update)
+    assert repairs.backfill_in_batches(store, budget=1000).count() == pending > 20
+
+
 def test_daily_refresh_rerun_changes_nothing(spark, data_root):
     from hirelens.plans import daily
     store = store_with(spark, data_root, ["job_pages", "bronze_postings", "silver_postings", *SNAPSHOT_TABLES], "odd")

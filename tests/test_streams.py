@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from hirelens import commands
 from hirelens.operators import gold, silver
 from hirelens.schemas import BRONZE_POSTINGS, SILVER_POSTINGS
 from hirelens.session import work_path
@@ -33,6 +34,26 @@ def test_daily_counts_survive_restart(spark, data_root, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_streams_read_a_table_kept_as_a_folder(spark, data_root, tmp_path):
+    folder = tmp_path / "bronze_postings.parquet"
+    folder.mkdir()
+    split_into_files(f"{data_root}/sf0.001/bronze_postings.parquet", str(folder), 3)
+    want = commands.daily_new_postings(spark, f"{data_root}/sf0.001")
+    for tables in (str(tmp_path), f"{data_root}/sf0.001"):
+        got = commands.stream_daily_new_postings(spark, tables)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_page_stream_replays_nothing(spark, data_root):
+    store = TableStore.scratch(spark, "test").load(f"{data_root}/odd", ["bronze_postings"])
+    sizes = []
+    for run in range(2):
+        pages = streams.read_stream(spark, f"{data_root}/odd", "job_pages", file_glob="job_pages.parquet")
+        streams.run_ingest_pages(pages, store, f"{store.root}/_ckpt{run}")
+        sizes.append([store.read(name).count() for name in ("bronze_postings", "ingest_quarantine")])
+    assert sizes[0] == sizes[1]
+
+
 def test_skill_counts_stream_equals_snapshot(spark, data_root, tmp_path):
     land = tmp_path / "silver"
     land.mkdir()

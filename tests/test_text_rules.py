@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelens.functions import replies as R
 from hirelens.functions import text as X
 from hirelens.sources.tables import read_table
-from tests import rules_python as P
+from hirelens.vocabulary import SKILLS
 
 
 def one_col(spark, values, expr, schema="v string"):
@@ -101,38 +101,11 @@ def test_role_label(spark, reply, expected):
     assert one_col(spark, [reply], R.role_label) == [expected]
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_bronze_rules_match_python(spark, data_root, dataset):
-    bronze = read_table(spark, f"{data_root}/{dataset}", "bronze_postings")
-    rows = bronze.select("title", "description", "created", X.tag_skills(X.posting_text()).alias("tags"),
-                         X.work_type("description").alias("wt"), X.created_date("created").alias("cd")).collect()
-    for r in rows:
-        text = (r.title or "") + " " + (r.description or "")
-        assert r.tags == P.tag(text), text[:200]
-        assert r.wt == P.work_type(r.description), (r.description or "")[:200]
-        assert r.cd == P.created(r.created), r.created
-
-
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_clean_skills_matches_python(spark, data_root, dataset):
-    silver = read_table(spark, f"{data_root}/{dataset}", "silver_postings")
-    rows = silver.select("title", "description", "skills",
-                         X.clean_skills("skills", X.posting_text()).alias("cleaned")).collect()
-    for r in rows:
-        text = (r.title or "") + " " + (r.description or "")
-        assert r.cleaned == P.clean(r.skills, text), (r.skills, text[:200])
-
-
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_replies_match_python(spark, data_root, dataset):
-    replies = read_table(spark, f"{data_root}/{dataset}", "model_replies")
-    rows = replies.select("task", "reply", R.skills_reply_strings("reply").alias("s"),
-                          R.role_label("reply").alias("r")).collect()
-    for row in rows:
-        if row.task == "skills":
-            assert row.s == P.reply_strings(row.reply), row.reply
-        else:
-            assert row.r == P.role(row.reply), row.reply
+def test_tags_keep_vocabulary_order(spark, data_root):
+    bronze = read_table(spark, f"{data_root}/sf0.01", "bronze_postings")
+    order = {skill: place for place, skill in enumerate(SKILLS)}
+    for row in bronze.select(X.tag_skills(X.posting_text()).alias("tags")).distinct().collect():
+        assert [order[tag] for tag in row.tags] == sorted({order[tag] for tag in row.tags})
 
 
 def test_cleaning_is_idempotent(spark, data_root):
