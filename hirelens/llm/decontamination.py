@@ -71,14 +71,11 @@ def edit_distance(passage: list[int], text: list[int], most: int) -> int:
     row = list(range(len(text) + 1))
     for done, word in enumerate(passage, 1):
         diagonal, row[0] = row[0], done
-        for at in range(max(1, done - most), min(len(text), done + most) + 1):
-            here = min(diagonal + (text[at - 1] != word), row[at] + 1, row[at - 1] + 1)
-            diagonal, row[at] = row[at], here
-        if done + most < len(text):
-            row[done + most + 1] = most + 1
-        if done - most >= 1:
-            row[done - most - 1] = most + 1
-    return min(min(row), most + 1)
+        for at, other in enumerate(text, 1):
+            diagonal, row[at] = row[at], min(diagonal + (other != word), row[at] + 1, row[at - 1] + 1)
+        if min(row) > most:
+            return most + 1
+    return min(row)
 
 
 def prepare(items: list[tuple[int, str]]) -> Benchmark:
