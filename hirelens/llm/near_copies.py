@@ -126,13 +126,21 @@ def similar(shared: str, first: str, second: str, percent: int) -> Column:
 
 def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of sets with ``linked``, from their shingles."""
-    first = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("of_a"))
-    second = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("of_b"))
-    return (
-        pairs.select("a", "b").join(first, "a").join(second, "b")
+    sized = (
+        pairs.select("a", "b")
+        .join(sets.select(F.col("id").alias("a"), F.col("n").alias("n_a")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("n").alias("n_b")), "b")
+    )
+    # Only sets of similar size can be similar; the others' shingles need not travel.
+    near = sized.where(similar("least(n_a, n_b)", "n_a", "n_b", percent))
+    linked = (
+        near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
         .withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
-        .select("a", "b", "n_a", similar("shared", "n_a", "n_b", percent).alias("linked"))
+        .where(similar("shared", "n_a", "n_b", percent))
+        .select("a", "b", F.lit(True).alias("linked"))
     )
+    return sized.join(linked, ["a", "b"], "left").select("a", "b", "n_a", F.coalesce("linked", F.lit(False)).alias("linked"))
 
 
 def open_groups(checked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -142,7 +150,7 @@ def open_groups(checked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     whether it is linked to ``b``.
     """
     unsettled = checked.groupBy("b").agg(F.count_if(~F.col("linked")).alias("apart"), F.count("*").alias("members"))
-    unsettled = unsettled.where("apart > 0 AND members > 1").select("b")
+    unsettled = unsettled.where("apart > 0 AND members > 2").select("b")  # the centre is a member too
     members = checked.join(unsettled, "b")
     held = members.join(sets.select(F.col("id").alias("a"), "shingles"), "a")
     union = held.select("b", F.explode("shingles").alias("token")).groupBy("b", "token").agg(F.count("*").alias("holders"))
@@ -196,10 +204,10 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     checkpoint_root(documents.sparkSession)
     profiles = profile(documents.select("doc_id", "text"), words, percent).checkpoint()
     sets = profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("id"))
-    # Up to three shingles, and not the same ones: never 80 % similar. One document stands for its set.
-    stands = F.col("doc_id") == F.col("id")
+    # Up to three shingles, and not the same ones: never 80 % similar.
+    large = profiles.where(F.col("n") >= MIN_SHARED).where("doc_id IS NOT NULL")
     tokens = (
-        profiles.where(F.col("n") >= MIN_SHARED).join(sets, "set_id").where(stands).dropDuplicates(["id"])
+        large.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("rare").alias("rare"))
         .select("id", F.explode("rare").alias("token"))
     )
     members = with_common_tokens(tokens).checkpoint()
@@ -214,7 +222,7 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         .checkpoint()
     )
     checked = compared(groups, shingled, percent).checkpoint()
-    opened = compared(open_groups(checked, shingled, percent), shingled, percent)
+    opened = compared(open_groups(checked, shingled, percent).checkpoint(), shingled, percent)
     links = checked.where("linked").union(opened.where("linked")).select("a", "b")
     roots = components(links)
     return (
