@@ -159,8 +159,8 @@ def ingest_lag_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.ingest_lag_histogram(_tables(spark, tables_dir).bronze_postings)
 
 
-def repost_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.repost_detection(_tables(spark, tables_dir).bronze_postings)
+def repost_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.repost_members(_tables(spark, tables_dir).bronze_postings)
 
 
 def salary_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,8 +351,8 @@ def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- similarity and learned models ------------------------------------------------------------
 
-def near_duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return similarity.near_duplicate_postings(_tables(spark, tables_dir).bronze_postings)
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.near_duplicate_groups(_tables(spark, tables_dir).bronze_postings)
 
 
 def role_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,21 +75,18 @@ def ingest_lag_histogram(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("country", "category", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("postings"))
 
 
-def repost_detection(bronze: DataFrame) -> DataFrame:
-    """Groups of postings sharing normalised title, company and location."""
-    norm = bronze.select(
-        "job_id", "ingested_at",
-        X.normalize_spaces("title").alias("title_norm"),
-        X.normalize_spaces("company").alias("company_norm"),
-        X.normalize_spaces("location").alias("location_norm"),
-    ).filter((F.col("title_norm") != "") & (F.col("company_norm") != "") & (F.col("location_norm") != ""))
-    groups = norm.groupBy("title_norm", "company_norm", "location_norm").agg(
+def repost_members(bronze: DataFrame) -> DataFrame:
+    """Postings that share normalised title, company and location with others: one row each, with the group's size."""
+    keys = ["title_norm", "company_norm", "location_norm"]
+    norm = bronze.select("job_id", "ingested_at", *[X.normalize_spaces(k.removesuffix("_norm")).alias(k) for k in keys])
+    norm = norm.filter(" AND ".join(f"{k} != ''" for k in keys))
+    groups = norm.groupBy(keys).agg(
         F.count(F.lit(1)).alias("postings"),
-        F.sort_array(F.collect_list("job_id")).alias("job_ids"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
-    )
-    return groups.filter(F.col("postings") >= 2)
+    ).filter(F.col("postings") >= 2)
+    return norm.drop("ingested_at").join(groups, keys).select(
+        "job_id", *keys, "postings", "first_ingested_at", "last_ingested_at")
 
 
 def salary_anomalies(bronze: DataFrame) -> DataFrame:
@@ -245,16 +242,17 @@ FROM bronze_postings GROUP BY ALL
 
 _NORM = "regexp_replace(regexp_replace(lower({c}), '{s}+', ' ', 'g'), '^ +| +$', '', 'g')"
 
-REPOST_DETECTION_SQL = f"""
+REPOST_MEMBERS_SQL = f"""
 WITH n AS (SELECT job_id, ingested_at,
                   {_NORM.format(c='title', s=X.SQL_SPACE)} AS title_norm,
                   {_NORM.format(c='company', s=X.SQL_SPACE)} AS company_norm,
                   {_NORM.format(c='location', s=X.SQL_SPACE)} AS location_norm
            FROM bronze_postings)
-SELECT title_norm, company_norm, location_norm, CAST(count(*) AS BIGINT) AS postings,
-       list_sort(list(job_id)) AS job_ids, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+SELECT job_id, title_norm, company_norm, location_norm, CAST(count(*) OVER g AS BIGINT) AS postings,
+       min(ingested_at) OVER g AS first_ingested_at, max(ingested_at) OVER g AS last_ingested_at
 FROM n WHERE title_norm <> '' AND company_norm <> '' AND location_norm <> ''
-GROUP BY ALL HAVING count(*) >= 2
+WINDOW g AS (PARTITION BY title_norm, company_norm, location_norm)
+QUALIFY count(*) OVER g >= 2
 """
 
 SALARY_ANOMALIES_SQL = """

@@ -1,5 +1,6 @@
 """Approximate and learned queries against exact answers and held-out rows."""
 
+import collections
 import itertools
 import re
 
@@ -56,12 +57,22 @@ def test_near_duplicates_against_all_pairs(spark, data_root, dataset):
         j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         if j >= 0.7:
             truth[(a, b)] = j
-    got = {(r.job_id_a, r.job_id_b): r.similarity for r in similarity.near_duplicate_postings(bronze).collect()}
-    for pair, sim in got.items():
-        assert pair[0] < pair[1]
-        assert pair in truth and abs(truth[pair] - sim) <= 0.1
-    strong = [p for p, j in truth.items() if j >= 0.9]
-    assert sum(p in got for p in strong) >= 0.95 * len(strong)
+    got = {r.job_id: r for r in similarity.near_duplicate_groups(bronze).collect()}
+    assert set(got) == set(sets)
+    for job, row in got.items():
+        assert got[row.group_id].group_id == row.group_id
+        exact = 1.0 if job == row.group_id else truth[tuple(sorted((job, row.group_id)))]
+        assert abs(exact - row.similarity) <= 0.1
+    sizes = collections.Counter(row.group_id for row in got.values())
+    strong = {job for pair, j in truth.items() if j >= 0.9 for job in pair}
+    assert sum(sizes[got[job].group_id] > 1 for job in strong) >= 0.95 * len(strong)
+
+
+def test_an_advert_copied_thousands_of_times_is_one_group(spark):
+    text = "made up advert for a person who tests large groups of copies"
+    copies = spark.range(3000).select(F.col("id").cast("string").alias("job_id"), F.lit(text).alias("description"))
+    rows = similarity.near_duplicate_groups(copies)
+    assert rows.count() == 3000 and rows.select("group_id").distinct().count() == 1
 
 
 def test_role_classifier_beats_majority_on_held_out_rows(spark, data_root):

@@ -34,7 +34,7 @@ REFERENCE_SQL = {
     "top_hiring_companies": analytics.TOP_HIRING_COMPANIES_SQL,
     "location_demand": analytics.LOCATION_DEMAND_SQL,
     "ingest_lag_histogram": analytics.INGEST_LAG_HISTOGRAM_SQL,
-    "repost_detection": analytics.REPOST_DETECTION_SQL,
+    "repost_members": analytics.REPOST_MEMBERS_SQL,
     "salary_anomalies": analytics.SALARY_ANOMALIES_SQL,
     "weekly_skill_trend": analytics.WEEKLY_SKILL_TREND_SQL,
     "salary_by_skill": analytics.SALARY_BY_SKILL_SQL,
