@@ -27,14 +27,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory). Only when neither is set, as in local development and tests,
-    a fresh local folder is created and registered.
+    directory). Where neither is set, a local session gets a fresh local folder;
+    on a cluster that is an error, as executors could not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="hirelens-ckpt-")
     sc.setCheckpointDir(configured)
@@ -45,6 +47,6 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder for one run's tables, stream checkpoints or staging data."""
     root = checkpoint_root(spark)
     path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
+    if spark.sparkContext.master.startswith("local") and ("://" not in path or path.startswith("file:")):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
