@@ -3,6 +3,8 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +52,18 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     if spark.sparkContext.master.startswith("local") and ("://" not in path or path.startswith("file:")):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+@contextmanager
+def shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark deletes an action's shuffle files when it ends, not when memory happens to be collected.
+
+    For jobs of many steps that store each step's result; a lost result is computed again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
