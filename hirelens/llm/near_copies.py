@@ -5,7 +5,8 @@ a group of copies. The join is organised by a matrix of tokens (shingles) and gr
 
 1. Texts with the same shingles are one set from here on.
 2. Two similar sets share several of their rarest shingles. Sets that share one
-   form a group around the member that shares most; each is compared with it.
+   form a group around the member that shares most. Those that have too few in
+   common with the rest of the group leave it; the others are compared with the centre.
 3. A member that is not linked to the centre may still be linked to another one.
    The group's matrix column, the union of its members' shingles, bounds how many
    a member can share with any of them, and so the sizes of the sets that it can
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens.llm.words import mix, shingle_set, slices, word_hashes
-from hirelens.session import checkpoint_root
+from hirelens.session import checkpoint_root, shuffles_freed_early
 
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
@@ -113,6 +114,16 @@ def with_common_tokens(tokens: DataFrame) -> DataFrame:
     return tokens
 
 
+def with_company(groups: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows ``a``, ``b`` of ``groups`` whose ``a`` has ``MIN_SHARED`` rare tokens that others in the group around ``b`` hold.
+
+    Two linked sets share that many, and every group that has both of them sees it.
+    """
+    held = groups.join(members.select(F.col("id").alias("a"), "token"), "a")
+    column = held.groupBy("b", "token").agg(F.count("*").alias("holders")).where("holders > 1").select("b", "token")
+    return held.join(column, ["b", "token"]).groupBy("a", "b").agg(F.count("*").alias("common")).where(F.col("common") >= MIN_SHARED).select("a", "b")
+
+
 def shingles_of(words: int) -> Callable[[Column], Column]:
     return _batched(
         lambda texts: pa.array([one.view(np.int64) for one in _sets(texts, words)], pa.list_(pa.int64())),
@@ -149,8 +160,8 @@ def open_groups(checked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ``checked`` has every member ``a`` of the group around ``b`` with its size and
     whether it is linked to ``b``.
     """
-    unsettled = checked.groupBy("b").agg(F.count_if(~F.col("linked")).alias("apart"), F.count("*").alias("members"))
-    unsettled = unsettled.where("apart > 0 AND members > 2").select("b")  # the centre is a member too
+    unsettled = checked.groupBy("b").agg(F.count_if(~F.col("linked")).alias("apart"), F.count_if(F.col("a") != F.col("b")).alias("others"))
+    unsettled = unsettled.where("apart > 0 AND others > 1").select("b")
     members = checked.join(unsettled, "b")
     held = members.join(sets.select(F.col("id").alias("a"), "shingles"), "a")
     union = held.select("b", F.explode("shingles").alias("token")).groupBy("b", "token").agg(F.count("*").alias("holders"))
@@ -202,34 +213,36 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     if percent < 80:
         raise ValueError("near copies are at least 80 % similar")
     checkpoint_root(documents.sparkSession)
-    profiles = profile(documents.select("doc_id", "text"), words, percent).checkpoint()
-    sets = profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("id"))
-    # Up to three shingles, and not the same ones: never 80 % similar.
-    large = profiles.where(F.col("n") >= MIN_SHARED).where("doc_id IS NOT NULL")
-    tokens = (
-        large.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("rare").alias("rare"))
-        .select("id", F.explode("rare").alias("token"))
-    )
-    members = with_common_tokens(tokens).checkpoint()
-    weight = members.groupBy("id").agg(F.sum("holders").alias("weight"))
-    centres = members.join(weight, "id").groupBy("token").agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
-    groups = members.join(centres, "token").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct().checkpoint()
-    needed = groups.select(F.col("a").alias("doc_id")).distinct()
-    shingled = (
-        documents.select("doc_id", "text").join(needed, "doc_id")
-        .select(F.col("doc_id").alias("id"), shingles_of(words)(F.col("text")).alias("shingles"))
-        .withColumn("n", F.size("shingles").cast("long"))
-        .checkpoint()
-    )
-    checked = compared(groups, shingled, percent).checkpoint()
-    opened = compared(open_groups(checked, shingled, percent).checkpoint(), shingled, percent)
-    links = checked.where("linked").union(opened.where("linked")).select("a", "b")
-    roots = components(links)
-    return (
-        profiles.join(sets.select("set_id", "id"), "set_id", "left")
-        .join(roots, "id", "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "id", "doc_id").alias("component_id"))
-    )
+    with shuffles_freed_early(documents.sparkSession):
+        profiles = profile(documents.select("doc_id", "text"), words, percent).checkpoint()
+        sets = profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("id"))
+        # Up to three shingles, and not the same ones: never 80 % similar.
+        large = profiles.where(F.col("n") >= MIN_SHARED).where("doc_id IS NOT NULL")
+        tokens = (
+            large.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("rare").alias("rare"))
+            .select("id", F.explode("rare").alias("token"))
+        )
+        members = with_common_tokens(tokens).checkpoint()
+        weight = members.groupBy("id").agg(F.sum("holders").alias("weight"))
+        centres = members.join(weight, "id").groupBy("token").agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
+        groups = members.join(centres, "token").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct().checkpoint()
+        groups = with_company(groups, members).checkpoint()
+        needed = groups.select("a").union(groups.select("b")).distinct().withColumnRenamed("a", "doc_id")
+        shingled = (
+            documents.select("doc_id", "text").join(needed, "doc_id")
+            .select(F.col("doc_id").alias("id"), shingles_of(words)(F.col("text")).alias("shingles"))
+            .withColumn("n", F.size("shingles").cast("long"))
+            .checkpoint()
+        )
+        checked = compared(groups, shingled, percent).checkpoint()
+        opened = compared(open_groups(checked, shingled, percent).checkpoint(), shingled, percent)
+        links = checked.where("linked").union(opened.where("linked")).select("a", "b")
+        roots = components(links)
+        return (
+            profiles.join(sets.select("set_id", "id"), "set_id", "left")
+            .join(roots, "id", "left")
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "id", "doc_id").alias("component_id"))
+        )
 
 
 def near_copy_report(spark: SparkSession, tables: str) -> DataFrame:
