@@ -5,7 +5,7 @@ space is fixed and nothing is collected to the driver; training runs as
 distributed L-BFGS passes over the cached training rows.
 """
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
@@ -58,10 +58,18 @@ def holdout_flag(key: str = "job_id", fraction_in_five: int = 1) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(5)) < fraction_in_five
 
 
+def _fitted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """The fitted pipeline; training rows are cached only while it is fitted."""
+    rows = rows.cache()
+    try:
+        return pipeline.fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def role_classifier_pipeline() -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol="role_type", outputCol="label", stringOrderType="alphabetAsc",
-                      handleInvalid="keep"),
+        StringIndexer(inputCol="role_type", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=0.002,
@@ -72,14 +80,14 @@ def role_classifier_pipeline() -> Pipeline:
 def train_role_classifier(labelled: DataFrame):
     """Fit the role model on silver rows that carry a label."""
     rows = posting_features(labelled.filter(F.col("role_type").isin(ROLE_TYPES))).select("tokens", "role_type")
-    return role_classifier_pipeline().fit(rows.cache())
+    return _fitted(role_classifier_pipeline(), rows)
 
 
 def predict_roles(model, postings: DataFrame) -> DataFrame:
     """job_id and one of the 16 labels for each posting."""
-    labels = model.stages[0].labelsArray[0]
-    scored = model.transform(posting_features(postings).withColumn("role_type", F.lit(None).cast("string")))
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=list(labels))
+    indexer, *scorers = model.stages  # postings to predict have no label to index
+    scored = PipelineModel(scorers).transform(posting_features(postings))
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=list(indexer.labels))
     return to_label.transform(scored).select("job_id", F.col("predicted_role").alias("role_type"))
 
 
@@ -111,7 +119,7 @@ def salary_pipeline() -> Pipeline:
 def train_salary_model(training: DataFrame):
     rows = title_features(training).withColumn(
         "log_midpoint", F.log(F.col("midpoint")))
-    return salary_pipeline().fit(rows.select("tokens", "log_midpoint").cache())
+    return _fitted(salary_pipeline(), rows.select("tokens", "log_midpoint"))
 
 
 def predict_salaries(model, postings: DataFrame) -> DataFrame:
