@@ -75,6 +75,19 @@ def test_an_advert_copied_thousands_of_times_is_one_group(spark):
     assert rows.count() == 3000 and rows.select("group_id").distinct().count() == 1
 
 
+def test_copies_are_found_among_thousands_of_looser_ones(spark):
+    """Made-up adverts from one template, 0.75 similar to each other, each with a copy at 0.9."""
+    rows = []
+    for advert in range(3000):
+        words = [f"t{n}" for n in range(172)] + [f"own{advert}x{n}" for n in range(28)]
+        copy = words[:190] + [f"new{advert}x{n}" for n in range(10)]
+        rows += [(f"{advert}a", " ".join(words)), (f"{advert}b", " ".join(copy))]
+    found = similarity.near_duplicate_groups(spark.createDataFrame(rows, "job_id string, description string")).collect()
+    sizes = collections.Counter(row.group_id for row in found)
+    assert len(found) == len(rows) and min(row.similarity for row in found) >= 0.7
+    assert sum(sizes[row.group_id] > 1 for row in found) >= 0.95 * len(rows)
+
+
 def test_role_classifier_beats_majority_on_held_out_rows(spark, data_root):
     silver = read_table(spark, f"{data_root}/sf0.01", "silver_postings")
     labelled = silver.filter(F.col("role_type").isNotNull()).withColumn("held", learn.holdout_flag())
