@@ -29,8 +29,11 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{32,}+")
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]*+)-----END \1-----")
+_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+=*+")
+_KEY_START = re.compile(r"(?<![A-Za-z0-9])(?:M[A-P]|AAAA[BCE]|b3BlbnNza|30[0-9a-fA-F]|000000|6[fF]70656[eE])")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+_.-])ey[A-Za-z0-9+/_-]++=*+\.[A-Za-z0-9+/_-]++=*+\.[A-Za-z0-9+/_-]++=*+(?!\.[A-Za-z0-9+/_=-])")
+_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\[nr/])*+)-----END \1-----")
+_LINE_BREAKS = re.compile(r"\\[nr]|[\s\\]")  # as they are, or written out as in JSON
 _INTEGER, _OCTETS, _OBJECT, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 
@@ -123,17 +126,18 @@ def proven_secrets(text: str) -> list[Span]:
     spans = []
     if "-----BEGIN " in text:
         for match in _ARMOURED.finditer(text):
-            data = decoded("".join(match[2].split()))
+            data = decoded(_LINE_BREAKS.sub("", match[2]))
             if data and (is_der_key(data) or is_ssh_key(data)):
                 spans.append((*match.span(), "key"))
+    if "ey" in text:
+        spans += [(*match.span(), "signed_token") for match in _TOKEN.finditer(text) if is_signed_token(match[0])]
     for match in _ENCODED.finditer(text):
-        run = match[0].rstrip(".")
-        start, end = match.start(), match.start() + len(run)
-        if "." in run:
-            if is_signed_token(run):
-                spans.append((start, end, "signed_token"))
-        elif (data := decoded(run)) and (is_der_key(data) or is_ssh_key(data)):
-            spans.append((start, end, "key"))
+        # A path or name before the key may consist of the same characters.
+        for start in _KEY_START.finditer(match[0]):
+            data = decoded(match[0][start.start():])
+            if data and (is_der_key(data) or is_ssh_key(data)):
+                spans.append((match.start() + start.start(), match.end(), "key"))
+                break
     return spans
 
 
