@@ -52,12 +52,11 @@ class Benchmark:
     searches: list[Search]
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, length: int, walk: int, steps: tuple[int, ...]) -> np.ndarray:
-    """Keys of the windows at ``starts``: a hash of the words met at the sampled steps of the walk."""
+def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, walk: int, steps: tuple[int, ...]) -> np.ndarray:
+    """Keys of the windows from ``starts`` to ``ends``: a hash of the words met at the sampled steps of the walk."""
     salt = mix(np.array([walk + 1], np.uint64))[0]
     bits = mix(words ^ salt)
     at, keys = starts.copy(), np.full(len(starts), salt)
-    ends = starts + length
     for step in range(steps[-1] + 1):
         here = np.minimum(at, len(words) - 1)
         if step in steps:
@@ -94,7 +93,7 @@ def prepare(items: list[tuple[int, str]]) -> Benchmark:
         for walk in range(WALKS):
             found = defaultdict(list)
             for i in group:
-                key = walk_keys(passages[i], np.zeros(1, np.int64), shortest, walk, steps[walk])[0]
+                key = walk_keys(passages[i], np.zeros(1, np.int64), np.array([shortest]), walk, steps[walk])[0]
                 found[int(key)].append(i)
             keys.append(np.array(sorted(found), np.uint64))
             key_items.append([found[key] for key in sorted(found)])
@@ -113,8 +112,12 @@ def finder(benchmark: Benchmark) -> Callable[[pa.Array], list[list[int]]]:
     for search, slot in zip(benchmark.searches, slots):
         slot[search.vocabulary >> np.uint64(48)] = True
 
+    most_edits = max((search.edits for search in benchmark.searches), default=0)
+
     def find(texts: pa.Array) -> list[list[int]]:
         words, offsets = word_hashes(texts)
+        # A passage that lost words may end the last text: its window needs room as it has before another text.
+        words = np.concatenate([words, np.zeros(most_edits, np.uint64)])
         found: list[set[int]] = [set() for _ in range(len(texts))]
         for search, slot in zip(benchmark.searches, slots):
             known = slot[words >> np.uint64(48)]
@@ -126,8 +129,9 @@ def finder(benchmark: Benchmark) -> Callable[[pa.Array], list[list[int]]]:
             rows = np.searchsorted(offsets, starts, "right") - 1
             inside = starts + size - search.edits <= offsets[rows + 1]
             starts, rows = starts[inside], rows[inside]
+            ends = np.minimum(starts + size, offsets[rows + 1])
             for walk in range(WALKS if len(starts) else 0):
-                keys = walk_keys(words, starts, size, walk, search.steps[walk])
+                keys = walk_keys(words, starts, ends, walk, search.steps[walk])
                 for hit in np.flatnonzero(contains(search.keys[walk], keys)):
                     row, start = rows[hit], starts[hit]
                     for i in search.key_items[walk][np.searchsorted(search.keys[walk], keys[hit])]:
