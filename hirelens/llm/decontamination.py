@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelens.llm.words import mix, slices, word_hashes
+from hirelens.llm.words import mix, run_hashes, slices, word_hashes
 
 EDITS_PERCENT = 10  # of a passage's words
-MIN_ITEM_WORDS = 8  # shorter passages are everyday phrases
+MIN_ITEM_WORDS = 8  # shorter passages count only word for word
 LENGTH_RATIO = 1.35  # between the longest and the shortest passage of one search
 WALKS = 12
 SAMPLED_STEPS = 3
@@ -47,9 +47,10 @@ class Search:
 
 @dataclass(frozen=True)
 class Benchmark:
-    ids: list[int]
+    ids: list[int | None]
     passages: list[np.ndarray]
     searches: list[Search]
+    short: dict[int, dict[int, list[int]]]  # by number of words: the passages with each hash
 
 
 def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, walk: int, steps: tuple[int, ...]) -> np.ndarray:
@@ -77,9 +78,9 @@ def edit_distance(passage: list[int], text: list[int], most: int) -> int:
     return min(row)
 
 
-def prepare(items: list[tuple[int, str]]) -> Benchmark:
-    """Searches for all passages with an id and at least ``MIN_ITEM_WORDS`` words."""
-    items = sorted({(number, text) for number, text in items if number is not None and text})
+def prepare(items: list[tuple[int | None, str | None]]) -> Benchmark:
+    """Searches for all passages: with edits from ``MIN_ITEM_WORDS`` words on, exact ones for the shorter."""
+    items = sorted({(number, text) for number, text in items if text}, key=lambda item: (item[0] is None, item[0] or 0, item[1]))
     words, offsets = word_hashes(pa.array([text for _, text in items], pa.string()))
     passages = [words[a:b] for a, b in zip(offsets, offsets[1:])]
     order = sorted((i for i in range(len(items)) if len(passages[i]) >= MIN_ITEM_WORDS), key=lambda i: len(passages[i]))
@@ -99,7 +100,11 @@ def prepare(items: list[tuple[int, str]]) -> Benchmark:
             key_items.append([found[key] for key in sorted(found)])
         edits = len(passages[group[-1]]) * EDITS_PERCENT // 100
         searches.append(Search(shortest, edits, np.unique(np.concatenate([passages[i] for i in group])), steps, keys, key_items))
-    return Benchmark([number for number, _ in items], passages, searches)
+    short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+    for i, passage in enumerate(passages):
+        if 0 < len(passage) < MIN_ITEM_WORDS:
+            short[len(passage)][int(run_hashes(passage, len(passage))[0])].append(i)
+    return Benchmark([number for number, _ in items], passages, searches, {size: dict(found) for size, found in short.items()})
 
 
 def contains(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -112,6 +117,7 @@ def finder(benchmark: Benchmark) -> Callable[[pa.Array], list[list[int]]]:
     for search, slot in zip(benchmark.searches, slots):
         slot[search.vocabulary >> np.uint64(48)] = True
 
+    short = [(size, np.array(sorted(items), np.uint64), items) for size, items in benchmark.short.items()]
     most_edits = max((search.edits for search in benchmark.searches), default=0)
 
     def find(texts: pa.Array) -> list[list[int]]:
@@ -137,7 +143,13 @@ def finder(benchmark: Benchmark) -> Callable[[pa.Array], list[list[int]]]:
                     for i in search.key_items[walk][np.searchsorted(search.keys[walk], keys[hit])]:
                         if i not in found[row] and matches(benchmark.passages[i], words[start:offsets[row + 1]]):
                             found[row].add(i)
-        return [sorted({benchmark.ids[i] for i in some}) for some in found]
+        for size, keys, items in short:
+            hashes = run_hashes(words[:offsets[-1]], size)
+            for start in np.flatnonzero(contains(keys, hashes)):
+                row = np.searchsorted(offsets, start, "right") - 1
+                if start + size <= offsets[row + 1]:
+                    found[row].update(items[int(hashes[start])])
+        return [sorted({benchmark.ids[i] for i in some}, key=lambda number: (number is None, number or 0)) for some in found]
 
     return find
 
@@ -148,7 +160,7 @@ def matches(passage: np.ndarray, text: np.ndarray) -> bool:
 
 
 def leak_finder(benchmark: DataFrame) -> Callable[[Column], Column]:
-    """A column function from a text to the ids of the benchmark passages in it.
+    """A column function from a text to the ids of the benchmark passages in it, null for those without an id.
 
     The benchmark goes to every executor, so its size is checked first: past
     ``MAX_BENCHMARK_BYTES`` of text, search for it in parts.
