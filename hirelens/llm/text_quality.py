@@ -62,6 +62,8 @@ def compression_judge() -> Callable[[bytes], tuple[float, int, int, bool]]:
         ratio = len(compress(data)) / len(data)
         low, high = next((low, high) for longest, low, high in RATIO_BANDS if len(data) <= longest)
         chunks = [data[at:at + CHUNK_BYTES] for at in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+        if chunks and len(data) % CHUNK_BYTES:
+            chunks.append(data[-CHUNK_BYTES:])  # no end of a text goes unjudged
         shares = [len(compress(chunk)) / CHUNK_BYTES for chunk in chunks]
         bad = sum(not CHUNK_BAND[0] <= share <= CHUNK_BAND[1] for share in shares)
         return ratio, len(chunks), bad, low <= ratio <= high and 100 * bad <= MAX_BAD_CHUNKS_PERCENT * len(chunks)
