@@ -24,7 +24,8 @@ MOST_REPEATS = 3
 BLOCK_WORDS = 1024
 LEAST_BLOCKS = 4096  # a small corpus has smaller blocks instead of fewer
 SHARD_BLOCKS = 1 << 16
-CELL_ROWS = 100_000
+CELL_ROWS = 10_000
+BROADCAST_SOURCES = 100_000  # up to that many, a few MB, source figures go to the documents instead of the reverse
 ORDER_RANGE = 1 << 31
 
 
@@ -88,12 +89,17 @@ def shard_quotas(targets: DataFrame, shard_blocks: int = SHARD_BLOCKS) -> DataFr
     return quotas.withColumn("first_block", earlier).where("next_block > first_block")
 
 
+def figures(sources: DataFrame) -> DataFrame:
+    """A stored table with a row per source, ready to be joined without gathering a source's documents in one task."""
+    return F.broadcast(sources) if sources.count() <= BROADCAST_SOURCES else sources
+
+
 def streams(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Each document's place in its source's stream: the words ``start`` up to ``start + size``.
 
     Rows that are equal in all columns are counted together and told apart again at the end.
     """
-    placed = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+    placed = sizes.join(figures(targets), sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     cells = F.expr(f"cast(turn * (n_rows div {CELL_ROWS} + 1) div {ORDER_RANGE} as long)")
     rows = placed.withColumn("cell", cells).groupBy("place", "cell", "turn", "doc_id", "size").agg(F.count("*").alias("copies"))
     words = F.col("size") * F.col("copies")
@@ -118,10 +124,10 @@ def mixed_pieces(documents: DataFrame, targets: DataFrame, shard_blocks: int = S
     quotas = shard_quotas(targets, shard_blocks)
     ends = quotas.select("place", "shard", *[(F.col(name) * F.col("block_words")).alias(name) for name in ("first_block", "next_block")])
     ends = ends.withColumn("width", F.max(F.col("next_block") - F.col("first_block")).over(Window.partitionBy("place")))
-    widths = ends.select("place", "width").distinct()
+    widths = ends.groupBy("place").agg(F.first("width").alias("width")).join(targets.select("place", "source_size"), "place").checkpoint()
     spans = ends.withColumn("cell", F.explode(F.expr("sequence(first_block div width, (next_block - 1) div width)")))
     rounds = (
-        documents.where("size > 0").join(targets.select("place", "source_size"), "place").join(widths, "place")
+        documents.where("size > 0").join(figures(widths), "place")
         .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))))
         .withColumn("begin", F.col("start") + F.col("round") * F.col("source_size"))
         .withColumn("cell", F.explode(F.expr("sequence(begin div width, (begin + size - 1) div width)")))
@@ -160,5 +166,5 @@ def mix_report(spark: SparkSession, tables: str) -> DataFrame:
     taken = pieces.groupBy("place", "start").agg(F.sum("n_words").alias("taken"))
     filled = placed.where("size > 0").join(taken, ["place", "start"], "left")
     empty = placed.where("size = 0").withColumn("taken", F.lit(0).cast("long"))
-    return filled.unionByName(empty).join(targets, "place").select(
+    return filled.unionByName(empty).join(figures(targets), "place").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
