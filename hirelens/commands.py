@@ -2,8 +2,8 @@
 
 Every function reads the tables it needs with declared schemas and returns
 the job's result as a DataFrame. Jobs that write (ingestion, silver, gold,
-backfills, streams) work on a table store created in the session's shared
-checkpoint folder, loaded from the given folder, and return what they wrote.
+backfills, streams) read the given folder in place, keep what they add in a table
+store in the session's shared checkpoint folder, and return what they wrote.
 Run one from the command line with ``python -m hirelens NAME TABLES_DIR``.
 """
 
@@ -239,11 +239,10 @@ def top_skills_from_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- jobs that write -------------------------------------------------------------------------------
-# Each works on a fresh store loaded from the given folder, so the stored input stays untouched.
+# Each reads the tables of the given folder in place; what it writes goes to a fresh store beside them.
 
-def _store(spark: SparkSession, tables_dir: str, names, read_only=()) -> TableStore:
-    """A scratch store holding copies of the tables a job writes; tables it only reads are attached."""
-    return TableStore.scratch(spark).load(tables_dir, names).attach_folder(tables_dir, read_only)
+def _store(spark: SparkSession, tables_dir: str, *names: str) -> TableStore:
+    return TableStore.scratch(spark).attach_folder(tables_dir, names)
 
 
 DEFAULT_RUN_DATE = _dt.date(2026, 5, 1)
@@ -251,22 +250,22 @@ DEFAULT_TRANSFORMED_AT = _dt.datetime(2026, 5, 1, 6, 30, tzinfo=_dt.timezone.utc
 
 
 def ingest_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir, ["bronze_postings"], read_only=["job_pages"])
+    store = _store(spark, tables_dir, "bronze_postings", "job_pages")
     return ingest.ingest_pages(store, store.read("job_pages"))
 
 
 def transform_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir, ["silver_postings"], read_only=["bronze_postings"])
+    store = _store(spark, tables_dir, "silver_postings", "bronze_postings")
     return silver_job.transform_to_silver(store, DEFAULT_TRANSFORMED_AT)
 
 
 def transform_to_silver_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir, ["silver_postings"], read_only=["bronze_postings", "model_replies"])
+    store = _store(spark, tables_dir, "silver_postings", "bronze_postings", "model_replies")
     return silver_job.transform_to_silver(store, DEFAULT_TRANSFORMED_AT, use_model_replies=True)
 
 
 def build_gold_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir, SNAPSHOT_TABLES, read_only=["silver_postings", "bronze_postings"])
+    store = _store(spark, tables_dir, *SNAPSHOT_TABLES, "silver_postings", "bronze_postings")
     return gold_job.build_gold_snapshot(store, gold.DEFAULT_SNAPSHOT_DATE, gold.DEFAULT_AGGREGATED_AT)
 
 
@@ -275,15 +274,15 @@ def gold_history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repairs.backfill_skills(_store(spark, tables_dir, ["silver_postings"], read_only=["model_replies"]))
+    return repairs.backfill_skills(_store(spark, tables_dir, "silver_postings", "model_replies"))
 
 
 def backfill_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repairs.backfill_roles(_store(spark, tables_dir, ["silver_postings"], read_only=["model_replies"]))
+    return repairs.backfill_roles(_store(spark, tables_dir, "silver_postings", "model_replies"))
 
 
 def reclean_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repairs.reclean_skills(_store(spark, tables_dir, ["silver_postings"]))
+    return repairs.reclean_skills(_store(spark, tables_dir, "silver_postings"))
 
 
 def reclean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,24 +290,24 @@ def reclean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repairs.backfill_in_batches(_store(spark, tables_dir, ["silver_postings"], read_only=["model_replies"]))
+    return repairs.backfill_in_batches(_store(spark, tables_dir, "silver_postings", "model_replies"))
 
 
 def reclean_until_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repairs.reclean_until_stable(_store(spark, tables_dir, ["silver_postings"]))
+    return repairs.reclean_until_stable(_store(spark, tables_dir, "silver_postings"))
 
 
 def backfill_new_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repairs.backfill_new_postings(_store(spark, tables_dir, ["demand_snapshots"], read_only=["bronze_postings"]))
+    return repairs.backfill_new_postings(_store(spark, tables_dir, "demand_snapshots", "bronze_postings"))
 
 
 def evolve_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = TableStore.scratch(spark).load_as_stored(tables_dir, ["silver_postings", "demand_snapshots"])
+    store = TableStore.scratch(spark).attach_as_stored(tables_dir, ["silver_postings", "demand_snapshots"])
     return evolution.evolve_tables(store, {"silver_postings": SILVER_POSTINGS, "demand_snapshots": DEMAND_SNAPSHOTS})
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir, ["bronze_postings", "silver_postings", *SNAPSHOT_TABLES], read_only=["job_pages"])
+    store = _store(spark, tables_dir, "bronze_postings", "silver_postings", *SNAPSHOT_TABLES, "job_pages")
     return daily.daily_refresh(store, DEFAULT_RUN_DATE)
 
 
@@ -336,14 +335,14 @@ def stream_skill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_enrich_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir, ["silver_postings"])
+    store = _store(spark, tables_dir, "silver_postings")
     before = materialize(store.read("silver_postings").select("job_id"))
     streams.run_enrich_silver(_stream_of(spark, tables_dir, "bronze_postings"), store, f"{store.root}/_checkpoint")
     return store.read("silver_postings").join(before, "job_id", "left_anti")
 
 
 def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir, ["bronze_postings"])
+    store = _store(spark, tables_dir, "bronze_postings")
     before = materialize(store.read("bronze_postings").select("job_id"))
     streams.run_ingest_pages(_stream_of(spark, tables_dir, "job_pages"), store, f"{store.root}/_checkpoint")
     return store.read("bronze_postings").join(before, "job_id", "left_anti")

@@ -163,16 +163,18 @@ def tag_skills(text: Column, vocabulary=None) -> Column:
     return let({"t": text, "f": folded_lower(text)}, build)
 
 
-def _alias_map() -> Column:
-    return F.create_map(*[F.lit(x) for kv in SKILL_ALIASES.items() for x in kv])
+# The alias keys that also ground a canonical name, by its lower case: "AWS" by "amazon web services".
+SPELLINGS = {}
+for _key, _name in SKILL_ALIASES.items():
+    SPELLINGS.setdefault(_name.lower(), []).append(_key)
+
+
+def _spellings_map() -> Column:
+    return F.create_map(*[c for name, keys in SPELLINGS.items() for c in (F.lit(name), F.array(*map(F.lit, keys)))])
 
 
-def _variants_map() -> Column:
-    """Lower-case canonical name to the alias keys that also ground it: "AWS" by "amazon web services"."""
-    table = F.map_entries(_alias_map())
-    names = F.array_distinct(F.transform(table, lambda e: F.lower(e["value"])))
-    keys_of = lambda name: F.transform(F.filter(table, lambda e: F.lower(e["value"]) == name), lambda e: e["key"])
-    return F.map_from_arrays(names, F.transform(names, keys_of))
+def _alias_map() -> Column:
+    return F.create_map(*[F.lit(x) for kv in SKILL_ALIASES.items() for x in kv])
 
 
 def canonical_skill(x: Column) -> Column:
@@ -191,23 +193,27 @@ def _quoted(literal: Column) -> Column:
     return F.concat(F.lit(r"\Q"), F.replace(literal, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
 
 
-def grounded(spelling: Column, text: Column) -> Column:
-    """``spelling`` occurs in ``text`` ignoring case, with no ASCII letter or digit next to it."""
+def grounded(spelling: Column, text: Column, folded: Column) -> Column:
+    """``spelling`` occurs in ``text`` ignoring case, with no ASCII letter or digit next to it.
+
+    ``folded`` is the text from :func:`folded_lower`: a spelling in ASCII that it does not hold needs no regex.
+    """
     pattern = F.concat(F.lit(f"(?iu)(?<!{_ALNUM})"), _quoted(spelling), F.lit(f"(?!{_ALNUM})"))
-    return F.regexp_like(text, pattern)
+    beyond_ascii = F.octet_length(spelling) > F.char_length(spelling)
+    return (beyond_ascii | folded.contains(F.lower(spelling))) & F.regexp_like(text, pattern)
 
 
-def skill_candidates(skills, text: Column) -> Column:
+def skill_candidates(skills, text: Column, folded: Column) -> Column:
     """Per element: its canonical form and whether it is kept by grounding."""
-    variants = _variants_map()
+    spellings = _spellings_map()
 
     def one(x):
         canon = canonical_skill(x)
         forms = F.array_union(
             F.array(F.lower(x), F.lower(canon)),
-            F.coalesce(F.try_element_at(variants, F.lower(canon)), F.array().cast("array<string>")),
+            F.coalesce(F.try_element_at(spellings, F.lower(canon)), F.array().cast("array<string>")),
         )
-        keep = x.isNotNull() & (strip_space(x) != F.lit("")) & F.exists(forms, lambda s: grounded(s, text))
+        keep = x.isNotNull() & (strip_space(x) != F.lit("")) & F.exists(forms, lambda s: grounded(s, text, folded))
         return F.struct(canon.alias("canon"), F.coalesce(keep, F.lit(False)).alias("keep"))
 
     return F.transform(F.coalesce(col(skills), F.array().cast("array<string>")), one)
@@ -226,8 +232,8 @@ def first_kept(candidates) -> Column:
 
 def clean_skills(skills, text: Column) -> Column:
     """Ground, canonicalize and deduplicate (ignoring case) a skill list against its posting text."""
-    return let({"s": col(skills), "t": text},
-               lambda r: let({"c": skill_candidates(r["s"], r["t"])}, lambda k: first_kept(k["c"])))
+    return let({"s": col(skills), "t": text, "f": folded_lower(text)},
+               lambda r: let({"c": skill_candidates(r["s"], r["t"], r["f"])}, lambda k: first_kept(k["c"])))
 
 
 def distinct_present(skills) -> Column:

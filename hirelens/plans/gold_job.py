@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from hirelens.functions.dates import as_date, as_utc_timestamp
 from hirelens.operators import gold as G
-from hirelens.store import TableStore, materialize
+from hirelens.store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -37,33 +37,30 @@ def compute_snapshots(silver: DataFrame, bronze: DataFrame, snapshot_date, aggre
 def build_gold_snapshot(store: TableStore, snapshot_date, aggregated_at) -> DataFrame:
     """Replace ``snapshot_date`` in the four snapshot tables; returns one report row per table.
 
-    All four results are materialized and checked before any table is
-    written, so a failed check leaves every table as it was. A table with no
-    rows for the date has the date cleared.
+    All four results are staged and checked before any of them can be read,
+    then published together: a run that fails or is stopped leaves every table as it
+    was, and running it again completes the date. A table with no rows for
+    the date has the date cleared.
     """
     day, at = as_date(snapshot_date), as_utc_timestamp(aggregated_at)
     # The four plans share one pruned silver scan, kept for the duration of the job.
     silver = store.read("silver_postings").select(
         "category", "country", "role_type", "skills", "salary_min", "salary_max", "salary_is_predicted").persist()
-    bronze = store.read("bronze_postings")
     try:
         left_out = silver.filter(F.col("category").isNull()).count()
         if left_out:
             log.warning("%d silver rows have no category and are left out of the %s snapshots", left_out, day)
-        results = {name: materialize(df) for name, df in compute_snapshots(silver, bronze, day, at).items()}
+        snapshots = compute_snapshots(silver, store.read("bronze_postings"), day, at)
+        runs = {name: (store.stage(name, df), [day]) for name, df in snapshots.items()}
     finally:
         silver.unpersist()
-    written = {}
-    for name, df in results.items():
-        checked = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("country").isNull()).alias("bad")).first()
-        if checked.bad:
-            raise SnapshotCheckError(f"{name}: NULL country in the key for {day}")
-        written[name] = checked.n
     report = []
-    for name, df in results.items():
-        store.create(name)
+    for name, (run, _) in runs.items():
+        written = store.staged(name, run).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("country").isNull()).alias("bad")).first()
+        if written.bad:
+            raise SnapshotCheckError(f"{name}: NULL country in the key for {day}")
         on_day = F.col("snapshot_date") == F.lit(day)
         before = store.read(name).agg(F.count_if(on_day).alias("removed"), F.count_if(~on_day).alias("kept")).first()
-        store.replace_snapshot_date(name, day, df)
-        report.append((name, day, written[name], before.removed, before.kept))
+        report.append((name, day, written.n, before.removed, before.kept))
+    store.publish(runs)
     return store.spark.createDataFrame(report, REPORT_SCHEMA)

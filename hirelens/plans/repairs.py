@@ -1,8 +1,7 @@
 """Repair jobs: write model backfills, re-cleaning and recomputed new postings to the stored tables.
 
-Updates touch only silver partitions (UTC transform days) that hold a
-changed row; the rewritten partitions are materialized before the
-overwrite, so the job never reads the files it replaces.
+Updates write only the days (UTC transform days of silver, snapshot dates) that
+hold a changed row; everything else is left where it is and read from there.
 """
 
 import logging
@@ -10,40 +9,37 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.dates import utc_date
 from hirelens.operators import repair as Rp
 from hirelens.store import TableStore, materialize
 
 log = logging.getLogger(__name__)
 
 
-def update_silver(store: TableStore, changes: DataFrame, columns) -> int:
-    """Overwrite ``columns`` of the silver rows listed in ``changes`` (keyed by job_id).
+def update_by_key(store: TableStore, name: str, changes: DataFrame, columns, key: str = "job_id") -> int:
+    """Overwrite ``columns`` of the stored rows listed in ``changes``; returns how many rows are listed.
 
-    Returns the number of rows changed. Rows not listed keep every value.
+    Only the days that hold a listed row are written; all other rows keep
+    every value. ``changes`` must hold each key once.
     """
-    changes = materialize(changes)
+    changes = materialize(changes.select(key, *columns))
     n = changes.count()
     if n == 0:
         return 0
-    silver = store.read("silver_postings")
-    days = [r[0] for r in silver.join(changes.select("job_id"), "job_id", "left_semi")
-            .select(utc_date("transformed_at").alias("d")).distinct().collect()]
-    rows = store.read_partitions("silver_postings", days)
-    renamed = changes.select("job_id", *[F.col(c).alias(f"_new_{c}") for c in columns],
-                             F.lit(True).alias("_matched"))
-    joined = rows.join(renamed, "job_id", "left")
-    updated = joined.select(*[
-        F.when(F.col("_matched").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns
-        else F.col(c) for c in rows.columns])
-    store.replace_partitions("silver_postings", materialize(updated))
+    days = [row[0] for row in store.read(name).join(changes.select(key), key, "left_semi")
+            .select(store.day(name)).distinct().collect()]
+    rows = store.read_days(name, days)
+    new = changes.select(key, F.struct(*columns).alias("_new"))
+    updated = rows.join(new, key, "left").select(*[
+        F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+        for c in rows.columns])
+    store.replace_days(name, updated, days)
     return n
 
 
 def backfill_skills(store: TableStore) -> DataFrame:
     """Re-extract skills from model replies for rows without provenance; returns one row per handled row."""
     result = materialize(Rp.skills_backfill(store.read("silver_postings"), store.read("model_replies")))
-    n = update_silver(store, result.filter("updated"), ["skills", "skills_source"])
+    n = update_by_key(store, "silver_postings", result.filter("updated"), ["skills", "skills_source"])
     log.info("skills backfill: %d updated, %d failed", n, result.filter(~F.col("updated")).count())
     return result
 
@@ -51,7 +47,7 @@ def backfill_skills(store: TableStore) -> DataFrame:
 def backfill_roles(store: TableStore) -> DataFrame:
     """Classify rows without a role from model replies; returns one row per handled row."""
     result = materialize(Rp.roles_backfill(store.read("silver_postings"), store.read("model_replies")))
-    n = update_silver(store, result.filter("updated"), ["role_type"])
+    n = update_by_key(store, "silver_postings", result.filter("updated"), ["role_type"])
     log.info("role backfill: %d updated, %d failed", n, result.filter(~F.col("updated")).count())
     return result
 
@@ -59,7 +55,7 @@ def backfill_roles(store: TableStore) -> DataFrame:
 def reclean_skills(store: TableStore) -> DataFrame:
     """Rewrite the skills of rows whose cleaned list differs; returns those rows before and after."""
     changes = materialize(Rp.reclean_changes(store.read("silver_postings")))
-    update_silver(store, changes.select("job_id", F.col("skills_after").alias("skills")), ["skills"])
+    update_by_key(store, "silver_postings", changes.select("job_id", F.col("skills_after").alias("skills")), ["skills"])
     return changes
 
 
@@ -88,7 +84,7 @@ def backfill_in_batches(store: TableStore, budget: int = 1000) -> DataFrame:
         planned = batch.select("job_id", F.lit(run).alias("run"), F.lit(None).cast("boolean").alias("updated"))
         store.append("backfill_progress", planned)
         result = materialize(Rp.skills_backfill(batch, store.read("model_replies")))
-        update_silver(store, result.filter("updated"), ["skills", "skills_source"])
+        update_by_key(store, "silver_postings", result.filter("updated"), ["skills", "skills_source"])
         store.append("backfill_progress", result.select("job_id", F.lit(run).alias("run"), "updated"))
         run += 1
     final = store.read("silver_postings").join(start, "job_id", "left_semi")
@@ -109,7 +105,12 @@ def reclean_until_stable(store: TableStore) -> DataFrame:
 
 
 def backfill_new_postings(store: TableStore) -> DataFrame:
-    """Recompute new_postings_today of every stored demand row and rewrite the table."""
-    rows = materialize(Rp.new_postings_backfill(store.read("demand_snapshots"), store.read("bronze_postings")))
-    store.overwrite("demand_snapshots", rows)
+    """Recompute new_postings_today of every stored demand row; writes the dates on which one changes."""
+    stored = store.read("demand_snapshots")
+    rows = materialize(Rp.new_postings_backfill(stored, store.read("bronze_postings")))
+    keys = ["snapshot_date", "category", "country"]
+    before = stored.select(*keys, F.col("new_postings_today").alias("_before"))
+    changed = rows.join(before, keys).filter(~F.col("_before").eqNullSafe(F.col("new_postings_today")))
+    days = [row[0] for row in changed.select("snapshot_date").distinct().collect()]
+    store.replace_days("demand_snapshots", rows.filter(F.col("snapshot_date").isin(days)), days)
     return store.read("demand_snapshots")

@@ -124,7 +124,20 @@ ROLE_SKILL_SNAPSHOTS = _struct(
     ("aggregated_at", _TS),
 )
 
+# Answers of the search API as they came, one per request of a run.
+API_RESPONSES = _struct(
+    ("response_id", _L),
+    ("run_date", _DATE),
+    ("country", _S),
+    ("category", _S),
+    ("page_number", _I),
+    ("responded_at", _TS),
+    ("http_status", _I),
+    ("body", _S),
+)
+
 TABLES = {
+    "api_responses": API_RESPONSES,
     "job_pages": JOB_PAGES,
     "bronze_postings": BRONZE_POSTINGS,
     "silver_postings": SILVER_POSTINGS,
@@ -154,8 +167,15 @@ BACKFILL_PROGRESS = _struct(
     ("updated", _B),
 )
 
-# Rows changed by each re-cleaning pass.
+# Days that jobs replaced, with the run that counts for each: the highest.
+PUBLISHED_DAYS = _struct(
+    ("table_name", _S),
+    ("day", _DATE),
+    ("run", _L),
+)
+
 TABLES.update({
+    "published_days": PUBLISHED_DAYS,
     "ingest_quarantine": INGEST_QUARANTINE,
     "backfill_progress": BACKFILL_PROGRESS,
 })

@@ -1,18 +1,22 @@
-"""Catalog-backed Parquet tables that the writing jobs append to and rewrite.
-
-Each store is one database in the session catalog whose tables live under
-one root folder. Tables are partitioned so that the jobs rewrite only what
-changes: bronze by UTC arrival day, silver by UTC transform day, snapshot
-tables by ``snapshot_date``. Replacing data uses Spark's own INSERT
-OVERWRITE semantics (static for one snapshot date, dynamic for the
-partitions a repair touches). Rewritten data is checkpointed first, so a
-table is never overwritten while its own files are still being read.
+"""Parquet tables in the session's catalog that the writing jobs grow and repair.
+
+A store is one catalog database whose tables live under one root folder. A
+table may start from data kept elsewhere: that base is read in place and never
+copied or changed, and the store holds only what jobs add.
+
+Tables are partitioned by UTC day (arrival day, transform day or snapshot
+date) and by ``run``. Appended rows join their day's current run. A job that
+replaces days writes them as a new run, which nobody reads yet, and then
+names that run as current for these days in ``published_days``. That list gains
+all its rows in one file, so replaced days of several tables appear together or
+not at all, readers never lose a table during a write, and a run that was stopped
+leaves everything as it was.
 """
 
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,8 +25,8 @@ from hirelens.schemas import SNAPSHOT_TABLES, TABLES
 from hirelens.session import checkpoint_root, work_path
 from hirelens.sources.tables import read_table, table_path
 
-# Derived partition column per table; snapshot tables use their own date column.
-DERIVED_PARTITIONS = {
+# Derived day column per table; snapshot tables use their own date column.
+DERIVED_DAYS = {
     "bronze_postings": ("ingest_date", "ingested_at"),
     "silver_postings": ("transform_date", "transformed_at"),
 }
@@ -41,7 +45,12 @@ class TableStore:
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
         self._schemas = dict(TABLES)
-        self._attached = {}
+        self._bases = {}
+        self.create("published_days")
+        self._current = {}
+        latest = self.read("published_days").groupBy("table_name", "day").agg(F.max("run").alias("run"))
+        for row in latest.collect():
+            self._current.setdefault(row.table_name, {})[row.day] = row.run
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str = "store") -> "TableStore":
@@ -56,19 +65,24 @@ class TableStore:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def partition_column(self, name: str):
-        if name in DERIVED_PARTITIONS:
-            return DERIVED_PARTITIONS[name][0]
-        if name in SNAPSHOT_TABLES:
-            return "snapshot_date"
-        return None
+    def day_column(self, name: str):
+        if name in DERIVED_DAYS:
+            return DERIVED_DAYS[name][0]
+        return "snapshot_date" if name in SNAPSHOT_TABLES else None
+
+    def day(self, name: str) -> Column:
+        """The day of a row, from the columns that users see."""
+        return utc_date(DERIVED_DAYS[name][1]) if name in DERIVED_DAYS else F.col("snapshot_date")
+
+    def _stored(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def exists(self, name: str) -> bool:
-        return name in self._attached or self.spark.catalog.tableExists(f"{self.database}.{name}")
+        return name in self._bases or self._stored(name)
 
     def attach(self, name: str, df: DataFrame) -> "TableStore":
-        """Serve reads of ``name`` from ``df`` without copying it; the store never writes it."""
-        self._attached[name] = df
+        """Let ``name`` start from ``df``, read in place; the store keeps only what is written later."""
+        self._bases[name] = df
         return self
 
     def attach_folder(self, tables_dir: str, names) -> "TableStore":
@@ -76,128 +90,126 @@ class TableStore:
             self.attach(name, read_table(self.spark, tables_dir, name))
         return self
 
+    def attach_as_stored(self, tables_dir: str, names) -> "TableStore":
+        """As :meth:`attach_folder`, but with the columns that the files have, declared or not."""
+        for name in names:
+            self.attach(name, self.spark.read.parquet(table_path(tables_dir, name)))
+        return self
+
     def logical_schema(self, name: str) -> T.StructType:
-        """Columns of the stored table as users see them (derived partition column hidden)."""
-        if name in self._attached:
-            return self._attached[name].schema
-        if not self.exists(name):
-            return self._schemas[name]
-        hidden = DERIVED_PARTITIONS.get(name, (None,))[0]
-        stored = self.spark.table(self.qualified(name)).schema
-        logical = [f for f in stored.fields if f.name != hidden]
+        """Columns as users see them, without derived days and runs."""
+        if not self._stored(name):
+            return self._bases[name].schema if name in self._bases else self._schemas[name]
+        hidden = {"run" if self.day_column(name) else None, DERIVED_DAYS.get(name, (None,))[0]}
+        fields = [f for f in self.spark.table(self.qualified(name)).schema.fields if f.name not in hidden]
         if name in SNAPSHOT_TABLES:
-            # snapshot_date is stored last as the partition column; show it first again
-            logical = [f for f in logical if f.name == "snapshot_date"] + [
-                f for f in logical if f.name != "snapshot_date"]
-        return T.StructType(logical)
-
-    def _physical_columns(self, name: str):
-        return [f.name for f in self.spark.table(self.qualified(name)).schema.fields]
+            # stored last as a partition column; show it first again
+            fields.sort(key=lambda f: f.name != "snapshot_date")
+        return T.StructType(fields)
 
     # -- creation --------------------------------------------------------------------------------
 
     def create(self, name: str, schema: T.StructType = None) -> None:
-        """Create the table if it does not exist (repeatable)."""
-        if name in self._attached:
-            return
-        schema = schema or self._schemas[name]
-        part = self.partition_column(name)
-        fields = [f for f in schema.fields if f.name != part]
-        cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
-        if part:
-            cols.append(f"`{part}` date")
-        partitioned = f"PARTITIONED BY (`{part}`)" if part else ""
+        """Create the stored table if it does not exist (repeatable)."""
+        schema = schema or self.logical_schema(name)
+        day = self.day_column(name)
+        cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != day]
+        if day:
+            cols += [f"`{day}` date", "`run` bigint"]
+        partitioned = f"PARTITIONED BY (`{day}`, `run`)" if day else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({', '.join(cols)}) USING parquet "
             f"{partitioned} LOCATION '{self.location(name)}'")
 
-    def load_as_stored(self, tables_dir: str, names) -> "TableStore":
-        """As :meth:`load`, but with the columns that the files have, declared or not."""
-        for name in names:
-            rows = self.spark.read.parquet(table_path(tables_dir, name))
-            self.create(name, rows.schema)
-            self.append(name, rows)
-        return self
-
-    def load(self, tables_dir: str, names) -> "TableStore":
-        """Create tables and fill them from the stored tables of ``tables_dir``."""
-        for name in names:
-            self.create(name)
-            self.append(name, read_table(self.spark, tables_dir, name))
-        return self
-
     # -- reads -----------------------------------------------------------------------------------
 
+    def _current_run(self, name: str, day: Column) -> Column:
+        """The run that counts for each day: 0 until the day is replaced."""
+        replaced = self._current.get(name)
+        if not replaced:
+            return F.lit(0).cast("long")
+        runs = F.create_map(*[F.lit(value) for item in replaced.items() for value in item])
+        return F.coalesce(F.try_element_at(runs, day), F.lit(0)).cast("long")
+
+    def _with_day(self, name: str) -> DataFrame:
+        """Current rows with their day as ``_day``; filters on it prune stored partitions."""
+        columns = self.logical_schema(name).fieldNames()
+        parts = []
+        if name in self._bases:
+            base = self._bases[name]
+            if name in self._current:
+                base = base.filter(self._current_run(name, self.day(name)) == 0)
+            parts.append(base.withColumn("_day", self.day(name)))
+        if self._stored(name):
+            day = F.col(self.day_column(name))
+            rows = self.spark.table(self.qualified(name)).filter(F.col("run") == self._current_run(name, day))
+            parts.append(rows.select(*columns, day.alias("_day")))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+        return rows.select(*columns, "_day")
+
     def read(self, name: str) -> DataFrame:
-        if name in self._attached:
-            return self._attached[name]
-        return self.spark.table(self.qualified(name)).select(*self.logical_schema(name).fieldNames())
+        if self.day_column(name):
+            return self._with_day(name).drop("_day")
+        if name in self._bases and self._stored(name):
+            return self._bases[name].unionByName(self.spark.table(self.qualified(name)), allowMissingColumns=True)
+        return self._bases[name] if name in self._bases else self.spark.table(self.qualified(name))
 
-    def read_partitions(self, name: str, days) -> DataFrame:
-        """Rows of the given partition values only (pruned at planning time)."""
-        part = self.partition_column(name)
-        df = self.spark.table(self.qualified(name)).filter(F.col(part).isin(list(days)))
-        return df.select(*self.logical_schema(name).fieldNames())
+    def read_days(self, name: str, days) -> DataFrame:
+        """Rows of the given days only."""
+        return self._with_day(name).filter(F.col("_day").isin(list(days))).drop("_day")
 
     # -- writes ----------------------------------------------------------------------------------
 
-    def _physical(self, name: str, df: DataFrame) -> DataFrame:
-        if name in self._attached:
-            raise ValueError(f"{name} is attached read-only to this store")
-        if name in DERIVED_PARTITIONS:
-            part, source = DERIVED_PARTITIONS[name]
-            df = df.withColumn(part, utc_date(source))
-        columns = self._physical_columns(name)
+    def _insert(self, name: str, df: DataFrame, run: Column = None) -> None:
+        self.create(name)
+        day = self.day_column(name)
+        if day:
+            df = df.withColumn(day, self.day(name))
+            df = df.withColumn("run", self._current_run(name, F.col(day)) if run is None else run)
+        if name in SNAPSHOT_TABLES:
+            # a date holds at most (skills x segments) rows: one file per date, no small files
+            df = df.repartition(day)
         present = set(df.columns)
-        return df.select(*[F.col(c) if c in present else F.lit(None).alias(c) for c in columns])
-
-    def _refresh(self, name: str) -> None:
-        """Drop cached file listings so later reads in this session see the new files."""
+        stored = self.spark.table(self.qualified(name)).schema.fields
+        df.select(*[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in stored]
+                  ).write.insertInto(self.qualified(name))
+        # drop cached file listings, so that later reads in this session see the new files
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     def append(self, name: str, df: DataFrame) -> None:
-        rows = self._physical(name, df)
-        if name in SNAPSHOT_TABLES:
-            # a date holds at most (skills x segments) rows: one file per date, no small files
-            rows = rows.repartition("snapshot_date")
-        rows.write.insertInto(self.qualified(name))
-        self._refresh(name)
-
-    def replace_partitions(self, name: str, df: DataFrame) -> None:
-        """Rewrite exactly the partitions that occur in ``df`` (already materialized)."""
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            self._physical(name, df).write.insertInto(self.qualified(name), overwrite=True)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        self._refresh(name)
-
-    def replace_snapshot_date(self, name: str, snapshot_date: _dt.date, df: DataFrame) -> None:
-        """Replace one date's rows; an empty ``df`` still clears the date."""
-        columns = [c for c in self._physical_columns(name) if c != "snapshot_date"]
-        view = f"hirelens_replace_{uuid.uuid4().hex[:10]}"
-        df.select(*columns).createOrReplaceTempView(view)
-        try:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.qualified(name)} "
-                f"PARTITION (snapshot_date = DATE'{snapshot_date.isoformat()}') "
-                f"SELECT {', '.join('`' + c + '`' for c in columns)} FROM {view}")
-        finally:
-            self.spark.catalog.dropTempView(view)
-        self._refresh(name)
-
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace the whole table with ``df`` (already materialized)."""
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-        try:
-            self._physical(name, df).write.insertInto(self.qualified(name), overwrite=True)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        self._refresh(name)
+        self._insert(name, df)
+
+    def load(self, tables_dir: str, names) -> "TableStore":
+        """Fill tables with copies of the tables of ``tables_dir``."""
+        for name in names:
+            self.append(name, read_table(self.spark, tables_dir, name))
+        return self
+
+    def stage(self, name: str, df: DataFrame) -> int:
+        """Write whole days as a run that nobody reads yet; returns its number for :meth:`publish`."""
+        run = _dt.datetime.now(_dt.timezone.utc)
+        number = int(run.timestamp() * 1_000_000)
+        self._insert(name, df, F.lit(number).cast("long"))
+        return number
+
+    def staged(self, name: str, run: int) -> DataFrame:
+        return self.spark.table(self.qualified(name)).filter(F.col("run") == run)
+
+    def publish(self, runs: dict) -> None:
+        """Make staged days current, all at once: ``{table: (run, days)}``. A day without staged rows becomes empty."""
+        rows = [(name, day, run) for name, (run, days) in runs.items() for day in days]
+        if not rows:
+            return
+        self._insert("published_days", self.spark.createDataFrame(rows, self._schemas["published_days"]).coalesce(1))
+        for name, day, run in rows:
+            self._current.setdefault(name, {})[day] = run
+
+    def replace_days(self, name: str, df: DataFrame, days) -> None:
+        """Replace the given days of one table with ``df``, which may read the table itself."""
+        self.publish({name: (self.stage(name, df), days)})
 
     def add_columns(self, name: str, fields) -> None:
+        self.create(name)
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({cols})")
-        self._refresh(name)
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")

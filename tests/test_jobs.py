@@ -92,7 +92,7 @@ def test_gold_empty_result_clears_the_date(spark, data_root):
     store.create("silver_postings")
     empty = store.read("silver_postings").filter(F.lit(False))
     results = gold_job.compute_snapshots(empty, store.read("bronze_postings"), day, dt.datetime(2026, 4, 30, 7, tzinfo=UTC))
-    store.replace_snapshot_date("role_skill_snapshots", day, results["role_skill_snapshots"])
+    store.replace_days("role_skill_snapshots", results["role_skill_snapshots"], [day])
     assert store.read("role_skill_snapshots").filter(F.col("snapshot_date") == day).count() == 0
 
 
@@ -160,7 +160,7 @@ def test_evolution_adds_columns_and_is_repeatable(spark):
 def test_evolution_keeps_unknown_columns_and_appends_missing_ones(spark, data_root, tmp_path):
     stored = spark.read.parquet(f"{data_root}/sf0.001/silver_postings.parquet")
     stored.drop("role_type").withColumn("note", F.lit("kept")).write.parquet(str(tmp_path / "silver_postings.parquet"))
-    store = TableStore.scratch(spark, "test").load_as_stored(str(tmp_path), ["silver_postings"])
+    store = TableStore.scratch(spark, "test").attach_as_stored(str(tmp_path), ["silver_postings"])
     columns = [r.column_name for r in evolution.evolve_tables(store, {"silver_postings": SILVER_POSTINGS}).collect()]
     assert columns[-2:] == ["note", "role_type"]
     assert store.read("silver_postings").filter("note = 'kept' AND role_type IS NULL").count() == stored.count()
@@ -175,16 +175,16 @@ def test_second_recleaning_run_reports_no_passes(spark, data_root):
 def test_stopped_backfill_resumes_with_every_row(spark, data_root, monkeypatch):
     store = store_with(spark, data_root, ["silver_postings", "model_replies"], "sf0.001")
     pending = store.read("silver_postings").filter("skills_source IS NULL").count()
-    update = repairs.update_silver
+    update = repairs.update_by_key
 
     def update_and_stop(*args):
         update(*args)
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(repairs, "update_silver", update_and_stop)
+    monkeypatch.setattr(repairs, "update_by_key", update_and_stop)
     with pytest.raises(KeyboardInterrupt):
         repairs.backfill_in_batches(store, budget=20)
-    monkeypatch.setattr(repairs, "update_silver", update)
+    monkeypatch.setattr(repairs, "update_by_key", update)
     assert repairs.backfill_in_batches(store, budget=1000).count() == pending > 20
 
 
