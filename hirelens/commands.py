@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import analytics, gold, learn, quality, repair, silver, similarity, views
-from hirelens.plans import daily, evolution, gold_job, ingest, repairs, silver_job
+from hirelens.plans import ask_model, daily, evolution, gold_job, ingest, repairs, silver_job
 from hirelens.schemas import DEMAND_SNAPSHOTS, SILVER_POSTINGS, SNAPSHOT_TABLES
 from hirelens.session import work_path
 from hirelens.store import TableStore, materialize
@@ -117,6 +117,13 @@ def latest_segment_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.latest_segment_snapshot(t.demand_snapshots, t.salary_snapshots)
 
 
+def slice_segment(spark: SparkSession, tables_dir: str, country: str = None, category: str = None,
+                  role_type: str = None) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return views.slice_segment(t.demand_snapshots, t.salary_snapshots, t.skill_snapshots, t.role_skill_snapshots,
+                               country, category, role_type)
+
+
 def skill_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.skill_growth(_tables(spark, tables_dir).skill_snapshots)
 
@@ -233,6 +240,10 @@ def dedupe_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.dedupe_first_wins(_tables(spark, tables_dir).job_pages)
 
 
+def posting_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.posting_history(_tables(spark, tables_dir).job_pages)
+
+
 def top_skills_from_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: today's skill frequency from silver, ranked into the top 15 per segment."""
     return views.top_skills(skill_frequency_snapshot(spark, tables_dir), "category")
@@ -246,6 +257,7 @@ def _store(spark: SparkSession, tables_dir: str, *names: str) -> TableStore:
 
 
 DEFAULT_RUN_DATE = _dt.date(2026, 5, 1)
+DEFAULT_CALLED_AT = _dt.datetime(2026, 5, 15, 6, 15, tzinfo=_dt.timezone.utc)
 DEFAULT_TRANSFORMED_AT = _dt.datetime(2026, 5, 1, 6, 30, tzinfo=_dt.timezone.utc)
 
 
@@ -254,6 +266,16 @@ def ingest_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_pages(store, store.read("job_pages"))
 
 
+def fetch_and_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir, "bronze_postings", "job_pages")
+    return ingest.fetch_and_ingest(store, _tables(spark, tables_dir).api_responses)
+
+
+def infer_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir, "bronze_postings", "silver_postings", "model_replies")
+    return ask_model.infer_replies(store, DEFAULT_CALLED_AT)
+
+
 def transform_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir, "silver_postings", "bronze_postings")
     return silver_job.transform_to_silver(store, DEFAULT_TRANSFORMED_AT)
@@ -311,6 +333,11 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.daily_refresh(store, DEFAULT_RUN_DATE)
 
 
+def daily_run_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir, "job_pages", "bronze_postings", "silver_postings", "model_replies", *SNAPSHOT_TABLES)
+    return daily.daily_run_with_model(store, _tables(spark, tables_dir).api_responses, DEFAULT_CALLED_AT.date())
+
+
 # --- streams -----------------------------------------------------------------------------------------
 # The stored table file is the stream's source; checkpoints and sinks go to a fresh work folder.
 

@@ -85,6 +85,39 @@ def latest_segment_snapshot(demand: DataFrame, salary: DataFrame) -> DataFrame:
                                           "salary_date", "avg_midpoint", "total_salary_postings")
 
 
+def slice_segment(demand: DataFrame, salary: DataFrame, skills: DataFrame, role_skills: DataFrame,
+                  country: str = None, category: str = None, role_type: str = None) -> DataFrame:
+    """Both trend lines and both top-skill charts of one country, category and role, one row per point.
+
+    A choice that is left out takes the default of :func:`dimension_values`.
+    The choices filter the snapshot tables at the scan, before any ranking;
+    a choice without data gives an empty panel.
+    """
+    chosen = {"country": country, "category": category, "role_type": role_type}
+    if None in chosen.values():
+        defaults = dimension_values(demand, role_skills).filter("is_default").select("dimension", "value").collect()
+        chosen = {name: dict(defaults).get(name) if value is None else value for name, value in chosen.items()}
+
+    def sliced(snapshots, *names):
+        for name in names:
+            snapshots = snapshots.filter(F.col(name) == F.lit(chosen[name]))
+        return snapshots
+
+    def panel(name, rows, position, value, skill=None, sample_size=None):
+        return rows.select(
+            F.lit(name).alias("panel"), F.col(position).cast("int").alias("position"), "snapshot_date",
+            (F.col(skill) if skill else F.lit(None).cast("string")).alias("skill"), F.col(value).cast("double").alias("value"),
+            (F.col(sample_size) if sample_size else F.lit(None).cast("long")).alias("sample_size"))
+
+    top = ("rank", "pct_of_postings", "skill", "total_postings")
+    return (
+        panel("new_postings", new_postings_series(sliced(demand, "country", "category")), "seq", "new_postings_today")
+        .unionByName(panel("salary", salary_series(sliced(salary, "country", "category")), "seq", "avg_midpoint"))
+        .unionByName(panel("category_skills", top_skills(sliced(skills, "country", "category"), "category"), *top))
+        .unionByName(panel("role_skills", top_skills(sliced(role_skills, "country", "role_type"), "role_type"), *top))
+    )
+
+
 def skill_growth(skills: DataFrame) -> DataFrame:
     """Change in share since the previous stored snapshot of the same skill and segment."""
     w = Window.partitionBy("skill", "country", "category").orderBy("snapshot_date")
@@ -238,7 +271,16 @@ FROM skill_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM skill
 GROUP BY ALL
 """
 
-
-def slice_segment(snapshots: DataFrame, country: str, segment: str, value: str) -> DataFrame:
-    """One market segment of a snapshot table (pushed down to the scan as equality filters)."""
-    return snapshots.filter((F.col("country") == F.lit(country)) & (F.col(segment) == F.lit(value)))
+# The default choices: the first country and category, and the default role.
+SLICE_SEGMENT_SQL = f"""
+WITH d AS ({DIMENSION_VALUES_SQL}),
+c AS (SELECT max(value) FILTER (dimension = 'country') AS country, max(value) FILTER (dimension = 'category') AS category,
+             max(value) FILTER (dimension = 'role_type') AS role_type FROM d WHERE is_default)
+SELECT 'new_postings' AS panel, seq AS position, snapshot_date, NULL AS skill, CAST(new_postings_today AS DOUBLE) AS value,
+       NULL AS sample_size FROM ({NEW_POSTINGS_SERIES_SQL}) JOIN c USING (country, category)
+UNION ALL SELECT 'salary', seq, snapshot_date, NULL, avg_midpoint, NULL FROM ({SALARY_SERIES_SQL}) JOIN c USING (country, category)
+UNION ALL SELECT 'category_skills', rank, snapshot_date, skill, pct_of_postings, total_postings
+FROM ({TOP_SKILLS_BY_CATEGORY_SQL}) JOIN c USING (country, category)
+UNION ALL SELECT 'role_skills', rank, snapshot_date, skill, pct_of_postings, total_postings
+FROM ({TOP_SKILLS_BY_ROLE_SQL}) JOIN c USING (country, role_type)
+"""

@@ -1,8 +1,9 @@
-"""Daily ingestion: landed API pages to bronze, first arrival winning, idempotently."""
+"""Daily ingestion: the search API's answers to landed pages, and these to bronze, first arrival winning, idempotently."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.sources import api
 from hirelens.sources import pages as P
 from hirelens.store import TableStore, materialize
 
@@ -40,3 +41,28 @@ def ingest_pages(store: TableStore, pages: DataFrame) -> DataFrame:
     rows = materialize(new_bronze_rows(pages, store.read("bronze_postings")))
     store.append("bronze_postings", rows)
     return rows
+
+
+def land_pages(store: TableStore, answers: DataFrame) -> tuple:
+    """Append the pages of complete answers that ``job_pages`` lacks.
+
+    Returns all pages the runs got, failed ones included, and the appended ones.
+    ``answers`` is read once, so a live source sends each request once.
+    """
+    store.create("job_pages")
+    pages = materialize(api.pages_of_runs(answers))
+    landed = materialize(api.complete_pages(pages).join(store.read("job_pages").select("page_id"), "page_id", "left_anti"))
+    store.append("job_pages", landed)
+    return pages, landed
+
+
+def fetch_and_ingest(store: TableStore, answers: DataFrame) -> DataFrame:
+    """Land the pages of the answered requests and append every posting bronze lacks; returns the appended rows.
+
+    A run's first failed answer and the results that break a rule go to the
+    quarantine. Pages landed earlier by other runs take no part. Running it
+    again on the same answers lands, quarantines and appends nothing, and
+    completes a run that was stopped midway.
+    """
+    pages, _ = land_pages(store, answers)
+    return ingest_pages(store, pages)

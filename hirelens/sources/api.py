@@ -1,83 +1,60 @@
-"""Search-API pages as a Spark data source.
-
-``spark.read.format("job_search")`` issues one request per (country,
-category, page) as its own input partition, so requests run in parallel
-on the executors. The HTTP layer is injected: option ``transport`` names a
-callable ``module:function`` taking ``(country, category, page)`` and
-returning ``(http_status, payload)`` where ``payload`` is the decoded JSON
-object with a ``results`` list. Any non-200 status fails the read, so a
-partial day is never ingested.
+"""The search API: one run's requests as a Spark data source, and answers turned into pages.
+
+``spark.read.format("job_search")`` sends the requests of one run one after
+another, as the API's limits ask for, and gives each answer as it came (the shape of
+``api_responses``). A run ends with its first failed answer. The HTTP layer is
+injected: option ``transport`` names a callable ``module:function`` taking
+``(country, category, page)`` and returning ``(http_status, body)``, the body as text.
+
+Reading the source again sends the requests again: store the answers first.
 """
 
 import datetime as _dt
 import importlib
-import zlib
+import json
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from hirelens.schemas import JOB_PAGES
+from hirelens.functions.dates import as_date
+from hirelens.schemas import API_RESPONSES, JOB_PAGES
 from hirelens.vocabulary import CATEGORIES, COUNTRIES
 
-_RESULT_FIELDS = [f.name for f in JOB_PAGES["results"].dataType.elementType.fields]
-
-
-class FetchFailed(RuntimeError):
-    """A page request returned a non-200 status."""
-
-
-class PageRequest(InputPartition):
-    def __init__(self, country: str, category: str, page: int):
-        super().__init__((country, category, page))
-        self.country, self.category, self.page = country, category, page
-
-
-def _load_transport(spec: str):
-    module, _, name = spec.partition(":")
-    return getattr(importlib.import_module(module), name)
-
+_BODY = T.StructType([JOB_PAGES["results"]])
 
-def _nested(value):
-    return None if value is None else (value.get("display_name") if isinstance(value, dict) else None)
 
-
-def _result_row(r: dict):
-    if r is None:
-        return None
-    values = dict(r)
-    values["location"] = None if r.get("location") is None else (_nested(r.get("location")),)
-    values["company"] = None if r.get("company") is None else (_nested(r.get("company")),)
-    category = r.get("category")
-    values["category"] = None if category is None else (category.get("tag"),)
-    for money in ("salary_min", "salary_max"):
-        if values.get(money) is not None:
-            values[money] = float(values[money])
-    for text in ("id", "salary_is_predicted"):
-        if values.get(text) is not None:
-            values[text] = str(values[text])
-    return tuple(values.get(f) for f in _RESULT_FIELDS)
+def _is_complete(status: int, body: str) -> bool:
+    try:
+        return status == 200 and isinstance(json.loads(body).get("results"), list)
+    except (TypeError, ValueError, AttributeError):
+        return False
 
 
 class JobSearchReader(DataSourceReader):
     def __init__(self, options: dict):
-        self.countries = options.get("countries", ",".join(COUNTRIES)).split(",")
-        self.categories = options.get("categories", ",".join(CATEGORIES)).split(",")
-        self.pages = int(options.get("pages", "1"))
+        self.run_date = as_date(options["run_date"])
+        countries = options.get("countries", ",".join(COUNTRIES)).split(",")
+        categories = options.get("categories", ",".join(CATEGORIES)).split(",")
+        pages = range(1, int(options.get("pages", "1")) + 1)
+        self.requests = [(c, k, p) for c in countries for k in categories for p in pages]
         self.transport = options["transport"]
 
     def partitions(self):
-        return [PageRequest(c, k, p) for c in self.countries for k in self.categories
-                for p in range(1, self.pages + 1)]
+        return [InputPartition(0)]
 
-    def read(self, partition: PageRequest):
-        fetch = _load_transport(self.transport)
-        status, payload = fetch(partition.country, partition.category, partition.page)
-        if status != 200:
-            raise FetchFailed(f"{partition.country}/{partition.category} page {partition.page}: HTTP {status}")
-        fetched_at = _dt.datetime.now(_dt.timezone.utc)
-        key = f"{partition.country}|{partition.category}|{partition.page}|{fetched_at.isoformat()}"
-        page_id = zlib.crc32(key.encode()) | (int(fetched_at.timestamp()) << 32)
-        results = [_result_row(r) for r in (payload or {}).get("results") or []]
-        yield (page_id, partition.country, partition.category, partition.page, fetched_at, status, results)
+    def read(self, partition: InputPartition):
+        module, _, name = self.transport.partition(":")
+        fetch = getattr(importlib.import_module(module), name)
+        last_id = 0
+        for country, category, page in self.requests:
+            status, body = fetch(country, category, page)
+            now = _dt.datetime.now(_dt.timezone.utc)
+            last_id = max(last_id + 1, int(now.timestamp() * 1_000_000))
+            yield last_id, self.run_date, country, category, page, now, status, body
+            if not _is_complete(status, body):
+                return
 
 
 class JobSearchDataSource(DataSource):
@@ -86,18 +63,44 @@ class JobSearchDataSource(DataSource):
         return "job_search"
 
     def schema(self):
-        return JOB_PAGES
+        return API_RESPONSES
 
     def reader(self, schema):
         return JobSearchReader(self.options)
 
 
-def read_pages(spark, transport: str, countries=None, categories=None, pages: int = 1):
-    """Fetch one landed page per request as a ``job_pages``-shaped DataFrame."""
+def request_pages(spark, transport: str, run_date, countries=None, categories=None, pages: int = 1) -> DataFrame:
+    """The answers to one run's requests, shaped like ``api_responses``."""
     spark.dataSource.register(JobSearchDataSource)
     reader = spark.read.format("job_search").option("transport", transport).option("pages", str(pages))
+    reader = reader.option("run_date", str(run_date))
     if countries:
         reader = reader.option("countries", ",".join(countries))
     if categories:
         reader = reader.option("categories", ",".join(categories))
     return reader.load()
+
+
+def _results() -> Column:
+    """The answer's postings; NULL unless the whole body is valid JSON, so a body that was cut short gives none."""
+    valid = (F.col("http_status") == 200) & F.try_parse_json("body").isNotNull()
+    return F.when(valid, F.from_json("body", _BODY)["results"])
+
+
+def pages_of_runs(answers: DataFrame) -> DataFrame:
+    """``job_pages`` rows for the answers that each run got, its first failed one last and with NULL results.
+
+    Recorded answers to requests that a run sent no more are left out. Only
+    the time of the first failure is gathered per run, not its answers.
+    """
+    pages = answers.select(
+        "run_date", F.col("response_id").alias("page_id"), "country", "category", "page_number",
+        F.col("responded_at").alias("fetched_at"), "http_status", _results().alias("results"))
+    moment = F.struct("fetched_at", "page_id")
+    ends = pages.filter(F.col("results").isNull()).groupBy("run_date").agg(F.min(moment).alias("end"))
+    return (pages.join(ends, "run_date", "left").filter(F.col("end").isNull() | (moment <= F.col("end")))
+            .select(*JOB_PAGES.fieldNames()))
+
+
+def complete_pages(pages: DataFrame) -> DataFrame:
+    return pages.filter(F.col("results").isNotNull())

@@ -5,7 +5,7 @@ fetch time and a ``results`` array of nested postings. These operators turn
 pages into flat bronze-shaped rows without ever inferring a schema.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BRONZE_COLUMNS = [
@@ -79,6 +79,29 @@ def dedupe_first_wins(pages: DataFrame) -> DataFrame:
     return picked.select("page_id", "position", *BRONZE_COLUMNS)
 
 
+HISTORY_FIELDS = ["title", "description", "location", "company", "salary_min", "salary_max"]
+
+
+def posting_history(pages: DataFrame) -> DataFrame:
+    """Every version a posting went through on the landed pages, with its period and number of sightings.
+
+    Ingestion keeps a posting's first arrival only. Here a sighting that
+    differs from the one before it, in arrival order, starts a new version, even if it
+    returns to earlier values; NULL equals NULL. A posting is seen once per
+    page, so its sightings fit one window.
+    """
+    of_posting = Window.partitionBy("job_id")
+    arrival = of_posting.orderBy("ingested_at", "page_id", "position")
+    values = F.struct(*HISTORY_FIELDS)
+    seen = valid_results(pages).select("job_id", "page_id", "position", "ingested_at", values.alias("values"))
+    changed = ~F.lag("values").over(arrival).eqNullSafe(F.col("values"))
+    versions = seen.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(arrival).cast("int"))
+    periods = versions.groupBy("job_id", "version").agg(
+        F.first("values").alias("values"), F.min("ingested_at").alias("valid_from"), F.count(F.lit(1)).alias("sightings"))
+    return periods.select("job_id", "version", "values.*", "valid_from",
+                          F.lead("valid_from").over(of_posting.orderBy("version")).alias("valid_to"), "sightings")
+
+
 # Reference SQL (DuckDB dialect) stating the same results, used by the tests.
 FLATTEN_POSTINGS_SQL = """
 SELECT page_id, CAST(i - 1 AS INTEGER) AS position, results[i].id AS job_id, results[i].title AS title,
@@ -118,3 +141,32 @@ SELECT job_id, title, description, location, company, salary_min, salary_max, sa
        category, ingested_at, country, redirect_url, contract_type
 FROM ({DEDUPE_FIRST_WINS_SQL}) WHERE job_id NOT IN (SELECT job_id FROM bronze_postings)
 """
+
+POSTING_HISTORY_SQL = f"""
+WITH f AS ({_FLAT_WITH_CATEGORY}),
+s AS (SELECT *, {{'a': title, 'b': description, 'c': location, 'd': company, 'e': salary_min, 'f': salary_max}} AS v
+      FROM f WHERE job_id IS NOT NULL AND job_id <> '' AND has_category),
+c AS (SELECT *, lag(v) OVER w IS DISTINCT FROM v AS changed FROM s WINDOW w AS (PARTITION BY job_id ORDER BY fetched_at, page_id, position)),
+n AS (SELECT *, sum(changed::INT) OVER (PARTITION BY job_id ORDER BY fetched_at, page_id, position) AS version FROM c),
+p AS (SELECT job_id, version, v, min(fetched_at) AS valid_from, count(*) AS sightings FROM n GROUP BY ALL)
+SELECT job_id, CAST(version AS INTEGER) AS version, v.a AS title, v.b AS description, v.c AS location, v.d AS company,
+       v.e AS salary_min, v.f AS salary_max, valid_from,
+       lead(valid_from) OVER (PARTITION BY job_id ORDER BY version) AS valid_to, sightings
+FROM p
+"""
+
+_RESULT_JSON = """{"results": [{"id": "VARCHAR", "title": "VARCHAR", "description": "VARCHAR",
+  "location": {"display_name": "VARCHAR"}, "company": {"display_name": "VARCHAR"}, "salary_min": "DOUBLE",
+  "salary_max": "DOUBLE", "salary_is_predicted": "VARCHAR", "created": "VARCHAR", "category": {"tag": "VARCHAR"},
+  "redirect_url": "VARCHAR", "contract_type": "VARCHAR"}]}"""
+
+FETCH_AND_INGEST_SQL = f"""
+WITH answers AS (
+  SELECT *, http_status = 200 AND coalesce(json_valid(body), false) AS complete FROM api_responses),
+ends AS (SELECT run_date, min((responded_at, response_id)) AS failed FROM answers WHERE NOT complete GROUP BY run_date),
+job_pages AS (
+  SELECT response_id AS page_id, country, responded_at AS fetched_at, http_status, from_json(body, '{_RESULT_JSON}').results AS results
+  FROM answers LEFT JOIN ends USING (run_date)
+  WHERE complete AND (failed IS NULL OR (responded_at, response_id) < failed))
+{INGEST_PAGES_TO_BRONZE_SQL}
+"""

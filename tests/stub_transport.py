@@ -1,4 +1,6 @@
-"""Made-up search-API responses for the page source tests (no network)."""
+"""Made-up search-API answers for the page source tests (no network)."""
+
+import json
 
 
 def ok_pages(country, category, page):
@@ -12,8 +14,13 @@ def ok_pages(country, category, page):
          "location": None, "company": None, "salary_min": None, "salary_max": None,
          "salary_is_predicted": "1", "created": "2026-05-01", "category": None},
     ]
-    return 200, {"results": results}
+    return 200, json.dumps({"results": results})
 
 
 def failing_pages(country, category, page):
-    return (503, None) if category == "engineering-jobs" else ok_pages(country, category, page)
+    return (503, "try again later") if category == "engineering-jobs" else ok_pages(country, category, page)
+
+
+def cut_off_pages(country, category, page):
+    status, body = ok_pages(country, category, page)
+    return status, body[:-40] if category == "accounting-finance-jobs" else body

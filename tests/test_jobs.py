@@ -202,3 +202,31 @@ def test_daily_refresh_rerun_changes_nothing(spark, data_root):
         k: v for k, v in first.items() if k not in ("bronze", "silver")}
     again = store.read("skill_snapshots").filter(F.col("snapshot_date") == day).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, gold_rows))
+
+
+def files_of(store, name):
+    return set(store.spark.table(store.qualified(name)).inputFiles()) if store.spark.catalog.tableExists(f"{store.database}.{name}") else set()
+
+
+def test_repair_of_one_day_writes_one_day(spark, data_root):
+    store = TableStore.scratch(spark, "test").attach_folder(f"{data_root}/sf0.01", ["silver_postings"])
+    silver = store.read("silver_postings")
+    day = silver.selectExpr("max(cast(transformed_at AS date))").first()[0]
+    on_day = silver.filter(F.to_date("transformed_at") == day)
+    assert not files_of(store, "silver_postings")
+    changes = on_day.limit(3).select("job_id", F.array(F.lit("COBOL")).alias("skills")).checkpoint()
+    for _ in range(2):
+        assert repairs.update_by_key(store, "silver_postings", changes, ["skills"]) == 3
+        assert {file.split("transform_date=")[1][:10] for file in files_of(store, "silver_postings")} == {str(day)}
+        after = store.read("silver_postings")
+        assert after.exceptAll(silver).count() == 3 == silver.exceptAll(after).count()
+        assert after.filter("skills = array('COBOL')").count() == 3 and after.count() == silver.count()
+    # a row that arrives for a repaired day joins it
+    store.append("silver_postings", on_day.limit(1).withColumn("job_id", F.lit("new")))
+    assert store.read("silver_postings").count() == silver.count() + 1
+
+
+def test_appending_writes_only_new_rows(spark, data_root):
+    store = TableStore.scratch(spark, "test").attach_folder(f"{data_root}/sf0.01", ["bronze_postings", "job_pages"])
+    added = ingest.ingest_pages(store, store.read("job_pages"))
+    assert spark.read.parquet(*files_of(store, "bronze_postings")).count() == added.count() > 0

@@ -47,6 +47,9 @@ REFERENCE_SQL = {
     "typed_postings": silver.TYPED_POSTINGS_SQL,
     "unprocessed_postings": silver.UNPROCESSED_POSTINGS_SQL,
     "roles_from_replies": silver.ROLES_FROM_REPLIES_SQL,
+    "slice_segment": views.SLICE_SEGMENT_SQL,
+    "fetch_and_ingest": pages.FETCH_AND_INGEST_SQL,
+    "posting_history": pages.POSTING_HISTORY_SQL,
     "flatten_postings": pages.FLATTEN_POSTINGS_SQL,
     "check_constraints": pages.CHECK_CONSTRAINTS_SQL,
     "dedupe_first_wins": pages.DEDUPE_FIRST_WINS_SQL,
