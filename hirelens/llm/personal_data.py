@@ -45,6 +45,11 @@ def digits_of(text: str) -> str:
     return re.sub(r"[^0-9]", "", text)
 
 
+def is_byte(number: str) -> bool:
+    significant = number.lstrip("0")
+    return len(significant) < 4 and int(significant or 0) < 256
+
+
 def emails(text: str) -> list[Span]:
     """Addresses, each found from its at sign outwards, so that long runs of letters cost nothing."""
     spans, free, at = [], 0, text.find("@")
@@ -63,7 +68,7 @@ def emails(text: str) -> list[Span]:
 def patterned(text: str) -> list[Span]:
     """Spans that the fixed patterns find, kind by kind."""
     spans = emails(text)
-    spans += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split("."))]
+    spans += [(*m.span(), "ip") for m in _IP.finditer(text) if all(is_byte(part) for part in m[0].split("."))]
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 14 and 14 <= len(digits := digits_of(match[0])) <= 19 and passes_luhn(digits):
             spans.append((*match.span(), "card"))
@@ -241,17 +246,19 @@ def find_personal_data(text: str, weights: np.ndarray) -> tuple[list[Span], list
     return fixed, free_of(learned, fixed)
 
 
+def scan(text: str, weights: np.ndarray) -> tuple:
+    """Counts of the patterned spans by kind, their digest, and all spans as text."""
+    fixed, learned = find_personal_data(text, weights)
+    counts = [sum(kind == span[2] for span in fixed) for kind in KINDS]
+    return *counts, digest(fixed, KINDS), written(fixed + learned, KINDS)
+
+
 def personal_data_functions() -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Two column functions with a newly trained field: what a text holds, and the text without it."""
     weights = train(made_up_examples(TRAINING_EXAMPLES, seed=7))
 
     def scanner() -> Callable[[str], tuple]:
-        def scan(text: str) -> tuple:
-            fixed, learned = find_personal_data(text, weights)
-            counts = [sum(kind == span[2] for span in fixed) for kind in KINDS]
-            return *counts, digest(fixed, KINDS), written(fixed + learned, KINDS)
-
-        return scan
+        return lambda text: scan(text, weights)
 
     def redacter() -> Callable[[str], tuple]:
         def redact(text: str) -> tuple:
@@ -275,8 +282,8 @@ def personal_data_functions() -> tuple[Callable[[Column], Column], Callable[[Col
 def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document: counts, digest and places; null and empty texts have none."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
-    scan, _ = personal_data_functions()
-    return documents.select("doc_id", scan(F.col("text")).alias("found")).select("doc_id", "found.*")
+    found, _ = personal_data_functions()
+    return documents.select("doc_id", found(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
 def redact_personal_data(documents: DataFrame) -> DataFrame:

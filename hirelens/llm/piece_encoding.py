@@ -15,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ REMEMBERED_WORDS = 500_000
 _BASE = 0x9E3779B97F4A7C15
 _NEVER = 1 << 40
 _SLOT_BITS = 20
+_LETTER = r"[^\W\d_]"
 
 
 class SortedKeys:
@@ -112,22 +114,25 @@ def load_model(path: str) -> PieceModel:
             priority[number] = rank[number] if len(piece) > 1 else -1
             left[number], right[number] = last
     reached = {_hash(piece): number for piece, number in plain.items() if priority[number] < _NEVER}
+    other_signs = {c for piece in plain for c in piece if re.fullmatch(_LETTER, c) and not c.isalpha()}  # such as raised digits
     after_letters = {b for piece in plain for a, b in zip(piece, piece[1:]) if a.isalpha()}
     return PieceModel(
         processor.serialized_model_proto(), pieces, plain, pieces.index("<0x00>"),
-        priority, left, right, SortedKeys(reached), SortedKeys(pairs), word_pattern(after_letters),
+        priority, left, right, SortedKeys(reached), SortedKeys(pairs), word_pattern(after_letters, other_signs),
     )
 
 
-def word_pattern(after_letters: set[str]) -> str:
+def word_pattern(after_letters: set[str], other_signs: set[str]) -> str:
     """Pattern of the parts of a text that no merge leaves.
 
     A part ends before a space, at a line break, and between a letter and a
-    punctuation mark where no piece has that mark after a letter.
+    punctuation mark where no piece has that mark after a letter. ``other_signs`` are no letters, though
+    regular expressions take them for some.
     """
     marks = "".join(mark for mark in ".,;:!?" if mark not in after_letters) or "\n"
     rest = f"[^{SPACE}\n{marks}]"
-    return rf"{SPACE}*(?:[{marks}]+{rest}*|{rest}+)(?:(?<![^\W\d_])[{marks}]+{rest}*)*|{SPACE}+|\n"
+    letter = _LETTER[:-1] + re.escape("".join(sorted(other_signs))) + "]"
+    return rf"{SPACE}*(?:[{marks}]+{rest}*|{rest}+)(?:(?<!{letter})[{marks}]+{rest}*)*|{SPACE}+|\n"
 
 
 def _hash(piece: str) -> int:
@@ -201,10 +206,15 @@ class Encoder:
         self.characters = {piece for piece in model.plain if len(piece) == 1}
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model.file)
         self.split = re.compile(model.word_parts).findall
-        self.known: dict[str, np.ndarray] = {}
+        self.forget()
         self.written = [piece.replace(SPACE, " ").encode() for piece in model.pieces]
         self.written[model.byte_zero:model.byte_zero + 256] = [bytes([value]) for value in range(256)]
 
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}  # numbers of words
+        self.ids = np.empty(0, np.int32)  # of all known words, one after another
+        self.ends = np.zeros(1, np.int64)  # of each word's ids; the first entry is no word's
+
     def learn(self, words: set[str]) -> None:
         """Encode new words, those of one length together.
 
@@ -212,27 +222,38 @@ class Encoder:
         vocabulary lacks are rare; the library encodes words with them.
         """
         by_length = defaultdict(list)
+        ids, sizes = [self.ids], [0]
         for word in words:
             if word.startswith(SPACE * 2) or not self.characters.issuperset(word):
                 # The line break keeps the library's leading space apart from the word.
-                self.known[word] = np.array(self.library.encode("\n" + word)[2:], np.int32)
+                ids.append(np.array(self.library.encode("\n" + word)[2:], np.int32))
+                sizes.append(len(ids[-1]))
+                self.known[word] = len(self.known) + 1
             else:
                 by_length[len(word)].append(word)
         for length, equal in by_length.items():
             step = max(1, LETTERS_AT_ONCE // length)
             for start in range(0, len(equal), step):
                 some = equal[start:start + step]
-                ids = encode_equal(some, self.model)
-                flat, ends = ids[ids >= 0].astype(np.int32), np.cumsum((ids >= 0).sum(axis=1)).tolist()
-                self.known.update((word, flat[a:b]) for word, a, b in zip(some, [0, *ends], ends))
+                found = encode_equal(some, self.model)
+                ids.append(found[found >= 0].astype(np.int32))
+                sizes += (found >= 0).sum(axis=1).tolist()
+                self.known.update(zip(some, range(len(self.known) + 1, len(self.known) + 1 + len(some))))
+        self.ids = np.concatenate(ids)
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes[1:], dtype=np.int64))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [self.split(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        self.learn(set().union(*words) - self.known.keys())
-        none = np.empty(0, np.int32)
-        return [np.concatenate(list(map(self.known.__getitem__, some))) if some else none for some in words]
+            self.forget()
+        if new := set().union(*words) - self.known.keys():
+            self.learn(new)
+        counts = np.array([len(some) for some in words])
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
+        starts, sizes = self.ends[numbers - 1], self.ends[numbers] - self.ends[numbers - 1]
+        reached = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.repeat(starts - reached[:-1], sizes) + np.arange(reached[-1])]
+        return np.split(ids, reached[np.cumsum(counts)[:-1]])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids, without the space put before the first word."""

@@ -98,11 +98,15 @@ def is_ssh_key(data: bytes) -> bool:
     return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-"))
 
 
-def decoded(run: str) -> bytes | None:
+def is_hex(body: str) -> bool:
+    return len(body) % 2 == 0 and bool(re.fullmatch(r"[0-9a-fA-F]+", body))
+
+
+def decoded(run: str, in_hex: bool | None = None) -> bytes | None:
     """The bytes that a run of hex or base64 characters (either alphabet) stands for."""
     body = run.rstrip("=")
     try:
-        if re.fullmatch(r"[0-9a-fA-F]+", body) and len(body) % 2 == 0:
+        if is_hex(body) if in_hex is None else in_hex:
             return bytes.fromhex(body)
         return base64.b64decode(body.translate({45: 43, 95: 47}) + "=" * (-len(body) % 4), validate=True)
     except (binascii.Error, ValueError):
@@ -121,6 +125,38 @@ def is_signed_token(run: str) -> bool:
         return False
 
 
+def may_be_key(head: bytes, size: int) -> bool:
+    """Whether data of ``size`` bytes that begins with ``head`` can be a key, by the lengths stated there."""
+    if head.startswith(b"openssh-key-v1\0"):
+        return True
+    if head[:1] == bytes([_SEQUENCE]) and len(head) > 1:
+        width = max(0, head[1] - 0x80)
+        stated = int.from_bytes(head[2:2 + width], "big") if width else head[1]
+        return width <= 4 and 2 + width + stated == size
+    second = 4 + int.from_bytes(head[:4], "big")
+    return head[4:].startswith((b"ssh-", b"ecdsa-")) and second + 4 + int.from_bytes(head[second:second + 4], "big") <= size
+
+
+def key_in(run: str) -> int | None:
+    """Where in a run of encoded characters a key starts that ends with the run.
+
+    A path or name before the key may consist of the same characters, so there can be
+    many places to start from. Most are ruled out by their first bytes.
+    """
+    body = run.rstrip("=")
+    hex_from = len(body.rstrip("0123456789abcdefABCDEF"))
+    for match in _KEY_START.finditer(body):
+        start = match.start()
+        length = len(body) - start
+        in_hex = start >= hex_from and length % 2 == 0
+        head = decoded(body[start:start + 64], in_hex)
+        if head and may_be_key(head, length // 2 if in_hex else length * 3 // 4):
+            data = decoded(body[start:], in_hex)
+            if data and (is_der_key(data) or is_ssh_key(data)):
+                return start
+    return None
+
+
 def proven_secrets(text: str) -> list[Span]:
     """Encoded keys and signed tokens whose decoded structure proves what they are."""
     spans = []
@@ -132,12 +168,9 @@ def proven_secrets(text: str) -> list[Span]:
     if "ey" in text:
         spans += [(*match.span(), "signed_token") for match in _TOKEN.finditer(text) if is_signed_token(match[0])]
     for match in _ENCODED.finditer(text):
-        # A path or name before the key may consist of the same characters.
-        for start in _KEY_START.finditer(match[0]):
-            data = decoded(match[0][start.start():])
-            if data and (is_der_key(data) or is_ssh_key(data)):
-                spans.append((match.start() + start.start(), match.end(), "key"))
-                break
+        start = key_in(match[0])
+        if start is not None:
+            spans.append((match.start() + start, match.end(), "key"))
     return spans
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterable
 
 Span = tuple[int, int, str]
@@ -20,5 +21,12 @@ def digest(spans: Iterable[Span], kinds: tuple[str, ...]) -> str:
 
 def free_of(spans: Iterable[Span], taken: Iterable[Span]) -> list[Span]:
     """The spans that share no character with one of ``taken``."""
-    taken = list(taken)
-    return [span for span in spans if not any(span[0] < end and start < span[1] for start, end, _ in taken)]
+    starts, ends = [], []
+    for start, end, _ in sorted(taken):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    places = ((span, bisect_left(starts, span[1])) for span in spans)  # taken stretches that start before the span ends
+    return [span for span, before in places if not before or ends[before - 1] <= span[0]]
