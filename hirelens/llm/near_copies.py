@@ -5,12 +5,13 @@ a group of copies. The join is organised by a matrix of tokens (shingles) and gr
 
 1. Texts with the same shingles are one set from here on.
 2. Two similar sets share several of their rarest shingles. Sets that share one
-   form a group around the member that shares most. Those that have too few in
-   common with the rest of the group leave it; the others are compared with the centre.
-3. A member that is not linked to the centre may still be linked to another one.
-   The group's matrix column, the union of its members' shingles, bounds how many
-   a member can share with any of them, and so the sizes of the sets that it can
-   link to. Only members of these sizes are opened and compared.
+   form a group around the member that shares most. The group's matrix column, the
+   tokens that several members hold, bounds what a member can share with any other; members that have too
+   few in common with it leave. The others are compared with the centre.
+3. A member that is not linked to the centre may still be linked to another one. Members
+   are then described by how they differ from the centre: shingles that they add or lack. Two that
+   differ in nothing alike can only be linked if both are linked to the centre. Two linked ones share most of their
+   differences, also some of the rarest in the group. Only such pairs are opened and compared.
 
 No link is lost: every comparison that is left out is ruled out by a bound, or
 joins two sets that are linked to the same centre.
@@ -32,7 +33,12 @@ from hirelens.session import checkpoint_root, shuffles_freed_early
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
 FREQUENCY_SLOTS = 1 << 16  # shingles are ordered by how often their slot occurs: rare ones first
-MIN_SHARED = 4  # rare shingles that two similar sets have in common; chance seldom gives so many
+MIN_SHARED = 4  # rare shingles that two similar sets have in common at least; chance seldom gives so many
+SHARED_PART = 16  # large sets have one in so many in common: more than a shared passage or licence gives
+
+DIFFERENCES = 8  # that two members must share to be opened, if their sizes demand as many
+ORDER_MEMBERS = 100  # members of a group that show which differences are frequent there
+HOT_PART = 1000  # a set held by one in so many documents, or more of them, is looked up without a shuffle
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -72,63 +78,75 @@ def slot_frequencies(documents: DataFrame, words: int) -> np.ndarray:
     return frequencies
 
 
+def shared_rare(size: int) -> int:
+    """How many of its rarest shingles a set of this size is described by beyond those that a similar set may lack."""
+    return max(MIN_SHARED, size // SHARED_PART)
+
+
 def profile(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` shingles, ``set_id``, and the ``rare`` ones, of which similar sets share ``MIN_SHARED``.
+    """``doc_id``, ``n`` shingles, ``set_id``, the ``rare`` ones, and how many of these it shares with a similar set at ``least``.
 
-    Similar sets have at least ``percent`` of the larger one in common, and what
-    is left out of ``rare`` can hold all but ``MIN_SHARED`` of these at most.
+    Similar sets have at least ``percent`` of the larger one in common, and what is left out of ``rare``
+    can hold all but :func:`shared_rare` of these at most. The smaller set's number holds for both.
     """
     frequencies = documents.sparkSession.sparkContext.broadcast(slot_frequencies(documents, words))
 
     def column(texts: pa.Array) -> pa.Array:
-        sizes, ids, rare = [], [], []
+        sizes, ids, rare, least = [], [], [], []
         for shingles in _sets(texts, words):
             order = np.lexsort((shingles, frequencies.value[shingles >> np.uint64(48)]))
             size = len(shingles)
             common = -(-percent * size // 100)
             sizes.append(size)
             ids.append(_set_id(shingles))
-            rare.append(shingles[order[:size - common + MIN_SHARED]].view(np.int64))
+            rare.append(shingles[order[:size - common + shared_rare(size)]].view(np.int64))
+            least.append(shared_rare(common))
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
-            ["n", "set_id", "rare"],
+            [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(rare, pa.list_(pa.int64())), pa.array(least, pa.int32())],
+            ["n", "set_id", "rare", "least"],
         )
 
     described = _batched(column, T.StructType([
         T.StructField("n", T.LongType()), T.StructField("set_id", T.LongType()), T.StructField("rare", T.ArrayType(T.LongType())),
+        T.StructField("least", T.IntegerType()),
     ]))
     return documents.select("doc_id", described(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
 def with_common_tokens(tokens: DataFrame) -> DataFrame:
-    """Rows ``id``, ``token`` whose token others hold too, of ids with at least ``MIN_SHARED`` such tokens.
+    """Rows ``id``, ``token`` whose token others hold too, of ids with ``least`` such tokens or more.
 
     Every id that goes takes holders away from its tokens, so this is done three
     times; what chance has brought together is mostly gone by then.
     """
     for _ in range(3):
         holders = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-        tokens = tokens.select("id", "token").join(holders, "token").checkpoint()
-        likely = tokens.groupBy("id").agg(F.count("*").alias("common")).where(F.col("common") >= MIN_SHARED)
+        tokens = tokens.select("id", "token", "least").join(holders, "token").checkpoint()
+        likely = tokens.groupBy("id", "least").agg(F.count("*").alias("common")).where("common >= least")
         tokens = tokens.join(likely.select("id"), "id", "left_semi")
     return tokens
 
 
 def with_company(groups: DataFrame, members: DataFrame) -> DataFrame:
-    """Rows ``a``, ``b`` of ``groups`` whose ``a`` has ``MIN_SHARED`` rare tokens that others in the group around ``b`` hold.
+    """Rows ``a``, ``b`` of ``groups`` whose ``a`` has ``least`` rare tokens or more that others in the group around ``b`` hold.
 
     Two linked sets share that many, and every group that has both of them sees it.
     """
-    held = groups.join(members.select(F.col("id").alias("a"), "token"), "a")
+    held = groups.join(members.select(F.col("id").alias("a"), "token", "least"), "a")
     column = held.groupBy("b", "token").agg(F.count("*").alias("holders")).where("holders > 1").select("b", "token")
-    return held.join(column, ["b", "token"]).groupBy("a", "b").agg(F.count("*").alias("common")).where(F.col("common") >= MIN_SHARED).select("a", "b")
+    return held.join(column, ["b", "token"]).groupBy("a", "b", "least").agg(F.count("*").alias("common")).where("common >= least").select("a", "b")
 
 
-def shingles_of(words: int) -> Callable[[Column], Column]:
-    return _batched(
-        lambda texts: pa.array([one.view(np.int64) for one in _sets(texts, words)], pa.list_(pa.int64())),
-        T.ArrayType(T.LongType()),
-    )
+def sets_of(texts: Column, words: int) -> Column:
+    """Each text's ``set_id`` and all its ``shingles``."""
+
+    def column(texts: pa.Array) -> pa.Array:
+        found = list(_sets(texts, words))
+        shingles = pa.array([one.view(np.int64) for one in found], pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([pa.array(map(_set_id, found), pa.int64()), shingles], ["set_id", "shingles"])
+
+    kind = T.StructType([T.StructField("set_id", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
+    return _batched(column, kind)(texts)
 
 
 def similar(shared: str, first: str, second: str, percent: int) -> Column:
@@ -154,27 +172,62 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sized.join(linked, ["a", "b"], "left").select("a", "b", "n_a", F.coalesce("linked", F.lit(False)).alias("linked"))
 
 
+def differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """What each member ``a`` adds to the centre ``b`` (the shingle) or lacks (its complement), rare ones in the group first.
+
+    The order comes from a few members of each group. It decides how many pairs are opened, never which are linked.
+    """
+    apart = (
+        members.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
+        .withColumn("lacks", F.transform(F.array_except("of_b", "of_a"), lambda shingle: F.bitwise_not(shingle)))
+        .select("a", "b", "n_a", "linked", F.concat(F.array_except("of_a", "of_b"), "lacks").alias("differences"))
+        .checkpoint()
+    )
+    every = apart.groupBy("b").agg((F.count("*") / ORDER_MEMBERS).cast("long").alias("more")).withColumn("every", F.col("more") + 1)
+    shown = apart.join(every.select("b", "every"), "b").where("pmod(xxhash64(a), every) = 0")
+    usual = (
+        shown.select("b", F.explode("differences").alias("key")).groupBy("b", "key").agg(F.count("*").alias("n"))
+        .where(F.col("n") >= ORDER_MEMBERS // 20).groupBy("b").agg(F.array_sort(F.collect_list(F.struct("n", "key")))["key"].alias("usual"))
+    )
+    known = apart.join(usual, "b", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
+    rare = F.sort_array(F.array_except("differences", "usual"))
+    return known.select("a", "b", "n_a", "linked", F.concat(rare, F.array_intersect("usual", "differences")).alias("differences"))
+
+
 def open_groups(checked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs within groups that the centre leaves undecided and the token union does not rule out.
+    """Pairs within groups that the centre leaves undecided and their differences from it do not rule out.
 
     ``checked`` has every member ``a`` of the group around ``b`` with its size and
-    whether it is linked to ``b``.
+    whether it is linked to ``b``. Two linked sets differ in ``most`` shingles at most, so one of them has
+    at most half as many differences from the centre that the other lacks. Among its first ones and the other's, they share ``needed``.
     """
-    unsettled = checked.groupBy("b").agg(F.count_if(~F.col("linked")).alias("apart"), F.count_if(F.col("a") != F.col("b")).alias("others"))
-    unsettled = unsettled.where("apart > 0 AND others > 1").select("b")
-    members = checked.join(unsettled, "b")
-    held = members.join(sets.select(F.col("id").alias("a"), "shingles"), "a")
-    union = held.select("b", F.explode("shingles").alias("token")).groupBy("b", "token").agg(F.count("*").alias("holders"))
-    asked = held.where(~F.col("linked")).select("a", "b", "n_a", F.explode("shingles").alias("token"))
-    bounds = asked.join(union.where("holders > 1"), ["b", "token"]).groupBy("a", "b", "n_a").agg(F.count("*").alias("most"))
-    # A set of n shingles that shares at most m with another can only be similar to one of up to (100 + p) * m / p - n.
-    reach = bounds.withColumn("largest", F.expr(f"least((100 + {percent}) * most div {percent} - n_a, 100 * n_a div {percent})"))
-    reach = reach.withColumn("smallest", F.expr(f"({percent} * n_a + 99) div 100")).where("largest >= smallest")
-    others = members.select(F.col("a").alias("other"), "b", F.col("n_a").alias("size"))
+    others = checked.where("a != b")
+    unsettled = others.groupBy("b").agg(F.count_if(~F.col("linked")).alias("apart"), F.count("*").alias("others"))
+    members = others.join(unsettled.where("apart > 0 AND others > 1").select("b"), "b")
+    described = (
+        differences(members, sets)
+        .withColumn("most", F.expr(f"n_a * {100 - percent} div {percent}"))
+        .withColumn("needed", F.expr(f"greatest(1, least({DIFFERENCES}, size(differences) - most div 2))"))
+        .checkpoint()
+    )
+    unseen = "greatest(0, size(differences) - {})"
+    few, many = "cast(most div 2 + needed as int)", f"cast(most + {DIFFERENCES} as int)"
+    asking = described.select(
+        "a", "b", "n_a", "linked", "needed", F.size("differences").alias("d_a"), F.expr(unseen.format(few)).alias("unseen_a"),
+        F.explode(F.expr(f"slice(differences, 1, {few})")).alias("key"))
+    asked = described.select(
+        F.col("a").alias("other"), "b", F.col("n_a").alias("n_other"), F.col("linked").alias("other_linked"), F.size("differences").alias("d_other"),
+        F.expr(unseen.format(many)).alias("unseen_other"), F.explode(F.expr(f"slice(differences, 1, {many})")).alias("key"))
+    met = asking.where("NOT linked").join(asked, ["b", "key"]).unionByName(
+        asking.where("linked").join(asked.where("NOT other_linked"), ["b", "key"]))
+    pair = ["b", "a", "other", "needed", "n_a", "n_other", "d_a", "d_other", "unseen_a", "unseen_other"]
+    # The members differ from each other where only one differs from the centre; linked ones do so in few places.
+    apart = f"n_a + n_other - 2 * (({percent} * (n_a + n_other) + {99 + percent}) div {100 + percent})"
     return (
-        reach.withColumn("size", F.explode(F.sequence("smallest", "largest")))
-        .join(others, ["b", "size"])
-        .where("a != other")
+        met.where("a != other").where(similar("least(n_a, n_other)", "n_a", "n_other", percent))
+        .groupBy(*pair).agg(F.count("*").alias("shared")).where("shared >= needed")
+        .where(f"d_a + d_other - 2 * (shared + unseen_a + unseen_other) <= {apart}")
         .select(F.least("a", "other").alias("a"), F.greatest("a", "other").alias("b"))
         .distinct()
     )
@@ -202,6 +255,47 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def with_names(profiles: DataFrame, names: DataFrame) -> DataFrame:
+    """Documents with the columns of their set; sets with very many copies don't gather them in one task."""
+    hot = F.broadcast(names.where(F.col("copies") * HOT_PART >= profiles.count()))  # HOT_PART rows at most
+    return profiles.join(hot, "set_id").unionByName(
+        profiles.join(hot, "set_id", "left_anti").join(names, "set_id", "left"))
+
+
+def grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n`` shingles, ``set_id``, and the ``root`` set and ``component_id`` of every document's group."""
+    if percent < 80:
+        raise ValueError("near copies are at least 80 % similar")
+    checkpoint_root(documents.sparkSession)
+    profiles = profile(documents.select("doc_id", "text"), words, percent).checkpoint()
+    sets = profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("least").alias("least"))
+    # Up to three shingles, and not the same ones: never 80 % similar.
+    tokens = sets.where(F.col("n") >= MIN_SHARED).select(F.col("set_id").alias("id"), "least", F.explode("rare").alias("token"))
+    members = with_common_tokens(tokens).checkpoint()
+    weight = members.groupBy("id").agg(F.sum("holders").alias("weight"))
+    centres = members.join(weight, "id").groupBy("token").agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
+    groups = members.join(centres, "token").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct().checkpoint()
+    groups = with_company(groups, members).checkpoint()
+    sets = sets.drop("rare", "least", "n").checkpoint()
+    needed = groups.select("a").union(groups.select("b")).distinct().withColumnRenamed("a", "id")
+    needed = sets.join(needed, F.col("id") == F.col("set_id")).select("id", F.col("first_id").alias("doc_id"))
+    shingled = (
+        documents.select("doc_id", "text").join(needed, "doc_id").select("id", sets_of(F.col("text"), words).alias("found"))
+        .where("id = found.set_id").select("id", "found.shingles")  # other texts may have the same doc_id
+        .withColumn("n", F.size("shingles").cast("long"))
+        .checkpoint()
+    )
+    checked = compared(groups, shingled, percent).checkpoint()
+    opened = compared(open_groups(checked, shingled, percent).checkpoint(), shingled, percent)
+    links = checked.where("linked").union(opened.where("linked")).select("a", "b")
+    rooted = sets.join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    names = rooted.join(first, "root").select("set_id", "copies", "root", "component_id").checkpoint()
+    found = with_names(profiles.select("doc_id", "n", "set_id"), names)
+    return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
 def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """For every document ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -210,39 +304,8 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     stand alone. A document without an id is compared but never stands for others.
     Intermediate results go to the session's checkpoint folder.
     """
-    if percent < 80:
-        raise ValueError("near copies are at least 80 % similar")
-    checkpoint_root(documents.sparkSession)
     with shuffles_freed_early(documents.sparkSession):
-        profiles = profile(documents.select("doc_id", "text"), words, percent).checkpoint()
-        sets = profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("id"))
-        # Up to three shingles, and not the same ones: never 80 % similar.
-        large = profiles.where(F.col("n") >= MIN_SHARED).where("doc_id IS NOT NULL")
-        tokens = (
-            large.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("rare").alias("rare"))
-            .select("id", F.explode("rare").alias("token"))
-        )
-        members = with_common_tokens(tokens).checkpoint()
-        weight = members.groupBy("id").agg(F.sum("holders").alias("weight"))
-        centres = members.join(weight, "id").groupBy("token").agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
-        groups = members.join(centres, "token").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct().checkpoint()
-        groups = with_company(groups, members).checkpoint()
-        needed = groups.select("a").union(groups.select("b")).distinct().withColumnRenamed("a", "doc_id")
-        shingled = (
-            documents.select("doc_id", "text").join(needed, "doc_id")
-            .select(F.col("doc_id").alias("id"), shingles_of(words)(F.col("text")).alias("shingles"))
-            .withColumn("n", F.size("shingles").cast("long"))
-            .checkpoint()
-        )
-        checked = compared(groups, shingled, percent).checkpoint()
-        opened = compared(open_groups(checked, shingled, percent).checkpoint(), shingled, percent)
-        links = checked.where("linked").union(opened.where("linked")).select("a", "b")
-        roots = components(links)
-        return (
-            profiles.join(sets.select("set_id", "id"), "set_id", "left")
-            .join(roots, "id", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "id", "doc_id").alias("component_id"))
-        )
+        return grouped(documents, words, percent).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
 
 
 def near_copy_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -251,8 +314,20 @@ def near_copy_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """One document of each group of near copies, with all its columns; documents without an id stay."""
-    kept = near_copies(documents, words, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(
-        documents.where("doc_id IS NULL")
-    )
+    """One document of each group of near copies, with all its columns; documents without an id stay.
+
+    Different texts with one ``doc_id`` are told apart by their shingles. Of rows without any words that have the same id one stays.
+    """
+    with shuffles_freed_early(documents.sparkSession):
+        rows = grouped(documents, words, percent).where("doc_id IS NOT NULL").checkpoint()
+        first = rows.where("n > 0 AND doc_id = component_id").groupBy("root").agg(F.min(F.struct("doc_id", "set_id")).alias("kept")).select("kept.*")
+        kept = first.union(rows.where("n = 0").select("doc_id", "set_id").distinct())
+        repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+        alone = documents.join(kept.join(repeated, "doc_id", "left_anti"), "doc_id", "left_semi")
+        names = documents.columns
+        told_apart = (
+            documents.join(kept.join(repeated, "doc_id", "left_semi"), "doc_id", "left_semi")
+            .select(F.struct(*names).alias("row"), "doc_id", sets_of(F.col("text"), words)["set_id"].alias("set_id"))
+            .join(kept, ["doc_id", "set_id"], "left_semi").dropDuplicates(["doc_id", "set_id"]).select("row.*")
+        )
+        return alone.select(*names).union(told_apart.select(*names)).union(documents.where("doc_id IS NULL"))

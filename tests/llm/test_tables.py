@@ -49,6 +49,46 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((row.doc_id or 0) for row in kept.collect()) == [0, 1, 2, 5]
 
 
+def test_different_texts_with_one_id_are_told_apart(spark):
+    texts = [" ".join(f"{name}{n}" for n in range(30)) for name in "abc"]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[1]), (2, texts[2]), (2, texts[2]), (3, None), (3, ""), (3, texts[0])]
+    kept = [(row.doc_id, row.text or "") for row in near_copies.one_of_each_group(documents(spark, rows)).collect()]
+    assert sorted(kept) == sorted([(1, texts[0]), (1, texts[1]), (2, texts[2]), (3, "")])
+    found = near_copies.near_copies(documents(spark, rows)).collect()
+    assert sorted((row.doc_id, row.component_id) for row in found) == [(1, 1), (1, 1), (2, 1), (2, 2), (2, 2), (3, 1), (3, 3), (3, 3)]
+
+
+def test_texts_of_one_template_open_few_pairs(spark, monkeypatch):
+    pick = random.Random(9)
+    template, texts = [f"w{n}" for n in range(172)], []
+    for number in range(1200):
+        text = list(template)
+        for place in pick.sample(range(172), 3):
+            text[place] = f"new{pick.randrange(10**6)}"
+        texts.append(" ".join(text))
+    for place in range(0, 1200, 40):  # copies that lack their last words, far from most of the others
+        texts.append(" ".join(texts[place].split()[:-2]))
+    opened = []
+    open_groups = near_copies.open_groups
+
+    def counted(*args):
+        pairs = open_groups(*args).checkpoint()
+        opened.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_copies, "open_groups", counted)
+    found = {row.doc_id: row.component_id for row in near_copies.near_copies(documents(spark, enumerate(texts))).collect()}
+    assert opened[0] < 5 * len(texts)
+    sets = [shingles(text) for text in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    assert [found[n] for n in range(len(texts))] == root
+
+
 def test_no_documents(spark):
     empty = documents(spark, [(1, "x")]).limit(0)
     assert near_copies.near_copies(empty).count() == 0
