@@ -4,7 +4,7 @@ Comparing all pairs is out of the question, and so is comparing all pairs within
 a group of copies. The join is organised by a matrix of tokens (shingles) and groups:
 
 1. Texts with the same shingles are one set from here on.
-2. Two similar sets share several of their rarest shingles. Sets that share one
+2. Two similar sets share several of their rarest shingles. Sets of similar size that share one
    form a group around the member that shares most. The group's matrix column, the
    tokens that several members hold, bounds what a member can share with any other; members that have too
    few in common with it leave. The others are compared with the centre.
@@ -19,6 +19,7 @@ joins two sets that are linked to the same centre.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,10 +35,10 @@ SHINGLE_WORDS = 4
 MIN_PERCENT = 85
 FREQUENCY_SLOTS = 1 << 16  # shingles are ordered by how often their slot occurs: rare ones first
 MIN_SHARED = 4  # rare shingles that two similar sets have in common at least; chance seldom gives so many
-SHARED_PART = 16  # large sets have one in so many in common: more than a shared passage or licence gives
+SHARED_PART = 8  # large sets have one in so many in common: more than a shared passage or licence gives
 
 DIFFERENCES = 8  # that two members must share to be opened, if their sizes demand as many
-ORDER_MEMBERS = 100  # members of a group that show which differences are frequent there
+ORDER_MEMBERS = 100  # of a group that has more: they show which differences are frequent there
 HOT_PART = 1000  # a set held by one in so many documents, or more of them, is looked up without a shuffle
 
 
@@ -121,7 +122,7 @@ def with_common_tokens(tokens: DataFrame) -> DataFrame:
     """
     for _ in range(3):
         holders = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-        tokens = tokens.select("id", "token", "least").join(holders, "token").checkpoint()
+        tokens = tokens.select("id", "token", "n", "least").join(holders, "token").checkpoint()
         likely = tokens.groupBy("id", "least").agg(F.count("*").alias("common")).where("common >= least")
         tokens = tokens.join(likely.select("id"), "id", "left_semi")
     return tokens
@@ -137,22 +138,32 @@ def with_company(groups: DataFrame, members: DataFrame) -> DataFrame:
     return held.join(column, ["b", "token"]).groupBy("a", "b", "least").agg(F.count("*").alias("common")).where("common >= least").select("a", "b")
 
 
-def sets_of(texts: Column, words: int) -> Column:
-    """Each text's ``set_id`` and all its ``shingles``."""
+def set_ids(texts: Column, words: int) -> Column:
+    return _batched(lambda texts: pa.array(map(_set_id, _sets(texts, words)), pa.int64()), T.LongType())(texts)
 
-    def column(texts: pa.Array) -> pa.Array:
-        found = list(_sets(texts, words))
-        shingles = pa.array([one.view(np.int64) for one in found], pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([pa.array(map(_set_id, found), pa.int64()), shingles], ["set_id", "shingles"])
 
-    kind = T.StructType([T.StructField("set_id", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
-    return _batched(column, kind)(texts)
+def shingles_of_set(texts: Column, ids: Column, words: int) -> Column:
+    """All shingles of each text; null where they aren't the set of that id."""
+
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, ids in batches:
+            found = zip(_sets(texts, words), ids.to_pylist())
+            yield pa.array([one.view(np.int64) if _set_id(one) == wanted else None for one, wanted in found], pa.list_(pa.int64()))
+
+    run.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, T.ArrayType(T.LongType()))(texts, ids)
 
 
 def similar(shared: str, first: str, second: str, percent: int) -> Column:
     return F.expr(f"100 * {shared} >= {percent} * ({first} + {second} - {shared})")
 
 
+def size_bands(size: Column, percent: int) -> Column:
+    """Two bands for each size, so that sets of which one can be similar to the other have a band in common."""
+    band = F.floor(F.log(size) / math.log(100.001 / percent))
+    return F.array(band, band + 1)
+
+
 def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of sets with ``linked``, from their shingles."""
     sized = (
@@ -184,8 +195,8 @@ def differences(members: DataFrame, sets: DataFrame) -> DataFrame:
         .select("a", "b", "n_a", "linked", F.concat(F.array_except("of_a", "of_b"), "lacks").alias("differences"))
         .checkpoint()
     )
-    every = apart.groupBy("b").agg((F.count("*") / ORDER_MEMBERS).cast("long").alias("more")).withColumn("every", F.col("more") + 1)
-    shown = apart.join(every.select("b", "every"), "b").where("pmod(xxhash64(a), every) = 0")
+    every = apart.groupBy("b").agg((F.count("*") / ORDER_MEMBERS).cast("long").alias("every")).where("every > 0")
+    shown = apart.join(every, "b").where("pmod(xxhash64(a), every) = 0")
     usual = (
         shown.select("b", F.explode("differences").alias("key")).groupBy("b", "key").agg(F.count("*").alias("n"))
         .where(F.col("n") >= ORDER_MEMBERS // 20).groupBy("b").agg(F.array_sort(F.collect_list(F.struct("n", "key")))["key"].alias("usual"))
@@ -271,18 +282,19 @@ def grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     sets = profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("least").alias("least"))
     # Up to three shingles, and not the same ones: never 80 % similar.
-    tokens = sets.where(F.col("n") >= MIN_SHARED).select(F.col("set_id").alias("id"), "least", F.explode("rare").alias("token"))
+    tokens = sets.where(F.col("n") >= MIN_SHARED).select(F.col("set_id").alias("id"), "n", "least", F.explode("rare").alias("token"))
     members = with_common_tokens(tokens).checkpoint()
     weight = members.groupBy("id").agg(F.sum("holders").alias("weight"))
-    centres = members.join(weight, "id").groupBy("token").agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
-    groups = members.join(centres, "token").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct().checkpoint()
+    sized = members.withColumn("band", F.explode(size_bands(F.col("n"), percent)))
+    centres = sized.join(weight, "id").groupBy("token", "band").agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
+    groups = sized.join(centres, ["token", "band"]).select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct().checkpoint()
     groups = with_company(groups, members).checkpoint()
     sets = sets.drop("rare", "least", "n").checkpoint()
     needed = groups.select("a").union(groups.select("b")).distinct().withColumnRenamed("a", "id")
     needed = sets.join(needed, F.col("id") == F.col("set_id")).select("id", F.col("first_id").alias("doc_id"))
     shingled = (
-        documents.select("doc_id", "text").join(needed, "doc_id").select("id", sets_of(F.col("text"), words).alias("found"))
-        .where("id = found.set_id").select("id", "found.shingles")  # other texts may have the same doc_id
+        documents.select("doc_id", "text").join(needed, "doc_id").select("id", shingles_of_set(F.col("text"), F.col("id"), words).alias("shingles"))
+        .where("shingles IS NOT NULL")  # other texts may have the same doc_id
         .withColumn("n", F.size("shingles").cast("long"))
         .checkpoint()
     )
@@ -327,7 +339,7 @@ def one_of_each_group(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
         names = documents.columns
         told_apart = (
             documents.join(kept.join(repeated, "doc_id", "left_semi"), "doc_id", "left_semi")
-            .select(F.struct(*names).alias("row"), "doc_id", sets_of(F.col("text"), words)["set_id"].alias("set_id"))
+            .select(F.struct(*names).alias("row"), "doc_id", set_ids(F.col("text"), words).alias("set_id"))
             .join(kept, ["doc_id", "set_id"], "left_semi").dropDuplicates(["doc_id", "set_id"]).select("row.*")
         )
         return alone.select(*names).union(told_apart.select(*names)).union(documents.where("doc_id IS NULL"))

@@ -78,7 +78,7 @@ def test_texts_of_one_template_open_few_pairs(spark, monkeypatch):
 
     monkeypatch.setattr(near_copies, "open_groups", counted)
     found = {row.doc_id: row.component_id for row in near_copies.near_copies(documents(spark, enumerate(texts))).collect()}
-    assert opened[0] < 5 * len(texts)
+    assert opened[0] < 10 * len(texts)  # of 600 times as many pairs
     sets = [shingles(text) for text in texts]
     root = list(range(len(texts)))
     for a in range(len(texts)):
