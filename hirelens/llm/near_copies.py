@@ -114,7 +114,7 @@ def profile(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return documents.select("doc_id", described(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
-def with_common_tokens(tokens: DataFrame) -> DataFrame:
+def with_common_tokens(tokens: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows ``id``, ``token`` whose token others hold too, of ids with ``least`` such tokens or more.
 
     Every id that goes takes holders away from its tokens, so this is done three
@@ -122,20 +122,22 @@ def with_common_tokens(tokens: DataFrame) -> DataFrame:
     """
     for _ in range(3):
         holders = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-        tokens = tokens.select("id", "token", "n", "least").join(holders, "token").checkpoint()
-        likely = tokens.groupBy("id", "least").agg(F.count("*").alias("common")).where("common >= least")
+        tokens = tokens.select("id", "token").join(holders, "token").checkpoint()
+        common = tokens.groupBy("id").agg(F.count("*").alias("common"))
+        likely = common.join(sets.select("id", "least"), "id").where("common >= least")
         tokens = tokens.join(likely.select("id"), "id", "left_semi")
     return tokens
 
 
-def with_company(groups: DataFrame, members: DataFrame) -> DataFrame:
+def with_company(groups: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows ``a``, ``b`` of ``groups`` whose ``a`` has ``least`` rare tokens or more that others in the group around ``b`` hold.
 
     Two linked sets share that many, and every group that has both of them sees it.
     """
-    held = groups.join(members.select(F.col("id").alias("a"), "token", "least"), "a")
+    held = groups.join(members.select(F.col("id").alias("a"), "token"), "a")
     column = held.groupBy("b", "token").agg(F.count("*").alias("holders")).where("holders > 1").select("b", "token")
-    return held.join(column, ["b", "token"]).groupBy("a", "b", "least").agg(F.count("*").alias("common")).where("common >= least").select("a", "b")
+    common = held.join(column, ["b", "token"]).groupBy("a", "b").agg(F.count("*").alias("common"))
+    return common.join(sets.select(F.col("id").alias("a"), "least"), "a").where("common >= least").select("a", "b")
 
 
 def set_ids(texts: Column, words: int) -> Column:
@@ -279,19 +281,19 @@ def grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
         raise ValueError("near copies are at least 80 % similar")
     checkpoint_root(documents.sparkSession)
     profiles = profile(documents.select("doc_id", "text"), words, percent).checkpoint()
-    sets = profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("least").alias("least"))
+    named = profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy(F.col("set_id").alias("id"))
+    sets = named.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("least").alias("least")).checkpoint()
     # Up to three shingles, and not the same ones: never 80 % similar.
-    tokens = sets.where(F.col("n") >= MIN_SHARED).select(F.col("set_id").alias("id"), "n", "least", F.explode("rare").alias("token"))
-    members = with_common_tokens(tokens).checkpoint()
+    large = profiles.where(F.col("n") >= MIN_SHARED).where("doc_id IS NOT NULL").groupBy("set_id").agg(F.first("rare").alias("rare"))
+    tokens = large.select(F.col("set_id").alias("id"), F.explode("rare").alias("token"))
+    members = with_common_tokens(tokens, sets).checkpoint()
     weight = members.groupBy("id").agg(F.sum("holders").alias("weight"))
-    sized = members.withColumn("band", F.explode(size_bands(F.col("n"), percent)))
+    sized = members.join(sets.select("id", "n"), "id").withColumn("band", F.explode(size_bands(F.col("n"), percent)))
     centres = sized.join(weight, "id").groupBy("token", "band").agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
     groups = sized.join(centres, ["token", "band"]).select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct().checkpoint()
-    groups = with_company(groups, members).checkpoint()
-    sets = sets.drop("rare", "least", "n").checkpoint()
+    groups = with_company(groups, members, sets).checkpoint()
     needed = groups.select("a").union(groups.select("b")).distinct().withColumnRenamed("a", "id")
-    needed = sets.join(needed, F.col("id") == F.col("set_id")).select("id", F.col("first_id").alias("doc_id"))
+    needed = sets.join(needed, "id").select("id", F.col("first_id").alias("doc_id"))
     shingled = (
         documents.select("doc_id", "text").join(needed, "doc_id").select("id", shingles_of_set(F.col("text"), F.col("id"), words).alias("shingles"))
         .where("shingles IS NOT NULL")  # other texts may have the same doc_id
@@ -301,9 +303,9 @@ def grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     checked = compared(groups, shingled, percent).checkpoint()
     opened = compared(open_groups(checked, shingled, percent).checkpoint(), shingled, percent)
     links = checked.where("linked").union(opened.where("linked")).select("a", "b")
-    rooted = sets.join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    rooted = sets.join(components(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    names = rooted.join(first, "root").select("set_id", "copies", "root", "component_id").checkpoint()
+    names = rooted.join(first, "root").select(F.col("id").alias("set_id"), "copies", "root", "component_id").checkpoint()
     found = with_names(profiles.select("doc_id", "n", "set_id"), names)
     return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
