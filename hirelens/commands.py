@@ -77,6 +77,10 @@ def salary_trend_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.salary_trend(_tables(spark, tables_dir).silver_postings)
 
 
+def role_salary_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.salary_trend(_tables(spark, tables_dir).silver_postings, segment="role_type")
+
+
 def skill_frequency_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.skill_frequency(_tables(spark, tables_dir).silver_postings)
 
@@ -128,6 +132,10 @@ def skill_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.skill_growth(_tables(spark, tables_dir).skill_snapshots)
 
 
+def skill_growth_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.skill_growth(_tables(spark, tables_dir).role_skill_snapshots, "role_type")
+
+
 def demand_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.demand_growth(_tables(spark, tables_dir).demand_snapshots)
 
@@ -307,6 +315,10 @@ def reclean_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repairs.reclean_skills(_store(spark, tables_dir, "silver_postings"))
 
 
+def retype_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.retype_silver(_store(spark, tables_dir, "silver_postings", "bronze_postings"))
+
+
 def reclean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.reclean_report(_tables(spark, tables_dir).silver_postings)
 

@@ -61,18 +61,18 @@ def role_demand(silver: DataFrame, bronze: DataFrame, snapshot_date=DEFAULT_SNAP
 
 
 def salary_trend(silver: DataFrame, snapshot_date=DEFAULT_SNAPSHOT_DATE,
-                 aggregated_at=DEFAULT_AGGREGATED_AT) -> DataFrame:
-    """Mean salary bounds and midpoint over postings with both bounds, per segment."""
+                 aggregated_at=DEFAULT_AGGREGATED_AT, segment: str = "category") -> DataFrame:
+    """Mean salary bounds and midpoint over postings with both bounds, per ``segment`` and country."""
     d, at = _stamp(snapshot_date, aggregated_at)
     used = silver.filter(F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull()
-                         & F.col("category").isNotNull())
-    return used.groupBy("category", "country").agg(
+                         & F.col(segment).isNotNull())
+    return used.groupBy(segment, "country").agg(
         F.count(F.lit(1)).alias("total_salary_postings"),
         F.count_if(F.coalesce(F.col("salary_is_predicted"), F.lit(False))).alias("posting_count_predicted"),
         F.avg((F.col("salary_min") + F.col("salary_max")) / 2).alias("avg_midpoint"),
         F.avg("salary_min").alias("avg_salary_min"),
         F.avg("salary_max").alias("avg_salary_max"),
-    ).select(d.alias("snapshot_date"), "category", "country", "total_salary_postings",
+    ).select(d.alias("snapshot_date"), segment, "country", "total_salary_postings",
              "posting_count_predicted", "avg_midpoint", "avg_salary_min", "avg_salary_max",
              at.alias("aggregated_at"))
 
@@ -238,3 +238,5 @@ STREAMED_SKILL_COUNTS_SQL = """
 SELECT skill, country, category, skill_posting_count, total_postings, pct_of_postings
 FROM (""" + SKILL_FREQUENCY_SQL + """)
 """
+
+ROLE_SALARY_SQL = SALARY_TREND_SQL.replace("category", "role_type")

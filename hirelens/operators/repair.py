@@ -50,6 +50,20 @@ def reclean_changes(silver: DataFrame) -> DataFrame:
     return rows.filter(~F.col("skills_before").eqNullSafe(F.col("skills_after")))
 
 
+RETYPED = ["salary_is_predicted", "created", "work_type"]
+
+
+def retype_changes(silver: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Silver rows whose date, salary flag or work type today's rules derive differently from bronze; NULL equals NULL."""
+    today = bronze.select(
+        "job_id", X.salary_flag("salary_is_predicted").alias("salary_is_predicted_after"),
+        X.created_date("created").alias("created_after"), X.work_type("description").alias("work_type_after"))
+    stored = silver.select("job_id", *[F.col(c).alias(f"{c}_before") for c in RETYPED])
+    same = [F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after")) for c in RETYPED]
+    return stored.join(today, "job_id").filter(~(same[0] & same[1] & same[2])).select(
+        "job_id", *[f"{c}_{when}" for c in RETYPED for when in ("before", "after")])
+
+
 def reclean_report(silver: DataFrame) -> DataFrame:
     """One row summarising a re-cleaning pass over silver."""
     rows = silver.filter(F.coalesce(F.size("skills"), F.lit(0)) >= 1).select(

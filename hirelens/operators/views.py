@@ -118,13 +118,13 @@ def slice_segment(demand: DataFrame, salary: DataFrame, skills: DataFrame, role_
     )
 
 
-def skill_growth(skills: DataFrame) -> DataFrame:
+def skill_growth(skills: DataFrame, segment: str = "category") -> DataFrame:
     """Change in share since the previous stored snapshot of the same skill and segment."""
-    w = Window.partitionBy("skill", "country", "category").orderBy("snapshot_date")
+    w = Window.partitionBy("skill", "country", segment).orderBy("snapshot_date")
     prev_date = F.lag("snapshot_date").over(w)
     prev_pct = F.lag("pct_of_postings").over(w)
     return skills.select(
-        "snapshot_date", "skill", "country", "category", "pct_of_postings",
+        "snapshot_date", "skill", "country", segment, "pct_of_postings",
         prev_date.alias("prev_date"), prev_pct.alias("prev_pct"),
     ).select("*", (F.col("pct_of_postings") - F.col("prev_pct")).alias("delta_pct"),
              F.datediff("snapshot_date", "prev_date").alias("days"))
@@ -284,3 +284,5 @@ FROM ({TOP_SKILLS_BY_CATEGORY_SQL}) JOIN c USING (country, category)
 UNION ALL SELECT 'role_skills', rank, snapshot_date, skill, pct_of_postings, total_postings
 FROM ({TOP_SKILLS_BY_ROLE_SQL}) JOIN c USING (country, role_type)
 """
+
+SKILL_GROWTH_BY_ROLE_SQL = SKILL_GROWTH_SQL.replace("skill_snapshots", "role_skill_snapshots").replace("category", "role_type")

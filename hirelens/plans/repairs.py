@@ -59,6 +59,14 @@ def reclean_skills(store: TableStore) -> DataFrame:
     return changes
 
 
+def retype_silver(store: TableStore) -> DataFrame:
+    """Rewrite the rows that earlier typing rules left different; returns their values before and after."""
+    changes = materialize(Rp.retype_changes(store.read("silver_postings"), store.read("bronze_postings")))
+    update_by_key(store, "silver_postings",
+                  changes.select("job_id", *[F.col(f"{c}_after").alias(c) for c in Rp.RETYPED]), Rp.RETYPED)
+    return changes
+
+
 def backfill_in_batches(store: TableStore, budget: int = 1000) -> DataFrame:
     """Run the skills backfill in bounded runs until a run finds nothing left to try.
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelens.operators import gold, repair
+from hirelens.operators import analytics, gold, repair
 from hirelens.plans import evolution, gold_job, ingest, repairs, silver_job
 from hirelens.schemas import DEMAND_SNAPSHOTS, SILVER_POSTINGS, SNAPSHOT_TABLES
 from hirelens.store import TableStore
@@ -230,3 +230,22 @@ def test_appending_writes_only_new_rows(spark, data_root):
     store = TableStore.scratch(spark, "test").attach_folder(f"{data_root}/sf0.01", ["bronze_postings", "job_pages"])
     added = ingest.ingest_pages(store, store.read("job_pages"))
     assert spark.read.parquet(*files_of(store, "bronze_postings")).count() == added.count() > 0
+
+
+def test_retyping_twice_changes_nothing_more(spark, data_root):
+    store = TableStore.scratch(spark, "test").attach_folder(f"{data_root}/odd", ["silver_postings", "bronze_postings"])
+    before = store.read("silver_postings")
+    changes = repairs.retype_silver(store)
+    assert changes.count() > 0 and repairs.retype_silver(store).count() == 0
+    others = [c for c in before.columns if c not in repair.RETYPED]
+    after = store.read("silver_postings")
+    assert after.select(others).exceptAll(before.select(others)).count() == 0 and after.count() == before.count()
+    assert after.exceptAll(before).count() == changes.count()
+
+
+def test_agreement_of_model_and_keyword_skills(spark):
+    rows = [("1", "SQL developer", "Python", ["python ", "Kafka", None, "", "PYTHON"], "llm"), ("2", None, None, [], "llm"),
+            ("3", "Python", None, ["Python"], "regex"), ("4", "Docker", "", None, "llm")]
+    silver = spark.createDataFrame(rows, "job_id string, title string, description string, skills array<string>, skills_source string")
+    got = {row.job_id: tuple(row)[1:] for row in analytics.skill_source_agreement(silver).collect()}
+    assert got == {"1": (["python"], ["kafka"], ["sql"], 1 / 3), "2": ([], [], [], 1.0), "4": ([], [], ["docker"], 0.0)}

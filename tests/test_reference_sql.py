@@ -47,6 +47,8 @@ REFERENCE_SQL = {
     "typed_postings": silver.TYPED_POSTINGS_SQL,
     "unprocessed_postings": silver.UNPROCESSED_POSTINGS_SQL,
     "roles_from_replies": silver.ROLES_FROM_REPLIES_SQL,
+    "role_salary_snapshot": gold.ROLE_SALARY_SQL,
+    "skill_growth_by_role": views.SKILL_GROWTH_BY_ROLE_SQL,
     "slice_segment": views.SLICE_SEGMENT_SQL,
     "fetch_and_ingest": pages.FETCH_AND_INGEST_SQL,
     "posting_history": pages.POSTING_HISTORY_SQL,
