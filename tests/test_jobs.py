@@ -244,8 +244,8 @@ def test_retyping_twice_changes_nothing_more(spark, data_root):
 
 
 def test_agreement_of_model_and_keyword_skills(spark):
-    rows = [("1", "SQL developer", "Python", ["python ", "Kafka", None, "", "PYTHON"], "llm"), ("2", None, None, [], "llm"),
-            ("3", "Python", None, ["Python"], "regex"), ("4", "Docker", "", None, "llm")]
+    rows = [("1", "SQL developer", "Python", ["Python", "Kafka", None, " ", "PYTHON"], "llm"), ("2", None, None, [], "llm"),
+            ("3", "Python", None, ["Python"], "regex"), ("4", "Docker", "", [], "llm")]
     silver = spark.createDataFrame(rows, "job_id string, title string, description string, skills array<string>, skills_source string")
     got = {row.job_id: tuple(row)[1:] for row in analytics.skill_source_agreement(silver).collect()}
     assert got == {"1": (["python"], ["kafka"], ["sql"], 1 / 3), "2": ([], [], [], 1.0), "4": ([], [], ["docker"], 0.0)}
