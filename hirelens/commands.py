@@ -206,6 +206,10 @@ def unseen_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.unseen_skills(_tables(spark, tables_dir).silver_postings)
 
 
+def skill_groups_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.skill_groups_by_industry(_tables(spark, tables_dir).silver_postings)
+
+
 def skill_source_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.skill_source_agreement(_tables(spark, tables_dir).silver_postings)
 
@@ -294,11 +298,20 @@ def transform_to_silver_with_model(spark: SparkSession, tables_dir: str) -> Data
     return silver_job.transform_to_silver(store, DEFAULT_TRANSFORMED_AT, use_model_replies=True)
 
 
+def rebuild_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir, "silver_postings", "bronze_postings", "model_replies")
+    return silver_job.rebuild_silver(store, DEFAULT_TRANSFORMED_AT)
+
+
 def build_gold_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir, *SNAPSHOT_TABLES, "silver_postings", "bronze_postings")
     return gold_job.build_gold_snapshot(store, gold.DEFAULT_SNAPSHOT_DATE, gold.DEFAULT_AGGREGATED_AT)
 
 
+def fill_missed_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold_job.fill_missed_snapshots(_store(spark, tables_dir, *SNAPSHOT_TABLES, "silver_postings", "bronze_postings"))
+
+
 def gold_history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.skill_frequency_history(_tables(spark, tables_dir).silver_postings)
 

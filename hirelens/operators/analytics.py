@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hirelens.functions import text as X
 from hirelens.functions.dates import iso_week_start, utc_date
-from hirelens.vocabulary import SKILLS, SOURCE_MODEL, known_skill_names
+from hirelens.operators.silver import CANONICALIZE_SKILLS_SQL
+from hirelens.vocabulary import SKILLS, SOURCE_MODEL, known_skill_names, skill_groups
 
 TOP_COMPANIES = 10
 
@@ -112,6 +113,20 @@ def weekly_skill_trend(silver: DataFrame) -> DataFrame:
         "week_start", "country", "skill", "postings", "week_postings")
 
 
+def skill_groups_by_industry(silver: DataFrame) -> DataFrame:
+    """Per month, country and category the share of postings that ask for each group of skills, zeros included."""
+    groups = skill_groups()
+    skills = F.transform(X.canonicalize_skills("skills"), F.lower)
+    asked = [F.count_if(F.arrays_overlap("names", F.array(*[F.lit(term.lower()) for term in terms]))).alias(group)
+             for group, terms in groups.items()]
+    counts = (silver.filter(F.col("category").isNotNull())
+              .select(F.trunc(utc_date("transformed_at"), "month").alias("month"), "country", "category", skills.alias("names"))
+              .groupBy("month", "country", "category").agg(F.count(F.lit(1)).alias("total_postings"), *asked))
+    long = counts.unpivot(["month", "country", "category", "total_postings"], list(groups), "skill_group", "postings")
+    return long.select("month", "country", "category", "skill_group", "postings", "total_postings",
+                       (F.col("postings") / F.col("total_postings") * F.lit(100.0)).alias("pct_of_postings"))
+
+
 def _salary_rows(silver: DataFrame) -> DataFrame:
     return silver.filter(F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull()
                          & F.col("category").isNotNull()).withColumn(
@@ -306,3 +321,16 @@ WHERE lower(u.skill) NOT IN ("""
     + """)
 GROUP BY ALL
 """)
+
+_GROUPS_ASKED = " UNION ALL ".join(
+    f"SELECT *, '{group}' AS skill_group, list_has_any(names, [{', '.join(repr(term.lower()) for term in terms)}]) AS asked FROM rows"
+    for group, terms in skill_groups().items())
+
+SKILL_GROUPS_BY_INDUSTRY_SQL = f"""
+WITH rows AS (SELECT CAST(date_trunc('month', timezone('UTC', transformed_at)) AS DATE) AS month, country, category,
+                     list_transform(c.skills, lambda s: lower(s)) AS names
+              FROM silver_postings JOIN ({CANONICALIZE_SKILLS_SQL}) c USING (job_id) WHERE category IS NOT NULL)
+SELECT month, country, category, skill_group, CAST(count(*) FILTER (WHERE asked) AS BIGINT) AS postings,
+       CAST(count(*) AS BIGINT) AS total_postings, count(*) FILTER (WHERE asked) / count(*) * 100 AS pct_of_postings
+FROM ({_GROUPS_ASKED}) GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.dates import as_date, as_utc_timestamp, at_utc_time, utc_date, utc_day_range
+from hirelens.functions.dates import as_date, as_utc_timestamp, at_utc_time, utc_date, utc_day_range, utc_midnight
 from hirelens.vocabulary import TECH_ROLES
 
 DEFAULT_SNAPSHOT_DATE = _dt.date(2026, 4, 30)
@@ -146,24 +146,72 @@ def skill_frequency_history(silver: DataFrame, start=DEFAULT_HISTORY_START, end=
     with running sums, so the work is one pass over silver.
     """
     start, end = as_date(start), as_date(end)
-    rows = silver.filter(F.col("category").isNotNull()).withColumn("day", utc_date("transformed_at"))
-    rows = rows.filter(F.col("day") <= F.lit(end))
-    skill_changes = (rows.select("day", "category", "country", F.explode("skills").alias("skill"))
-                     .filter(F.col("skill").isNotNull())
-                     .groupBy("skill", "country", "category", "day")
-                     .agg(F.count(F.lit(1)).alias("skill_posting_count")))
-    total_changes = rows.groupBy("category", "country", "day").agg(F.count(F.lit(1)).alias("total_postings"))
-    skills = _carry_forward(skill_changes, ["skill", "country", "category"], ["skill_posting_count"], start, end)
-    totals = _carry_forward(total_changes, ["category", "country"], ["total_postings"], start, end)
-    joined = skills.join(totals, ["snapshot_date", "category", "country"])
-    return joined.select(
-        "snapshot_date", "skill", "country", "category",
+    return _frequency_by_day(_held_by(silver, end), "category", start, end)
+
+
+def _held_by(silver: DataFrame, end: _dt.date) -> DataFrame:
+    """Silver rows transformed up to the end of ``end``, with their ``day``."""
+    rows = silver.filter(F.col("transformed_at") < F.lit(utc_midnight(end + _dt.timedelta(days=1))))
+    return rows.withColumn("day", utc_date("transformed_at"))
+
+
+def _totals_by_day(rows: DataFrame, segment: str, start: _dt.date, end: _dt.date) -> DataFrame:
+    changes = (rows.filter(F.col(segment).isNotNull()).groupBy(segment, "country", "day")
+               .agg(F.count(F.lit(1)).alias("total_postings")))
+    return _carry_forward(changes, [segment, "country"], ["total_postings"], start, end)
+
+
+def _frequency_by_day(rows: DataFrame, segment: str, start: _dt.date, end: _dt.date) -> DataFrame:
+    changes = (rows.filter(F.col(segment).isNotNull())
+               .select("day", segment, "country", F.explode("skills").alias("skill"))
+               .filter(F.col("skill").isNotNull())
+               .groupBy("skill", "country", segment, "day")
+               .agg(F.count(F.lit(1)).alias("skill_posting_count")))
+    skills = _carry_forward(changes, ["skill", "country", segment], ["skill_posting_count"], start, end)
+    return skills.join(_totals_by_day(rows, segment, start, end), ["snapshot_date", segment, "country"]).select(
+        "snapshot_date", "skill", "country", segment,
         F.col("skill_posting_count").cast("long").alias("skill_posting_count"),
         F.col("total_postings").cast("long").alias("total_postings"),
         (F.col("skill_posting_count") / F.col("total_postings") * F.lit(100.0)).alias("pct_of_postings"),
         at_utc_time("snapshot_date", 7).alias("aggregated_at"))
 
 
+def snapshots_of_days(silver: DataFrame, bronze: DataFrame, days) -> dict:
+    """The four snapshots of several past days, as each day's own run would have built them.
+
+    All days come from the same sums per transform day, so the work is that of one run,
+    however many days there are.
+    """
+    start, end = min(days), max(days)
+    rows = _held_by(silver, end)
+    wanted = F.col("snapshot_date").isin(list(days))
+    at = at_utc_time("snapshot_date", 7).alias("aggregated_at")
+    arrived = daily_new_postings(bronze.filter(
+        (F.col("ingested_at") >= F.lit(utc_midnight(start))) & (F.col("ingested_at") < F.lit(utc_midnight(end + _dt.timedelta(days=1))))))
+    demand = (
+        _totals_by_day(rows, "category", start, end).filter(wanted)
+        .join(arrived.withColumnRenamed("ingest_date", "snapshot_date"), ["snapshot_date", "category", "country"], "left")
+        .select("snapshot_date", "category", "country", F.col("total_postings").cast("long").alias("total_postings"), at,
+                F.coalesce("new_postings", F.lit(0)).cast("long").alias("new_postings_today")))
+    paid = rows.filter(F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull() & F.col("category").isNotNull())
+    sums = paid.groupBy("category", "country", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("salary_is_predicted", F.lit(False))).alias("predicted"),
+        F.sum("salary_min").alias("low"), F.sum("salary_max").alias("high"))
+    salary = (
+        _carry_forward(sums, ["category", "country"], ["n", "predicted", "low", "high"], start, end).filter(wanted)
+        .select("snapshot_date", "category", "country", F.col("n").cast("long").alias("total_salary_postings"),
+                F.col("predicted").cast("long").alias("posting_count_predicted"),
+                ((F.col("low") + F.col("high")) / 2 / F.col("n")).alias("avg_midpoint"),
+                (F.col("low") / F.col("n")).alias("avg_salary_min"), (F.col("high") / F.col("n")).alias("avg_salary_max"), at))
+    technical = rows.filter(F.col("role_type").isin(TECH_ROLES))
+    return {
+        "demand_snapshots": demand,
+        "salary_snapshots": salary,
+        "skill_snapshots": _frequency_by_day(rows, "category", start, end).filter(wanted),
+        "role_skill_snapshots": _frequency_by_day(technical, "role_type", start, end).filter(wanted),
+    }
+
+
 # Reference SQL (DuckDB dialect) stating the same results, used by the tests.
 _UTC_DAY = "CAST(timezone('UTC', {c}) AS DATE)"
 

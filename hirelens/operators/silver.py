@@ -113,6 +113,31 @@ def silver_rows_with_model(postings: DataFrame, replies: DataFrame, transformed_
     )
 
 
+def rebuilt_silver(bronze: DataFrame, silver: DataFrame, replies: DataFrame, transformed_at) -> DataFrame:
+    """Every bronze posting by today's rules, with all that the model has answered for it.
+
+    Skills are the stored ones if a model gave them, else those of a usable stored reply, else keywords.
+    The stored role and transform time stay; a posting without them gets the role of a stored reply
+    and ``transformed_at``.
+    """
+    stored = silver.select("job_id", F.col("skills").alias("old_skills"), F.col("skills_source").alias("old_source"),
+                           F.col("role_type").alias("old_role"), F.col("transformed_at").alias("old_time"))
+    answers = R.chosen_replies(replies, "skills").select(
+        "job_id", F.when(F.col("status") == F.lit("ok"), R.skills_reply_strings("reply")).alias("answer"))
+    rows = (_typed_base(bronze).withColumn("text", X.posting_text())
+            .join(stored, "job_id", "left").join(answers, "job_id", "left").join(roles_from_replies(replies), "job_id", "left"))
+    kept = F.when(F.col("old_source") == F.lit(SOURCE_MODEL), F.coalesce("old_skills", F.array().cast("array<string>")))
+    rows = rows.withColumn("from_model", F.coalesce(kept, F.col("answer")))
+    known = F.col("from_model").isNotNull()
+    return rows.select(
+        *SILVER_COLUMNS[:12],
+        F.when(known, X.clean_skills("from_model", F.col("text"))).otherwise(X.tag_skills(F.col("text"))).alias("skills"),
+        F.when(known, F.lit(SOURCE_MODEL)).otherwise(F.lit(SOURCE_KEYWORDS)).alias("skills_source"),
+        F.coalesce("old_role", "role_type").alias("role_type"),
+        F.coalesce("old_time", F.lit(transformed_at).cast("timestamp")).alias("transformed_at"),
+    )
+
+
 # Reference SQL (DuckDB dialect) stating the same results, used by the tests.
 TYPED_POSTINGS_SQL = f"""
 SELECT job_id, salary_is_predicted = '1' AS salary_is_predicted, {X.sql_created_date('created')} AS created

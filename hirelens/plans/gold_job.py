@@ -1,5 +1,6 @@
 """Daily gold job: compute the four snapshots for a date and replace that date in each table."""
 
+import datetime as _dt
 import logging
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,14 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("rows_kept", T.LongType()),
 ])
 
+# What the report on filled days shows of each table: segment, skill, postings, value.
+FILLED_COLUMNS = {
+    "demand_snapshots": ("category", None, "total_postings", "new_postings_today"),
+    "salary_snapshots": ("category", None, "total_salary_postings", "avg_midpoint"),
+    "skill_snapshots": ("category", "skill", "skill_posting_count", "pct_of_postings"),
+    "role_skill_snapshots": ("role_type", "skill", "skill_posting_count", "pct_of_postings"),
+}
+
 
 class SnapshotCheckError(ValueError):
     """A computed snapshot breaks the gold key; nothing has been written."""
@@ -64,3 +73,31 @@ def build_gold_snapshot(store: TableStore, snapshot_date, aggregated_at) -> Data
         report.append((name, day, written.n, before.removed, before.kept))
     store.publish(runs)
     return store.spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+def fill_missed_snapshots(store: TableStore) -> DataFrame:
+    """Add the snapshots of days that daily runs missed, all together; returns one row per row written.
+
+    A missed day lies between the first and the last day of ``demand_snapshots`` and has no
+    row there. It counts what silver held by then. Days before silver's first posting stay missed.
+    """
+    stored = [row[0] for row in store.read("demand_snapshots").select("snapshot_date").distinct().collect()]
+    span = range((max(stored) - min(stored)).days) if stored else []
+    missed = sorted({min(stored) + _dt.timedelta(days=n) for n in span} - set(stored))
+    days = missed or [_dt.date(1970, 1, 1)]
+    snapshots = G.snapshots_of_days(store.read("silver_postings"), store.read("bronze_postings"), days)
+    runs = {}
+    if missed:
+        staged = {name: store.stage(name, df) for name, df in snapshots.items()}
+        filled = [row[0] for row in store.staged("demand_snapshots", staged["demand_snapshots"]).select("snapshot_date").distinct().collect()]
+        runs = {name: (run, filled) for name, run in staged.items()}
+        store.publish(runs)
+        log.info("%d of %d missed days filled", len(filled), len(missed))
+    written = None
+    for name, (segment, skill, postings, value) in FILLED_COLUMNS.items():
+        rows = store.staged(name, runs[name][0]).filter(F.col("snapshot_date").isin(runs[name][1])) if runs else snapshots[name].limit(0)
+        rows = rows.select(F.lit(name).alias("table_name"), "snapshot_date", "country", F.col(segment).alias("segment"),
+                           (F.col(skill) if skill else F.lit(None).cast("string")).alias("skill"),
+                           F.col(postings).alias("postings"), F.col(value).cast("double").alias("value"))
+        written = rows if written is None else written.unionByName(rows)
+    return written

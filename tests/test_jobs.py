@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelens.operators import analytics, gold, repair
+from hirelens.operators import analytics, gold, repair, silver
 from hirelens.plans import evolution, gold_job, ingest, repairs, silver_job
 from hirelens.schemas import DEMAND_SNAPSHOTS, SILVER_POSTINGS, SNAPSHOT_TABLES
 from hirelens.store import TableStore
@@ -249,3 +249,51 @@ def test_agreement_of_model_and_keyword_skills(spark):
     silver = spark.createDataFrame(rows, "job_id string, title string, description string, skills array<string>, skills_source string")
     got = {row.job_id: tuple(row)[1:] for row in analytics.skill_source_agreement(silver).collect()}
     assert got == {"1": (["python"], ["kafka"], ["sql"], 1 / 3), "2": ([], [], [], 1.0), "4": ([], [], ["docker"], 0.0)}
+
+
+def rounded(df):
+    return df.select(*[F.round(c, 4).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+
+
+def test_missed_days_are_filled_as_their_own_runs_would_have(spark, data_root):
+    store = store_with(spark, data_root, ["silver_postings", "bronze_postings", *SNAPSHOT_TABLES], "odd")
+    before = {name: store.read(name) for name in SNAPSHOT_TABLES}
+    counts = {name: df.count() for name, df in before.items()}
+    filled = gold_job.fill_missed_snapshots(store)
+    written = {row.table_name: row["count"] for row in filled.groupBy("table_name").count().collect()}
+    assert {name: store.read(name).count() - counts[name] for name in SNAPSHOT_TABLES} == written
+    days = sorted(row[0] for row in filled.select("snapshot_date").distinct().collect())
+    for day in (days[0], days[-1]):
+        held = store.read("silver_postings").filter(F.col("transformed_at") < F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=UTC) + dt.timedelta(days=1)))
+        at = dt.datetime(day.year, day.month, day.day, 7, tzinfo=UTC)
+        for name, df in gold_job.compute_snapshots(held, store.read("bronze_postings"), day, at).items():
+            want, got = rounded(df), rounded(store.read(name).filter(F.col("snapshot_date") == day).select(*df.columns))
+            assert want.count() == got.count() and want.exceptAll(got).count() == 0, name
+    assert gold_job.fill_missed_snapshots(store).count() == 0
+
+
+def test_rebuilt_silver_keeps_model_answers_and_is_stable(spark, data_root):
+    names = ["silver_postings", "bronze_postings", "model_replies"]
+    store = store_with(spark, data_root, names, "odd")
+    old = {row.job_id: row for row in store.read("silver_postings").collect()}
+    bronze, replies = store.read("bronze_postings"), store.read("model_replies")
+    stamp = dt.datetime(2026, 5, 1, 6, 30, tzinfo=UTC)
+    new = {row.job_id: row for row in silver_job.rebuild_silver(store, stamp).collect()}
+    assert sorted(new) == sorted(row.job_id for row in bronze.select("job_id").collect())
+    answers = {row.job_id: row.skills for row in silver.skills_from_replies(replies, bronze).filter("parsed").collect()}
+    roles = {row.job_id: row.role_type for row in silver.roles_from_replies(replies).collect()}
+    keywords = {row.job_id: row.skills for row in silver.tag_skills(bronze).collect()}
+    texts = bronze.select("job_id", "title", "description")
+    stored = spark.read.schema(SILVER_POSTINGS).parquet(f"{data_root}/odd/silver_postings.parquet")
+    cleaned = {row.job_id: row.skills for row in silver.clean_skills(stored.drop("title", "description").join(texts, "job_id")).collect()}
+    for job, row in new.items():
+        was = old.get(job)
+        if was and was.skills_source == "llm":
+            want = (cleaned[job], "llm")
+        else:
+            want = (answers[job], "llm") if job in answers else (keywords[job], "regex")
+        assert (row.skills, row.skills_source) == want
+        assert row.role_type == ((was and was.role_type) or roles.get(job))
+        assert row.transformed_at == (was.transformed_at if was else stamp.replace(tzinfo=None))
+    again = {row.job_id: row for row in silver_job.rebuild_silver(store, stamp).collect()}
+    assert again == new

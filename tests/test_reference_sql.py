@@ -39,6 +39,7 @@ REFERENCE_SQL = {
     "weekly_skill_trend": analytics.WEEKLY_SKILL_TREND_SQL,
     "salary_by_skill": analytics.SALARY_BY_SKILL_SQL,
     "skill_cooccurrence": analytics.SKILL_COOCCURRENCE_SQL,
+    "skill_groups_by_industry": analytics.SKILL_GROUPS_BY_INDUSTRY_SQL,
     "unseen_skills": analytics.UNSEEN_SKILLS_SQL,
     "null_rate_report": quality.NULL_RATE_REPORT_SQL,
     "model_call_audit": quality.MODEL_CALL_AUDIT_SQL,
