@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import analytics, gold, learn, quality, repair, silver, similarity, views
+from hirelens.operators import analytics, gold, learn, pay, quality, repair, silver, similarity, views
 from hirelens.plans import ask_model, daily, evolution, gold_job, ingest, repairs, silver_job
 from hirelens.schemas import DEMAND_SNAPSHOTS, SILVER_POSTINGS, SNAPSHOT_TABLES
 from hirelens.session import work_path
@@ -411,6 +411,10 @@ def role_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.role_type_classifier(t.silver_postings, t.bronze_postings)
 
 
+def skill_pay_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay.skill_pay_effect(_tables(spark, tables_dir).silver_postings)
+
+
 def salary_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.salary_estimate(_tables(spark, tables_dir).silver_postings)
 

@@ -4,11 +4,14 @@ import collections
 import itertools
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hirelens import commands
-from hirelens.operators import analytics, learn, similarity
+from hirelens.operators import analytics, learn, pay, similarity
+from hirelens.operators.silver import canonicalize_skills
+from hirelens.schemas import SILVER_POSTINGS
 from hirelens.sources.tables import read_table
 
 
@@ -122,3 +125,34 @@ def test_salary_estimate_beats_segment_means(spark, data_root):
     assert mae <= 0.9 * base
     out = learn.salary_estimate(silver)
     assert out.filter(F.col("estimated_midpoint") <= 0).count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_pay_effects_solve_the_regression(spark, data_root, dataset):
+    silver = spark.read.schema(SILVER_POSTINGS).parquet(f"{data_root}/{dataset}/silver_postings.parquet")
+    names = {row.job_id: row.skills for row in canonicalize_skills(silver).collect()}
+    found = {(row.country, row.skill): row for row in pay.skill_pay_effect(silver).collect()}
+    seen = 0
+    for country in ("us", "ca"):
+        rows = [row for row in silver.filter(F.col("country") == country).collect()
+                if row.category is not None and min(row.salary_min or 0, row.salary_max or 0) >= 1000]
+        sets = [{name.lower() for name in names[row.job_id] or [] if name and name.strip()} for row in rows]
+        levels = sorted({(row.category, row.role_type) for row in rows}, key=str)
+        skills = sorted(set().union(*sets))
+        place = {term: at for at, term in enumerate([*skills, *levels])}
+        x = np.zeros((len(rows), len(place)))
+        for at, (row, terms) in enumerate(zip(rows, sets)):
+            x[at, [place[term] for term in [*terms, (row.category, row.role_type)]]] = 1
+        y = np.log([(row.salary_min + row.salary_max) / 2 for row in rows])
+        penalty = np.diag([1.0] * len(skills) + [0.0] * len(levels))
+        effects = np.linalg.solve(x.T @ x + penalty, x.T @ y)
+        for skill in skills:
+            row = found[country, skill]
+            assert row.postings == x[:, place[skill]].sum()
+            assert row.pay_factor == pytest.approx(np.exp(effects[place[skill]]), rel=1e-5)
+        seen += len(skills)
+    assert seen == len(found)
+
+
+def test_no_paid_postings_have_no_pay_effects(spark):
+    assert pay.skill_pay_effect(spark.createDataFrame([], SILVER_POSTINGS)).count() == 0
