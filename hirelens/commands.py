@@ -377,13 +377,13 @@ def _stream_of(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 def stream_daily_new_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "stream-daily")
     streams.run_daily_new_postings(_stream_of(spark, tables_dir, "bronze_postings"), f"{out}/result", f"{out}/checkpoint")
-    return spark.read.schema(streams.DAILY_COUNTS).parquet(f"{out}/result")
+    return streams.read_result(spark, f"{out}/result", streams.DAILY_COUNTS)
 
 
 def stream_skill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "stream-skills")
     streams.run_skill_counts(_stream_of(spark, tables_dir, "silver_postings"), f"{out}/result", f"{out}/checkpoint")
-    return spark.read.schema(streams.SKILL_COUNTS).parquet(f"{out}/result")
+    return streams.read_result(spark, f"{out}/result", streams.SKILL_COUNTS)
 
 
 def stream_enrich_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,12 +48,26 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _overwrite_table(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _publish_result(path: str, result=lambda batch: batch):
+    """Write each micro-batch's whole result to a folder of its own, then name it as complete.
+
+    Readers keep the last complete result during a write and after a stop. A replayed
+    micro-batch writes its own folder again. ``path`` belongs to the stream's checkpoint: a stream
+    that starts anew needs a new one.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        result(batch).write.mode("overwrite").parquet(f"{path}/results/{batch_id}")
+        done = batch.sparkSession.range(batch_id, batch_id + 1, numPartitions=1).withColumnRenamed("id", "batch")
+        done.write.mode("append").parquet(f"{path}/complete")
     return write
 
 
+def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete result of a counting stream."""
+    newest = spark.read.schema("batch long").parquet(f"{path}/complete").agg(F.max("batch")).first()[0]
+    return spark.read.schema(schema).parquet(f"{path}/results/{newest}")
+
+
 def daily_new_postings_stream(stream: DataFrame) -> DataFrame:
     """Running arrival counts per UTC day, category and country; no watermark, so nothing is late."""
     return stream.groupBy(utc_date("ingested_at").alias("ingest_date"), "category", "country").agg(
@@ -61,9 +75,9 @@ def daily_new_postings_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_daily_new_postings(stream: DataFrame, result_path: str, checkpoint: str) -> None:
-    """Keep ``result_path`` equal to the full set of daily counts after every micro-batch."""
+    """Publish the full set of daily counts after every micro-batch; see :func:`read_result`."""
     counts = daily_new_postings_stream(stream)
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_table(result_path)), checkpoint)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_result(result_path)), checkpoint)
 
 
 def skill_count_state(stream: DataFrame) -> DataFrame:
@@ -91,9 +105,9 @@ def skill_counts_from_state(state: DataFrame) -> DataFrame:
 
 
 def run_skill_counts(stream: DataFrame, result_path: str, checkpoint: str) -> None:
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        skill_counts_from_state(batch).write.mode("overwrite").parquet(result_path)
-    _run(skill_count_state(stream).writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    """Publish all skill counts and shares after every micro-batch; see :func:`read_result`."""
+    publish = _publish_result(result_path, skill_counts_from_state)
+    _run(skill_count_state(stream).writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def run_enrich_silver(stream: DataFrame, store: TableStore, checkpoint: str) -> None:

@@ -29,11 +29,20 @@ def test_daily_counts_survive_restart(spark, data_root, tmp_path):
     streams.run_daily_new_postings(streams.read_stream(spark, str(land), "bronze_postings"), f"{out}/r", f"{out}/c")
     pq.write_table(table.slice(half), str(land / "b.parquet"))
     streams.run_daily_new_postings(streams.read_stream(spark, str(land), "bronze_postings"), f"{out}/r", f"{out}/c")
-    got = spark.read.parquet(f"{out}/r")
+    got = streams.read_result(spark, f"{out}/r", streams.DAILY_COUNTS)
     want = gold.daily_new_postings(spark.read.schema(BRONZE_POSTINGS).parquet(src))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_readers_keep_the_last_complete_result(spark, data_root, tmp_path):
+    bronze = streams.read_stream(spark, f"{data_root}/sf0.001", "bronze_postings", file_glob="bronze_postings.parquet")
+    streams.run_daily_new_postings(bronze, f"{tmp_path}/r", f"{tmp_path}/c")
+    before = streams.read_result(spark, f"{tmp_path}/r", streams.DAILY_COUNTS).count()
+    # what a stream leaves that is stopped while it writes its next result
+    spark.createDataFrame([], streams.DAILY_COUNTS).write.parquet(f"{tmp_path}/r/results/7")
+    assert streams.read_result(spark, f"{tmp_path}/r", streams.DAILY_COUNTS).count() == before > 0
+
+
 def test_streams_read_a_table_kept_as_a_folder(spark, data_root, tmp_path):
     folder = tmp_path / "bronze_postings.parquet"
     folder.mkdir()
@@ -61,7 +70,7 @@ def test_skill_counts_stream_equals_snapshot(spark, data_root, tmp_path):
     split_into_files(src, str(land), 3)
     out = work_path(spark, "test-stream")
     streams.run_skill_counts(streams.read_stream(spark, str(land), "silver_postings"), f"{out}/r", f"{out}/c")
-    got = spark.read.parquet(f"{out}/r")
+    got = streams.read_result(spark, f"{out}/r", streams.SKILL_COUNTS)
     snap = gold.skill_frequency(spark.read.schema(SILVER_POSTINGS).parquet(src))
     want = snap.select("skill", "country", "category", "skill_posting_count", "total_postings", "pct_of_postings")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
