@@ -13,6 +13,7 @@ from hirelens.operators import analytics, learn, pay, similarity
 from hirelens.operators.silver import canonicalize_skills
 from hirelens.schemas import SILVER_POSTINGS
 from hirelens.sources.tables import read_table
+from hirelens.store import materialize
 
 
 def test_salary_quantiles_within_rank_error(spark, data_root):
@@ -78,6 +79,16 @@ def test_an_advert_copied_thousands_of_times_is_one_group(spark):
     assert rows.count() == 3000 and rows.select("group_id").distinct().count() == 1
 
 
+def test_shingle_sets_are_never_broadcast(spark, data_root, monkeypatch):
+    """The stored table is far smaller than the shingles of its texts, so its size says nothing about theirs."""
+    plans = []
+    plan_of = lambda rows: rows._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(similarity, "materialize", lambda rows: (plans.append(plan_of(rows)), materialize(rows))[1])
+    plans.append(plan_of(similarity.near_duplicate_groups(read_table(spark, f"{data_root}/sf0.001", "bronze_postings"))))
+    assert sum("Join" in plan for plan in plans) > 3
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_copies_are_found_among_thousands_of_looser_ones(spark):
     """Made-up adverts from one template, 0.75 similar to each other, each with a copy at 0.9."""
     rows = []
