@@ -20,14 +20,22 @@ def skills_backfill(silver: DataFrame, replies: DataFrame) -> DataFrame:
     included); then skills are cleaned against the row's own text and the
     source becomes 'llm'. Failed rows keep their stored values.
     """
+    return skills_of_replies(pending_with_replies(silver, replies)).drop("transformed_at")
+
+
+def pending_with_replies(silver: DataFrame, replies: DataFrame) -> DataFrame:
+    """Silver rows without skills provenance, each with the text and the chosen reply that its skills come from."""
     pending = silver.filter(F.col("skills_source").isNull()).select(
-        "job_id", "skills", "skills_source", X.posting_text().alias("text"))
-    chosen = R.chosen_replies(replies, "skills")
-    joined = pending.join(chosen, "job_id", "left").withColumn(
-        "strings", F.when(F.col("status") == F.lit("ok"), R.skills_reply_strings("reply")))
+        "job_id", "skills", "skills_source", "transformed_at", X.posting_text().alias("text"))
+    return pending.join(R.chosen_replies(replies, "skills"), "job_id", "left")
+
+
+def skills_of_replies(pending: DataFrame, *kept: str) -> DataFrame:
+    """Rows of :func:`pending_with_replies` with the skills and source that their reply gives them, and columns ``kept``."""
+    parsed = pending.withColumn("strings", F.when(F.col("status") == F.lit("ok"), R.skills_reply_strings("reply")))
     updated = F.col("strings").isNotNull()
-    return joined.select(
-        "job_id", updated.alias("updated"),
+    return parsed.select(
+        "job_id", *kept, "transformed_at", updated.alias("updated"),
         F.when(updated, X.clean_skills("strings", F.col("text"))).otherwise(F.col("skills")).alias("skills"),
         F.when(updated, F.lit(SOURCE_MODEL)).otherwise(F.col("skills_source")).alias("skills_source"),
     )

@@ -5,22 +5,30 @@ hold a changed row; everything else is left where it is and read from there.
 """
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators import repair as Rp
+from hirelens.session import work_path
 from hirelens.store import TableStore, materialize
 
 log = logging.getLogger(__name__)
 
+RUNS_AT_ONCE = 16
 
-def update_by_key(store: TableStore, name: str, changes: DataFrame, columns, key: str = "job_id") -> int:
+
+def update_by_key(store: TableStore, name: str, changes: DataFrame, columns, key: str = "job_id",
+                  whole_days: bool = True) -> int:
     """Overwrite ``columns`` of the stored rows listed in ``changes``; returns how many rows are listed.
 
     Only the days that hold a listed row are written; all other rows keep
-    every value. ``changes`` must hold each key once.
+    every value. ``changes`` must hold each key once. Without ``whole_days`` only
+    the new values are written, beside the days: for few rows of many days.
     """
+    if not whole_days:
+        return store.amend(name, changes, columns, key)
     changes = materialize(changes.select(key, *columns))
     n = changes.count()
     if n == 0:
@@ -67,36 +75,50 @@ def retype_silver(store: TableStore) -> DataFrame:
     return changes
 
 
+def _plan_runs(store: TableStore, budget: int) -> DataFrame:
+    """Pending rows that no run has tried, with their replies, stored by ``batch``: at most ``budget`` rows each."""
+    tried = store.read("backfill_progress").filter(F.col("updated").isNotNull()).select("job_id")
+    untried = store.read("silver_postings").join(tried, "job_id", "left_anti")
+    rows = Rp.pending_with_replies(untried, store.read("model_replies")).orderBy("job_id")
+    # These ids count up within a partition, and partitions are 2**33 apart: each fills batches of its own.
+    place = F.monotonically_increasing_id()
+    batch = place - F.pmod(place.bitwiseAND(F.lit((1 << 33) - 1)), F.lit(budget))
+    folder = work_path(store.spark, "backfill")
+    rows = rows.withColumn("batch", batch)
+    rows.write.mode("append").partitionBy("batch").parquet(folder)
+    return store.spark.read.schema(rows.schema).parquet(folder)
+
+
 def backfill_in_batches(store: TableStore, budget: int = 1000) -> DataFrame:
-    """Run the skills backfill in bounded runs until a run finds nothing left to try.
+    """Run the skills backfill in bounded runs until every pending row has been tried.
 
-    Each run takes at most ``budget`` untried rows (lowest job_id first). It
-    records them in ``backfill_progress``, writes silver, then records their
-    outcome; a stopped sequence resumes from that table and tries rows without
-    an outcome again. Returns the final values of
+    Each run takes at most ``budget`` untried rows and writes their new values to
+    silver. All runs are listed in ``backfill_progress`` first. Several go on at the same
+    time, and when they have ended their outcome is recorded there. A stopped sequence resumes from
+    that table and tries rows without an outcome again. Returns the final values of
     every row that was pending when the sequence started (or resumed).
     """
     store.create("backfill_progress")
-    progress = store.read("backfill_progress")
-    start = materialize(store.read("silver_postings").filter(F.col("skills_source").isNull())
-                        .select("job_id").unionByName(progress.select("job_id")).distinct())
-    run = (progress.agg(F.max("run")).collect()[0][0] or 0) + 1
-    while True:
-        silver = store.read("silver_postings")
-        tried = store.read("backfill_progress").filter(F.col("updated").isNotNull()).select("job_id")
-        batch = (silver.filter(F.col("skills_source").isNull()).join(tried, "job_id", "left_anti")
-                 .orderBy("job_id").limit(budget))
-        batch = materialize(batch)
-        if batch.count() == 0:
-            break
-        planned = batch.select("job_id", F.lit(run).alias("run"), F.lit(None).cast("boolean").alias("updated"))
-        store.append("backfill_progress", planned)
-        result = materialize(Rp.skills_backfill(batch, store.read("model_replies")))
-        update_by_key(store, "silver_postings", result.filter("updated"), ["skills", "skills_source"])
-        store.append("backfill_progress", result.select("job_id", F.lit(run).alias("run"), "updated"))
-        run += 1
-    final = store.read("silver_postings").join(start, "job_id", "left_semi")
-    return final.select("job_id", "skills", "skills_source")
+    planned = _plan_runs(store, budget)
+    batches = sorted(row.batch for row in planned.select("batch").distinct().collect())
+    if batches:
+        first = (store.read("backfill_progress").agg(F.max("run")).collect()[0][0] or 0) + 1
+        runs = store.spark.createDataFrame([(batch, first + n) for n, batch in enumerate(batches)], "batch long, run int")
+        listed = planned.join(F.broadcast(runs), "batch")
+        store.append("backfill_progress", listed.select("job_id", "run", F.lit(None).cast("boolean").alias("updated")))
+
+    def run(batch: int) -> int:
+        result = Rp.skills_of_replies(planned.filter(F.col("batch") == batch))
+        return update_by_key(store, "silver_postings", result.filter("updated"), ["skills", "skills_source"], "job_id", False)
+
+    for start in range(0, len(batches), RUNS_AT_ONCE):
+        some = batches[start:start + RUNS_AT_ONCE]
+        with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+            log.info("skills backfill: %d updated in %d runs", sum(pool.map(run, some)), len(some))
+        outcome = Rp.skills_of_replies(listed.filter(F.col("batch").isin(some)), "run")
+        store.append("backfill_progress", outcome.select("job_id", "run", "updated"))
+    started = store.read("backfill_progress").select("job_id")
+    return store.read("silver_postings").join(started, "job_id", "left_semi").select("job_id", "skills", "skills_source")
 
 
 def reclean_until_stable(store: TableStore) -> DataFrame:

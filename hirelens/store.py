@@ -11,6 +11,9 @@ names that run as current for these days in ``published_days``. That list gains
 all its rows in one file, so replaced days of several tables appear together or
 not at all, readers never lose a table during a write, and a run that was stopped
 leaves everything as it was.
+
+New values of a few rows can also be kept beside their days. Reads apply such
+amendments until the day is replaced.
 """
 
 import datetime as _dt
@@ -38,6 +41,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _time_number() -> int:
+    return int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1_000_000)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, database: str):
         self.spark = spark
@@ -145,7 +152,23 @@ class TableStore:
             rows = self.spark.table(self.qualified(name)).filter(F.col("run") == self._current_run(name, day))
             parts.append(rows.select(*columns, day.alias("_day")))
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
-        return rows.select(*columns, "_day")
+        return self._amended(name, rows.select(*columns, "_day"))
+
+    def _amendments(self, name: str) -> str:
+        return f"{self.root}/_amendments/{name}"
+
+    def _amended(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` with the newest values that amendments of their day's current run give them."""
+        files = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._amendments(name)}/*/*.parquet")
+        if not files.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(files):
+            return rows
+        changes = self.spark.read.parquet(f"{self._amendments(name)}/*")
+        key, changed = changes.columns[0], changes.schema["_new"].dataType.fieldNames()
+        newest = (changes.filter(F.col("_run") == self._current_run(name, F.col("_day")))
+                  .groupBy(key).agg(F.max_by("_new", "_number").alias("_new")))
+        return rows.join(newest, key, "left").select(*[
+            F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)).alias(c) if c in changed else F.col(c)
+            for c in rows.columns])
 
     def read(self, name: str) -> DataFrame:
         if self.day_column(name):
@@ -187,8 +210,7 @@ class TableStore:
 
     def stage(self, name: str, df: DataFrame) -> int:
         """Write whole days as a run that nobody reads yet; returns its number for :meth:`publish`."""
-        run = _dt.datetime.now(_dt.timezone.utc)
-        number = int(run.timestamp() * 1_000_000)
+        number = _time_number()
         self._insert(name, df, F.lit(number).cast("long"))
         return number
 
@@ -208,6 +230,18 @@ class TableStore:
         """Replace the given days of one table with ``df``, which may read the table itself."""
         self.publish({name: (self.stage(name, df), days)})
 
+    def amend(self, name: str, changes: DataFrame, columns, key: str) -> int:
+        """Give the rows listed in ``changes`` new values of ``columns`` without writing their days; returns how many are listed.
+
+        ``changes`` also has what the row's day comes from. Every amendment of a table has the same columns.
+        Each is a file in a folder of its own, so several can be written at once.
+        """
+        day = self.day(name)
+        path = f"{self._amendments(name)}/{uuid.uuid4().hex}"
+        changes.select(key, F.struct(*columns).alias("_new"), day.alias("_day"), self._current_run(name, day).alias("_run"),
+                       F.lit(_time_number()).alias("_number")).coalesce(1).write.parquet(path)
+        return self.spark.read.parquet(path).count()
+
     def add_columns(self, name: str, fields) -> None:
         self.create(name)
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)

@@ -188,6 +188,19 @@ def test_stopped_backfill_resumes_with_every_row(spark, data_root, monkeypatch):
     assert repairs.backfill_in_batches(store, budget=1000).count() == pending > 20
 
 
+def test_bounded_runs_write_new_values_not_days(spark, data_root):
+    store = store_with(spark, data_root, ["model_replies"], "sf0.001").attach_folder(f"{data_root}/sf0.001", ["silver_postings"])
+    result = sorted(map(tuple, repairs.backfill_in_batches(store, budget=20).collect()))
+    runs = store.read("backfill_progress").filter("updated IS NULL").groupBy("run").count().collect()
+    assert len(runs) > 1 and max(row["count"] for row in runs) <= 20
+    assert not files_of(store, "silver_postings")
+    everyone = store.read("silver_postings").select("job_id", F.lit("other").alias("role_type"))
+    repairs.update_by_key(store, "silver_postings", everyone, ["role_type"])
+    rows = store.read("silver_postings").join(spark.createDataFrame([(row[0],) for row in result], "job_id string"), "job_id", "left_semi")
+    assert sorted(map(tuple, rows.select("job_id", "skills", "skills_source").collect())) == result
+    assert rows.filter("role_type != 'other'").isEmpty() and not rows.filter("skills_source = 'llm'").isEmpty()
+
+
 def test_daily_refresh_rerun_changes_nothing(spark, data_root):
     from hirelens.plans import daily
     store = store_with(spark, data_root, ["job_pages", "bronze_postings", "silver_postings", *SNAPSHOT_TABLES], "odd")
