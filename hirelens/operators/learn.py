@@ -5,6 +5,8 @@ space is fixed and nothing is collected to the driver; training runs as
 distributed L-BFGS passes over the cached training rows.
 """
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from hirelens.vocabulary import ROLE_TYPES
 
 NUM_FEATURES = 1 << 16
+ROWS_PER_PARTITION = 50_000  # while training; each takes about 4 KB there
 _TOKEN = r"[\p{L}\p{N}]+"
 
 
@@ -58,6 +61,15 @@ def holdout_flag(key: str = "job_id", fraction_in_five: int = 1) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(5)) < fraction_in_five
 
 
+def _spread(postings: DataFrame) -> DataFrame:
+    """``postings`` in partitions of bounded size: a small part of a compressed file can hold very many of them."""
+    rows = postings.count()
+    if rows <= ROWS_PER_PARTITION:
+        return postings
+    partitions = max(math.ceil(rows / ROWS_PER_PARTITION), postings.sparkSession.sparkContext.defaultParallelism)
+    return postings.repartition(partitions, "job_id").sortWithinPartitions("job_id")
+
+
 def _fitted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
     """The fitted pipeline; training rows are cached only while it is fitted."""
     rows = rows.cache()
@@ -79,7 +91,9 @@ def role_classifier_pipeline() -> Pipeline:
 
 def train_role_classifier(labelled: DataFrame):
     """Fit the role model on silver rows that carry a label."""
-    rows = posting_features(labelled.filter(F.col("role_type").isin(ROLE_TYPES))).select("tokens", "role_type")
+    known = labelled.filter(F.col("role_type").isin(ROLE_TYPES)).select(
+        "job_id", "title", "description", "category", "country", "role_type")
+    rows = posting_features(_spread(known)).select("tokens", "role_type")
     return _fitted(role_classifier_pipeline(), rows)
 
 
@@ -117,7 +131,8 @@ def salary_pipeline() -> Pipeline:
 
 
 def train_salary_model(training: DataFrame):
-    rows = title_features(training).withColumn(
+    known = training.select("job_id", "title", "category", "country", "midpoint")
+    rows = title_features(_spread(known)).withColumn(
         "log_midpoint", F.log(F.col("midpoint")))
     return _fitted(salary_pipeline(), rows.select("tokens", "log_midpoint"))
 

@@ -113,6 +113,15 @@ def test_role_classifier_beats_majority_on_held_out_rows(spark, data_root):
     assert accuracy >= majority + 0.2
 
 
+def test_training_rows_are_spread_over_bounded_partitions(spark, data_root, monkeypatch):
+    silver = read_table(spark, f"{data_root}/sf0.01", "silver_postings")
+    monkeypatch.setattr(learn, "ROWS_PER_PARTITION", 200, raising=False)
+    monkeypatch.setattr(learn, "_fitted", lambda pipeline, rows: rows)
+    for rows in (learn.train_role_classifier(silver), learn.train_salary_model(learn.salary_training_rows(silver))):
+        sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) > 1000 and max(sizes) <= 300
+
+
 def test_role_classifier_labels_every_pending_posting(spark, data_root):
     tables = f"{data_root}/sf0.001"
     out = commands.role_type_classifier(spark, tables)
