@@ -9,18 +9,20 @@ a group of copies. The join is organised by a matrix of tokens (shingles) and gr
    tokens that several members hold, bounds what a member can share with any other; members that have too
    few in common with it leave. The others are compared with the centre.
 3. A member that is not linked to the centre may still be linked to another one. Members
-   are then described by how they differ from the centre: shingles that they add or lack. Two that
-   differ in nothing alike can only be linked if both are linked to the centre. Two linked ones share most of their
-   differences, also some of the rarest in the group. Only such pairs are opened and compared.
+   are then described by how they differ from what most of the group hold: shingles that they add or lack. Those that differ
+   little are all linked to the one that differs least. Any other two that are linked share most of their
+   differences, also some of the rarest in the group. Only such pairs are opened and compared. Where many share a difference,
+   they are a smaller group, and this step is repeated for it.
 
 No link is lost: every comparison that is left out is ruled out by a bound, or
-joins two sets that are linked to the same centre.
+joins two sets that other links join already.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,7 @@ SHARED_PART = 8  # large sets have one in so many in common: more than a shared
 
 DIFFERENCES = 8  # that two members must share to be opened, if their sizes demand as many
 ORDER_MEMBERS = 100  # of a group that has more: they show which differences are frequent there
+LARGE_GROUP = 32  # more members that share a difference are not compared with each other, but described anew
 HOT_PART = 1000  # a set held by one in so many documents, or more of them, is looked up without a shuffle
 
 
@@ -186,63 +189,115 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def differences(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """What each member ``a`` adds to the centre ``b`` (the shingle) or lacks (its complement), rare ones in the group first.
-
-    The order comes from a few members of each group. It decides how many pairs are opened, never which are linked.
-    """
-    apart = (
+    """What each member ``a`` adds to the centre ``b`` (the shingle) or lacks (its complement)."""
+    return (
         members.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
         .withColumn("lacks", F.transform(F.array_except("of_b", "of_a"), lambda shingle: F.bitwise_not(shingle)))
-        .select("a", "b", "n_a", "linked", F.concat(F.array_except("of_a", "of_b"), "lacks").alias("differences"))
-        .checkpoint()
+        .select("b", "a", "n", "home", F.concat(F.array_except("of_a", "of_b"), "lacks").alias("differences"))
+    )
+
+
+def from_majority(members: DataFrame) -> DataFrame:
+    """Members described by how they differ from what most of their group hold, rare differences first.
+
+    What most hold and the order come from a few members of each large group. They decide how many pairs are
+    opened, never which are linked. ``size`` is the group's.
+    """
+    sizes = members.groupBy("b").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    shown = (
+        members.join(sizes.where(F.col("size") > LARGE_GROUP), "b")
+        .where(f"pmod(xxhash64(a), greatest(1, size div {ORDER_MEMBERS})) = 0")
     )
-    every = apart.groupBy("b").agg((F.count("*") / ORDER_MEMBERS).cast("long").alias("every")).where("every > 0")
-    shown = apart.join(every, "b").where("pmod(xxhash64(a), every) = 0")
+    counts = shown.select("b", F.explode("differences").alias("key")).groupBy("b", "key").agg(F.count("*").alias("n"))
     usual = (
-        shown.select("b", F.explode("differences").alias("key")).groupBy("b", "key").agg(F.count("*").alias("n"))
-        .where(F.col("n") >= ORDER_MEMBERS // 20).groupBy("b").agg(F.array_sort(F.collect_list(F.struct("n", "key")))["key"].alias("usual"))
+        counts.join(shown.groupBy("b").agg(F.count("*").alias("shown")), "b").where("20 * n >= shown")
+        .withColumn("most", F.expr("2 * n > shown"))
+        .withColumn("place", F.expr("if(most, struct(shown - n AS n, ~key AS key), struct(n, key))"))
+        .groupBy("b").agg(F.array_sort(F.collect_list("place"))["key"].alias("usual"), F.collect_list(F.expr("if(most, key, null)")).alias("most"))
     )
-    known = apart.join(usual, "b", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
+    none = F.array().cast("array<bigint>")
+    known = members.join(sizes, "b").join(usual, "b", "left").withColumns({name: F.coalesce(name, none) for name in ("usual", "most")})
+    turned = F.transform(F.array_except("most", "differences"), lambda key: F.bitwise_not(key))
+    moved = known.withColumn("differences", F.concat(F.array_except("differences", "most"), turned))
     rare = F.sort_array(F.array_except("differences", "usual"))
-    return known.select("a", "b", "n_a", "linked", F.concat(rare, F.array_intersect("usual", "differences")).alias("differences"))
+    return moved.select("b", "size", "a", "n", "home", F.concat(rare, F.array_intersect("usual", "differences")).alias("differences"))
+
+
+def around_nearest(members: DataFrame, percent: int) -> DataFrame:
+    """Members with the one ``nearest`` to the majority, whether they are ``apart`` from it, and the ``keys`` that others find them by.
+
+    Two sets are linked when they differ in at most a certain part of their sizes. ``excess`` is what a
+    member differs from the majority beyond its own part of that. Where two members' sum is not above 0, they are linked, whatever
+    they differ in; then both are linked to the nearest one too. All others share differences with every set that they are
+    linked to: all but ``most`` of their own at least, and the one with fewer differences all but half as many. ``needed``
+    of these are among the first ``asks`` of that one and the other's ``keys``.
+    """
+    measured = members.withColumn("excess", F.expr(f"{100 + percent} * size(differences) - {100 - percent} * n")).checkpoint()
+    nearest = measured.groupBy("b").agg(F.min(F.struct("excess", "a", "home")).alias("nearest"))
+    return (
+        measured.join(nearest, "b")
+        .withColumn("apart", F.expr("excess + nearest.excess > 0"))
+        .withColumn("most", F.expr(f"n * {100 - percent} div {percent}"))
+        .withColumn("least", F.expr(f"greatest(1, cast(ceil((excess + nearest.excess) / {2 * (100 + percent)}) as int))"))
+        .withColumn("common", F.expr("greatest(least, size(differences) - most)"))
+        .withColumn("keys", F.expr(f"slice(differences, 1, greatest(0, cast(size(differences) - common + least(common, {DIFFERENCES}) as int)))"))
+        .withColumn("common", F.expr("greatest(least, size(differences) - most div 2)"))
+        .withColumn("needed", F.least("common", F.lit(DIFFERENCES)))
+        .withColumn("asks", F.expr("size(differences) - common + needed"))
+        .withColumn("joins", F.expr("NOT apart AND home != nearest.home"))
+        .withColumn("home", F.expr("if(apart, home, nearest.home)"))
+    )
 
 
 def open_groups(checked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs within groups that the centre leaves undecided and their differences from it do not rule out.
+    """Pairs to compare within groups, so that all links that the centres leave open are found or joined by others.
 
     ``checked`` has every member ``a`` of the group around ``b`` with its size and
-    whether it is linked to ``b``. Two linked sets differ in ``most`` shingles at most, so one of them has
-    at most half as many differences from the centre that the other lacks. Among its first ones and the other's, they share ``needed``.
+    whether it is linked to ``b``. Members that are known to be joined have the same ``home`` and are not compared.
+    Of the others, those that share a difference meet. Where many share one, they are a
+    group of their own, described anew by what most of them hold. It has about half the members at most, so this comes to an end.
     """
     others = checked.where("a != b")
     unsettled = others.groupBy("b").agg(F.count_if(~F.col("linked")).alias("apart"), F.count("*").alias("others"))
     members = others.join(unsettled.where("apart > 0 AND others > 1").select("b"), "b")
-    described = (
-        differences(members, sets)
-        .withColumn("most", F.expr(f"n_a * {100 - percent} div {percent}"))
-        .withColumn("needed", F.expr(f"greatest(1, least({DIFFERENCES}, size(differences) - most div 2))"))
-        .checkpoint()
-    )
-    unseen = "greatest(0, size(differences) - {})"
-    few, many = "cast(most div 2 + needed as int)", f"cast(most + {DIFFERENCES} as int)"
-    asking = described.select(
-        "a", "b", "n_a", "linked", "needed", F.size("differences").alias("d_a"), F.expr(unseen.format(few)).alias("unseen_a"),
-        F.explode(F.expr(f"slice(differences, 1, {few})")).alias("key"))
-    asked = described.select(
-        F.col("a").alias("other"), "b", F.col("n_a").alias("n_other"), F.col("linked").alias("other_linked"), F.size("differences").alias("d_other"),
-        F.expr(unseen.format(many)).alias("unseen_other"), F.explode(F.expr(f"slice(differences, 1, {many})")).alias("key"))
-    met = asking.where("NOT linked").join(asked, ["b", "key"]).unionByName(
-        asking.where("linked").join(asked.where("NOT other_linked"), ["b", "key"]))
-    pair = ["b", "a", "other", "needed", "n_a", "n_other", "d_a", "d_other", "unseen_a", "unseen_other"]
-    # The members differ from each other where only one differs from the centre; linked ones do so in few places.
-    apart = f"n_a + n_other - 2 * (({percent} * (n_a + n_other) + {99 + percent}) div {100 + percent})"
+    members = differences(members.select("a", "b", F.col("n_a").alias("n"), F.expr("if(linked, b, a)").alias("home")), sets).checkpoint()
+    opened = []
+    while not members.isEmpty():
+        placed = around_nearest(from_majority(members), percent).checkpoint()
+        opened.append(placed.where("joins").select("a", F.col("nearest.a").alias("b")))
+        held = placed.select("b", "size", "a", "n", "home", "apart", "needed", "asks", F.size("differences").alias("d"),
+                             F.expr("size(differences) - size(keys)").alias("unseen"), F.posexplode("keys").alias("place", "key"))
+        shared = held.groupBy("b", "key").agg(
+            F.count("*").alias("holders"), F.count_if(F.expr("place < asks")).alias("asking"), F.first("size").alias("size"), F.bit_xor(F.xxhash64("a")).alias("who"),
+            F.bool_or("apart").alias("open"), F.min("home").alias("least"), F.max("home").alias("most"),
+        ).where("open AND asking > 0 AND least != most").withColumn("large", F.expr(f"asking > {LARGE_GROUP} AND 4 * holders <= 3 * size")).checkpoint()
+        opened.append(met(held.join(shared.where("NOT large").select("b", "key"), ["b", "key"]), percent))
+        # Differences that the same members share make one group.
+        large = shared.where("large").groupBy("b", "holders", "who").agg(F.min("key").alias("key")).select("b", "key")
+        inside = held.select("b", "key", "a").join(large, ["b", "key"])
+        members = (
+            placed.select("b", "a", "n", "home", "differences").join(inside, ["b", "a"])
+            .select(F.xxhash64("b", "key").alias("b"), "a", "n", "home", "differences").checkpoint()
+        )
+    pairs = [some.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) for some in opened]
+    return reduce(DataFrame.union, pairs, checked.select("a", "b").limit(0)).distinct()
+
+
+def met(held: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of members of one group that share enough of their keys to be linked."""
+    names = ["a", "n", "home", "apart", "d", "unseen"]
+    one = held.where("place < asks").select("b", "key", "needed", "asks", *names)
+    other = held.select("b", "key", *(F.col(name).alias(f"other_{name}") for name in names))
+    fewer = "home != other_home AND (apart OR other_apart) AND (d < other_d OR d = other_d AND a < other_a)"
+    # The members differ from each other where only one differs from the majority; linked ones do so in few places.
+    most = f"(n + other_n) * {100 - percent} div {100 + percent}"
     return (
-        met.where("a != other").where(similar("least(n_a, n_other)", "n_a", "n_other", percent))
-        .groupBy(*pair).agg(F.count("*").alias("shared")).where("shared >= needed")
-        .where(f"d_a + d_other - 2 * (shared + unseen_a + unseen_other) <= {apart}")
-        .select(F.least("a", "other").alias("a"), F.greatest("a", "other").alias("b"))
-        .distinct()
+        one.join(other, ["b", "key"]).where(fewer).where(f"other_d - d <= {most}")
+        .groupBy("b", "needed", "asks", *names, *(f"other_{name}" for name in names)).agg(F.count("*").alias("shared"))
+        .where("shared >= needed")
+        .where(f"d + other_d - 2 * (shared + greatest(0, d - asks) + other_unseen) <= {most}")
+        .select("a", F.col("other_a").alias("b")).distinct()
     )
 
 

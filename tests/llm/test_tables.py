@@ -89,6 +89,34 @@ def test_texts_of_one_template_open_few_pairs(spark, monkeypatch):
     assert [found[n] for n in range(len(texts))] == root
 
 
+def test_changes_in_the_same_places_bring_few_texts_together(spark, monkeypatch):
+    pick = random.Random(4)
+    template, texts = [f"w{n}" for n in range(60)], []
+    for _ in range(400):
+        text = list(template)
+        for place in pick.sample(range(5, 60, 9), 3):
+            text[place] = f"new{pick.randrange(3)}"
+        texts.append(" ".join(text))
+    asking = []
+    met = near_copies.met
+
+    def counted(held, percent):
+        asking.extend(row["count"] for row in held.where("place < asks").groupBy("b", "key").count().collect())
+        return met(held, percent)
+
+    monkeypatch.setattr(near_copies, "met", counted)
+    found = {row.doc_id: row.component_id for row in near_copies.near_copies(documents(spark, enumerate(texts))).collect()}
+    sets = [shingles(text) for text in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    assert [found[n] for n in range(len(texts))] == root
+    assert 0 < max(asking) <= near_copies.LARGE_GROUP
+
+
 def test_no_documents(spark):
     empty = documents(spark, [(1, "x")]).limit(0)
     assert near_copies.near_copies(empty).count() == 0
