@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from hirelens.llm import near_copies, preferences, ring_shards, text_quality
 
 
@@ -157,3 +159,18 @@ def test_preferences_share_their_prompt(spark):
 def test_near_copies_need_high_similarity(spark):
     with pytest.raises(ValueError):
         near_copies.near_copies(documents(spark, [(1, "x")]), percent=50)
+
+
+def test_pipeline_hands_texts_over_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        corpus_pipeline.quality(spark, documents(spark, [(1, "x")]), "")
+        found = [row.n for row in spark.range(0, 2500, 1, 1).mapInArrow(sizes, "n long").collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(found) == 2500 and max(found) <= corpus_pipeline.TEXTS_AT_ONCE
